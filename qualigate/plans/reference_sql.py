@@ -1,0 +1,246 @@
+"""Reference SQL (DuckDB dialect) stating what the standard jobs return.
+
+Each constant is an independent, set-based statement of one job's result over
+the inventory tables registered as views under their own names. The tests run
+both and compare the rows; the jobs never use this SQL.
+"""
+
+from __future__ import annotations
+
+# Attribute columns of the two inventory extracts, in table order.
+APP_ATTRIBUTES = (
+    "AppID", "AppStatus", "ApplicationType", "AppFullName", "AppShortName", "AppDescription",
+    "AppOwner", "BusinessUnit", "Criticality", "GoLiveDate", "Action",
+)
+INFRA_ATTRIBUTES = (
+    "HostName", "AppID", "Environment", "OSName", "CPUCount", "MemoryGB", "DataCenter",
+    "SupportGroup", "PatchLevel", "DecomDate", "Notes",
+)
+META = ("rec_id", "src_file", "src_line", "extract_ts", "loaded_at")
+
+
+def _in_list(names) -> str:
+    return "(" + ", ".join("'" + n + "'" for n in names) + ")"
+
+
+def _cells(table: str, attrs) -> str:
+    return " UNION ALL ".join(
+        f"SELECT rec_id, '{a}' AS attr, \"{a}\" AS val FROM {table}" for a in attrs
+    )
+
+
+_BINDINGS_CTE = """
+bind AS (SELECT DISTINCT Data_Source_Name, Application_Name, Table_Name, Attribute_Name,
+                Rules_Applicable, Action, Priority FROM dq_bindings),
+bind_codes AS (SELECT DISTINCT b.*, trim(s.piece, ' ') AS rule_code
+               FROM bind b, unnest(string_split(b.Rules_Applicable, '|')) AS s(piece)
+               WHERE trim(s.piece, ' ') <> ''),
+usable AS (SELECT * FROM bind_codes
+           WHERE rule_code = 'DQ6' AND trim(Action, ' ') IN ('Reject', 'Warning'))
+"""
+
+
+def _violations(table: str, attrs, label: str | None, run_id: str = "run-0001") -> str:
+    label_filter = f"AND u.Table_Name = '{label}'" if label else ""
+    return f"""
+SELECT '{run_id}' AS RunID, u.Data_Source_Name, u.Application_Name, u.Table_Name, u.Attribute_Name,
+       'DQ6' AS inComingRule, c.rec_id AS Primary_key_val, 'null' AS ErrVal, 'ER6' AS ErrCd,
+       u.Action, u.Attribute_Name || ' column has null value' AS ErrMsg,
+       '2025-07-01 00:00:00' AS Run_Timestamp, u.Priority
+FROM ({_cells(table, attrs)}) c JOIN usable u ON u.Attribute_Name = c.attr {label_filter}
+WHERE c.val IS NULL"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes if c.strip()) + "\n"
+
+
+APP_VIOLATIONS_CTE = _BINDINGS_CTE + ",\nv AS (" + _violations("app_records", APP_ATTRIBUTES, None) + ")"
+
+APP_GOVERNED_CTE = f"""
+governed AS (SELECT DISTINCT Attribute_Name AS attr FROM bind
+             WHERE Attribute_Name IN {_in_list(META + APP_ATTRIBUTES)}),
+passed AS (SELECT c.rec_id, list_sort(list(c.attr || ':' || c.val)) AS toks
+           FROM ({_cells('app_records', APP_ATTRIBUTES)}) c JOIN governed g ON g.attr = c.attr
+           WHERE c.val IS NOT NULL GROUP BY c.rec_id)
+"""
+
+# Violations of the application records: every usable binding, any label.
+APP_VIOLATIONS_SQL = _with(APP_VIOLATIONS_CTE) + "SELECT * FROM v"
+
+APP_VIOLATIONS_OWN_LABEL_SQL = (
+    _with(_BINDINGS_CTE) + _violations("app_records", APP_ATTRIBUTES, "APP_INV_T1")
+)
+
+INFRA_VIOLATIONS_SQL = _with(_BINDINGS_CTE) + _violations("infra_records", INFRA_ATTRIBUTES, None)
+
+BOTH_INVENTORIES_OWN_LABEL_VIOLATIONS_SQL = (
+    _with(_BINDINGS_CTE)
+    + _violations("app_records", APP_ATTRIBUTES, "APP_INV_T1")
+    + " UNION ALL "
+    + _violations("infra_records", INFRA_ATTRIBUTES, "INFRA_INV_T2")
+)
+
+VIOLATION_REPORT_SQL = _with(APP_VIOLATIONS_CTE) + (
+    "SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule, "
+    "Primary_key_val, ErrVal, ErrCd, Action, ErrMsg, Run_Timestamp FROM v"
+)
+
+VIOLATION_REPORT_ORIGINAL_TEXTS_SQL = _with(APP_VIOLATIONS_CTE) + (
+    "SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule, "
+    "Primary_key_val, ErrVal, ErrCd, Action, "
+    "CASE WHEN trim(Action, ' ') = 'Reject' THEN Attribute_Name ELSE left(Attribute_Name, 1) END "
+    "|| ' cloumn has null Value' AS ErrMsg, Run_Timestamp FROM v"
+)
+
+VIOLATION_COUNTS_SQL = _with(APP_VIOLATIONS_CTE) + """
+SELECT Attribute_Name, trim(Action, ' ') AS severity, count(*)::BIGINT AS violations,
+       count(DISTINCT Primary_key_val)::BIGINT AS records
+FROM v GROUP BY 1, 2"""
+
+VIOLATION_JSON_SQL = _with(APP_VIOLATIONS_CTE) + """
+SELECT Primary_key_val, Attribute_Name, Action,
+       '{"Attribute_Name":' || to_json(Attribute_Name)::VARCHAR || ',"ErrVal":' || to_json(ErrVal)::VARCHAR || '}' AS json
+FROM v"""
+
+PASSED_ATTRIBUTES_SQL = _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE) + """
+SELECT o.Primary_key_val AS ID, p.toks AS pass_attribute, o.Primary_key_val
+FROM (SELECT DISTINCT Primary_key_val FROM v) o LEFT JOIN passed p ON p.rec_id = o.Primary_key_val"""
+
+_RENDER = "CASE WHEN len({x}) > 0 THEN '[' || array_to_string({x}, ', ') || ']' END"
+
+_AUDIT_CTE = f"""
+grp AS (
+  SELECT Primary_key_val, Table_Name,
+    list_sort(list(DISTINCT Attribute_Name || ':' || ErrVal) FILTER (WHERE trim(Action, ' ') = 'Reject')) AS rej,
+    list_sort(list(DISTINCT Attribute_Name || ':' || ErrVal) FILTER (WHERE trim(Action, ' ') = 'Warning')) AS warn,
+    list_sort(list(DISTINCT inComingRule) FILTER (WHERE trim(Action, ' ') = 'Warning')) AS rules
+  FROM v GROUP BY Primary_key_val, Table_Name),
+audit AS (
+  SELECT 'run-0001' AS RunId, g.Table_Name AS table_name, g.Primary_key_val AS primary_key_val,
+    {_RENDER.format(x='g.rej')} AS Rejected_attributes,
+    {_RENDER.format(x='p.toks')} AS Pass_attribute,
+    {_RENDER.format(x='g.warn')} AS Warning_attributes,
+    CASE WHEN len(g.rules) > 0 THEN array_to_string(g.rules, '|') END AS inComingRule
+  FROM grp g LEFT JOIN passed p ON p.rec_id = g.Primary_key_val)
+"""
+
+AUDIT_REPORT_SQL = _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE, _AUDIT_CTE) + "SELECT * FROM audit"
+
+AUDIT_REPORT_WITH_VALUES_ONLY_SQL = (
+    _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE, _AUDIT_CTE)
+    + "SELECT * FROM audit WHERE Pass_attribute IS NOT NULL"
+)
+
+_REJECTS = "(SELECT Primary_key_val, list_sort(list(DISTINCT Attribute_Name)) AS reject_attributes FROM v WHERE trim(Action, ' ') = 'Reject' GROUP BY 1)"
+
+RECORDS_WITHOUT_REJECT_SQL = _with(APP_VIOLATIONS_CTE) + f"""
+SELECT r.* FROM app_records r WHERE r.rec_id NOT IN (SELECT Primary_key_val FROM {_REJECTS})"""
+
+RECORDS_WITH_REJECT_SQL = _with(APP_VIOLATIONS_CTE) + f"""
+SELECT r.*, x.reject_attributes FROM app_records r JOIN {_REJECTS} x ON x.Primary_key_val = r.rec_id"""
+
+WARNING_ONLY_RECORDS_WITH_VALUES_SQL = _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE) + f"""
+SELECT r.* FROM app_records r
+WHERE r.rec_id IN (SELECT Primary_key_val FROM v WHERE trim(Action, ' ') = 'Warning')
+  AND r.rec_id NOT IN (SELECT Primary_key_val FROM {_REJECTS})
+  AND r.rec_id IN (SELECT rec_id FROM passed)"""
+
+_PER_RECORD = """
+per_rec AS (
+  SELECT r.rec_id,
+    count(v.Primary_key_val) FILTER (WHERE trim(v.Action, ' ') = 'Reject') AS rej,
+    count(v.Primary_key_val) FILTER (WHERE trim(v.Action, ' ') = 'Warning') AS warn,
+    count(v.Primary_key_val) AS n
+  FROM app_records r LEFT JOIN v ON v.Primary_key_val = r.rec_id GROUP BY r.rec_id)
+"""
+
+RUN_SUMMARY_SQL = _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE, _AUDIT_CTE, _PER_RECORD) + """
+SELECT 'run-0001' AS RunID, count(*)::BIGINT AS records, sum(n)::BIGINT AS violations,
+  sum(rej)::BIGINT AS reject_violations, sum(warn)::BIGINT AS warning_violations,
+  count(*) FILTER (WHERE rej > 0 AND warn = 0)::BIGINT AS reject_only,
+  count(*) FILTER (WHERE rej > 0 AND warn > 0)::BIGINT AS both,
+  count(*) FILTER (WHERE rej = 0 AND warn > 0)::BIGINT AS warning_only,
+  count(*) FILTER (WHERE rej = 0 AND warn = 0)::BIGINT AS clean,
+  (SELECT count(*) FROM audit)::BIGINT AS audit_rows,
+  count(*) FILTER (WHERE rej = 0)::BIGINT AS accepted
+FROM per_rec"""
+
+RECORD_QUALITY_SCORE_SQL = _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE, _PER_RECORD) + f"""
+, filled AS (SELECT c.rec_id, count(c.val) AS filled
+             FROM ({_cells('app_records', APP_ATTRIBUTES)}) c JOIN governed g ON g.attr = c.attr GROUP BY 1)
+SELECT p.rec_id, (SELECT count(*) FROM governed)::BIGINT AS governed, coalesce(f.filled, 0)::BIGINT AS filled,
+  CASE WHEN (SELECT count(*) FROM governed) > 0
+       THEN coalesce(f.filled, 0)::DOUBLE / (SELECT count(*) FROM governed) END AS score,
+  p.rej::BIGINT AS rejects, p.warn::BIGINT AS warnings
+FROM per_rec p LEFT JOIN filled f ON f.rec_id = p.rec_id"""
+
+VIOLATIONS_PER_RECORD_HISTOGRAM_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD) + """
+SELECT n::BIGINT AS violations, count(*)::BIGINT AS records FROM per_rec GROUP BY n"""
+
+# ------------------------------------------------------------------ bindings
+NORMALIZED_BINDINGS_SQL = _with(_BINDINGS_CTE) + """
+SELECT *, trim(Action, ' ') AS action_trimmed,
+  CASE WHEN regexp_full_match(trim(Priority, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(Priority, ' ') AS BIGINT) END AS priority_num
+FROM bind"""
+
+EXPANDED_RULE_LIST_SQL = _with(_BINDINGS_CTE) + "SELECT * FROM bind_codes"
+
+APPLICABLE_BINDINGS_SQL = _with(_BINDINGS_CTE) + f"""
+SELECT b.*, (trim(b.Action, ' ') IN ('Reject', 'Warning')
+             AND EXISTS (SELECT 1 FROM bind_codes c WHERE c.rule_code = 'DQ6'
+               AND c.Data_Source_Name IS NOT DISTINCT FROM b.Data_Source_Name
+               AND c.Application_Name IS NOT DISTINCT FROM b.Application_Name
+               AND c.Table_Name IS NOT DISTINCT FROM b.Table_Name
+               AND c.Attribute_Name IS NOT DISTINCT FROM b.Attribute_Name
+               AND c.Rules_Applicable IS NOT DISTINCT FROM b.Rules_Applicable
+               AND c.Action IS NOT DISTINCT FROM b.Action
+               AND c.Priority IS NOT DISTINCT FROM b.Priority)) IS TRUE AS usable
+FROM bind b WHERE b.Attribute_Name IN {_in_list(META + APP_ATTRIBUTES)}"""
+
+_KEYS7 = "Data_Source_Name, Application_Name, Table_Name, Attribute_Name, Rules_Applicable, Action, Priority"
+_SAME7 = " AND ".join(
+    f"c.{k} IS NOT DISTINCT FROM b.{k}" for k in _KEYS7.split(", ")
+)
+
+BINDING_ISSUES_SQL = _with(_BINDINGS_CTE) + f"""
+, counted AS (SELECT {_KEYS7}, count(*) AS copies FROM dq_bindings GROUP BY ALL),
+issues AS (
+  SELECT {_KEYS7}, 'unknown_column' AS issue FROM counted
+   WHERE Attribute_Name IS NULL OR Attribute_Name NOT IN {_in_list(META + tuple(sorted(set(APP_ATTRIBUTES) | set(INFRA_ATTRIBUTES))))}
+  UNION ALL SELECT {_KEYS7}, 'unknown_action' FROM counted
+   WHERE (trim(Action, ' ') IN ('Reject', 'Warning')) IS NOT TRUE
+  UNION ALL SELECT {_KEYS7}, 'no_rules' FROM counted b
+   WHERE NOT EXISTS (SELECT 1 FROM bind_codes c WHERE {_SAME7})
+  UNION ALL SELECT {_KEYS7}, 'unknown_code' FROM counted b
+   WHERE EXISTS (SELECT 1 FROM bind_codes c WHERE {_SAME7} AND c.rule_code NOT IN ('DQ6', 'DQ1'))
+  UNION ALL SELECT {_KEYS7}, 'repeated' FROM counted WHERE copies > 1)
+SELECT * FROM issues"""
+
+_USABLE_BINDINGS = "(SELECT DISTINCT " + _KEYS7 + " FROM usable)"
+
+GOVERNED_ATTRIBUTE_MATRIX_SQL = _with(_BINDINGS_CTE) + f"""
+SELECT Table_Name, Attribute_Name,
+  count(*) FILTER (WHERE trim(Action, ' ') = 'Reject')::BIGINT AS reject_bindings,
+  count(*) FILTER (WHERE trim(Action, ' ') = 'Warning')::BIGINT AS warning_bindings,
+  min(CASE WHEN regexp_full_match(trim(Priority, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(Priority, ' ') AS BIGINT) END) AS min_priority
+FROM {_USABLE_BINDINGS} GROUP BY Table_Name, Attribute_Name"""
+
+_TABLE_COLUMNS = " UNION ALL ".join(
+    [f"SELECT 'app_records' AS table_name, '{a}' AS column_name" for a in APP_ATTRIBUTES]
+    + [f"SELECT 'infra_records', '{a}'" for a in INFRA_ATTRIBUTES]
+)
+
+UNCHECKED_COLUMNS_SQL = _with(_BINDINGS_CTE) + f"""
+SELECT t.table_name, t.column_name,
+  (SELECT count(*) FROM bind b WHERE b.Attribute_Name = t.column_name)::BIGINT AS bindings
+FROM ({_TABLE_COLUMNS}) t
+WHERE t.column_name NOT IN (SELECT Attribute_Name FROM usable)"""
+
+RULE_CATALOG_COVERAGE_SQL = _with(_BINDINGS_CTE) + """
+, codes AS (SELECT Rule_Code AS code FROM dq_rule_catalog UNION SELECT rule_code FROM bind_codes)
+SELECT c.code, c.code IN (SELECT Rule_Code FROM dq_rule_catalog) AS in_catalog,
+  (SELECT Is_Active FROM dq_rule_catalog k WHERE k.Rule_Code = c.code) AS is_active,
+  (SELECT count(*) FROM bind_codes b WHERE b.rule_code = c.code)::BIGINT AS bindings,
+  c.code = 'DQ6' AS enforced
+FROM codes c"""

@@ -1,0 +1,44 @@
+"""Each standard job against its reference SQL, on two scales and on the
+odd tables (NULL labels, repeated bindings, dirty values)."""
+
+from __future__ import annotations
+
+import pytest
+
+from qualigate.plans import jobs
+from qualigate.plans import reference_sql as ref
+from tests.conftest import assert_same, data_dir
+
+CASES = {
+    "validate_table": (jobs.validate_table, ref.APP_VIOLATIONS_SQL),
+    "validate_table_for_label": (jobs.validate_table_for_label, ref.APP_VIOLATIONS_OWN_LABEL_SQL),
+    "validate_infra_records": (jobs.validate_infra_records, ref.INFRA_VIOLATIONS_SQL),
+    "validate_all_tables": (jobs.validate_all_tables, ref.BOTH_INVENTORIES_OWN_LABEL_VIOLATIONS_SQL),
+    "violation_report": (jobs.violation_report, ref.VIOLATION_REPORT_SQL),
+    "violation_report_compat": (jobs.violation_report_compat, ref.VIOLATION_REPORT_ORIGINAL_TEXTS_SQL),
+    "count_violations": (jobs.count_violations, ref.VIOLATION_COUNTS_SQL),
+    "violation_json_lines": (jobs.violation_json_lines, ref.VIOLATION_JSON_SQL),
+    "passed_attributes": (jobs.passed_attributes, ref.PASSED_ATTRIBUTES_SQL),
+    "audit_report": (jobs.audit_report, ref.AUDIT_REPORT_SQL),
+    "audit_report_compat": (jobs.audit_report_compat, ref.AUDIT_REPORT_WITH_VALUES_ONLY_SQL),
+    "accepted_records": (jobs.accepted_records, ref.RECORDS_WITHOUT_REJECT_SQL),
+    "accepted_records_compat": (jobs.accepted_records_compat, ref.WARNING_ONLY_RECORDS_WITH_VALUES_SQL),
+    "rejected_records": (jobs.rejected_records, ref.RECORDS_WITH_REJECT_SQL),
+    "run_summary": (jobs.run_summary, ref.RUN_SUMMARY_SQL),
+    "record_quality_score": (jobs.record_quality_score, ref.RECORD_QUALITY_SCORE_SQL),
+    "normalized_bindings": (jobs.normalized_bindings, ref.NORMALIZED_BINDINGS_SQL),
+    "expand_rule_list": (jobs.expand_rule_list, ref.EXPANDED_RULE_LIST_SQL),
+    "applicable_bindings": (jobs.applicable_bindings, ref.APPLICABLE_BINDINGS_SQL),
+    "binding_issues": (jobs.binding_issues, ref.BINDING_ISSUES_SQL),
+    "governed_attribute_matrix": (jobs.governed_attribute_matrix, ref.GOVERNED_ATTRIBUTE_MATRIX_SQL),
+    "unchecked_columns": (jobs.unchecked_columns, ref.UNCHECKED_COLUMNS_SQL),
+    "rule_catalog_coverage": (jobs.rule_catalog_coverage, ref.RULE_CATALOG_COVERAGE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference(spark, name, folder):
+    job, sql = CASES[name]
+    d = data_dir(folder)
+    assert_same(job(spark, d), d, sql)
