@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualigate.operators import bindings as bnd
+from qualigate.operators import profiles as prof
+from qualigate.operators import quality as qual
 from qualigate.operators import reports as rep
+from qualigate.operators import violation_log as vlog
 from qualigate.operators.checks import CheckPlan, RunStamp
-from qualigate.schemas import attribute_columns
+from qualigate.schemas import VIOLATION_COLUMNS, attribute_columns
 from qualigate.sources.tables import (
     APP_LABEL,
     APP_RECORDS,
@@ -23,6 +26,8 @@ from qualigate.sources.tables import (
     INFRA_LABEL,
     INFRA_RECORDS,
     RULE_CATALOG,
+    RUNS,
+    VIOLATION_LOG,
     read_table,
 )
 
@@ -181,3 +186,159 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def record_quality_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     records, plan = app_plan(spark, sf_dir)
     return rep.record_quality_score(plan, records, RECORD_KEY)
+
+
+# ------------------------------------------------------------ profiles
+def _attributes(records: DataFrame) -> list[str]:
+    return attribute_columns(records.columns)
+
+
+def null_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    return prof.null_cells(records, _attributes(records), RECORD_KEY)
+
+
+def unpivot_governed_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.unpivot_governed_cells(plan, records, RECORD_KEY)
+
+
+def fully_empty_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.fully_empty_records(plan, records, RECORD_KEY)
+
+
+def attribute_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    return prof.attribute_completeness(records, _attributes(records))
+
+
+def approx_distinct_values_per_attribute(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    return prof.approx_distinct_values(records, _attributes(records))
+
+
+def approx_value_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    return prof.approx_length_quantiles(records, _attributes(records))
+
+
+def duplicate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    return prof.duplicate_lines(records, _attributes(records))
+
+
+def app_id_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return prof.id_variants(read_table(spark, sf_dir, APP_RECORDS), "AppID")
+
+
+def violations_per_record_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.violations_per_record_histogram(plan, records)
+
+
+def top_offending_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.top_offending_records(plan, records, 100, RECORD_KEY)
+
+
+def top_offending_source_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.top_offending_source_files(plan, records, 20)
+
+
+def quality_by_app_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.quality_by_app_id(plan, records, _attributes(records), "AppID")
+
+
+def completeness_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.completeness_by_owner(plan, records, _attributes(records), "AppOwner")
+
+
+def late_loaded_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, plan = app_plan(spark, sf_dir)
+    return qual.late_loaded_lines(plan, records, 24, RECORD_KEY)
+
+
+def late_lines_missed_by_last_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    last = vlog.latest_run(read_table(spark, sf_dir, RUNS), APP_LABEL)
+    if last is None:
+        return records.where(F.lit(False)).select(RECORD_KEY, "src_file", "extract_ts", "loaded_at")
+    # The run start is a literal here, so both bounds reach the Parquet scan.
+    t = F.lit(last.started_at).cast("timestamp")
+    return records.where((F.col("extract_ts") < t) & (F.col("loaded_at") >= t)).select(
+        RECORD_KEY, "src_file", "extract_ts", "loaded_at"
+    )
+
+
+# ------------------------------------------------------------ stored runs
+def _log(spark: SparkSession, sf_dir: str):
+    return read_table(spark, sf_dir, VIOLATION_LOG), read_table(spark, sf_dir, RUNS)
+
+
+def violation_summary_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    log, runs = _log(spark, sf_dir)
+    return vlog.summary_by_run(vlog.counted_rows(log, runs))
+
+
+def violation_trend_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    log, runs = _log(spark, sf_dir)
+    return vlog.trend_daily(vlog.counted_rows(log, runs))
+
+
+def new_and_resolved_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    log, runs = _log(spark, sf_dir)
+    latest = vlog.latest_runs(runs, APP_LABEL, n=2)
+    if not latest:
+        return spark.createDataFrame(
+            [], "Primary_key_val long, Attribute_Name string, severity string, change string"
+        )
+    ids = [r.run_id for r in latest]
+    counted = vlog.counted_rows(log, runs, ids)
+    return vlog.new_and_resolved(counted, ids[0], ids[1] if len(ids) > 1 else None)
+
+
+def latest_run_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    log, runs = _log(spark, sf_dir)
+    labels = [r["Table_Name"] for r in runs.select("Table_Name").distinct().collect()]
+    pairs = [(label, vlog.latest_run(runs, label)) for label in labels]
+    pairs = [(label, r.run_id) for label, r in pairs if r is not None]
+    if not pairs:
+        return log.where(F.lit(False)).select(*VIOLATION_COLUMNS)
+    counted = vlog.counted_rows(log, runs, sorted({rid for _, rid in pairs}))
+    keep = None
+    for label, rid in pairs:
+        cond = (F.col("Table_Name") == label) & (F.col("RunID") == rid)
+        keep = cond if keep is None else keep | cond
+    return counted.where(keep)
+
+
+def restart_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    log, runs = _log(spark, sf_dir)
+    return vlog.restart_candidates(runs, log)
+
+
+def _stored_app_run(spark: SparkSession, sf_dir: str):
+    log, runs = _log(spark, sf_dir)
+    last = vlog.latest_run(runs, APP_LABEL)
+    run_id = last.run_id if last else None
+    return run_id, vlog.counted_rows(log, runs, [run_id] if run_id else [])
+
+
+def stored_violation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, counted = _stored_app_run(spark, sf_dir)
+    return vlog.stored_report(counted)
+
+
+def stored_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    run_id, counted = _stored_app_run(spark, sf_dir)
+    records, plan = app_plan(spark, sf_dir)
+    return rep.ordered_audit(vlog.stored_audit(counted, run_id or "", plan, records, RECORD_KEY))
+
+
+def stored_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, counted = _stored_app_run(spark, sf_dir)
+    return vlog.stored_accepted(counted, read_table(spark, sf_dir, APP_RECORDS), RECORD_KEY)

@@ -244,3 +244,126 @@ SELECT c.code, c.code IN (SELECT Rule_Code FROM dq_rule_catalog) AS in_catalog,
   (SELECT count(*) FROM bind_codes b WHERE b.rule_code = c.code)::BIGINT AS bindings,
   c.code = 'DQ6' AS enforced
 FROM codes c"""
+
+# ------------------------------------------------------------------ profiles
+_APP_CELLS = "(" + _cells("app_records", APP_ATTRIBUTES) + ")"
+
+NULL_CELLS_SQL = f"SELECT rec_id, attr AS Attribute_Name FROM {_APP_CELLS} c WHERE val IS NULL"
+
+GOVERNED_CELLS_SQL = _with(_BINDINGS_CTE, APP_GOVERNED_CTE) + f"""
+SELECT c.rec_id, c.attr AS Attribute_Name, c.val AS value, c.attr || ':' || c.val AS token
+FROM {_APP_CELLS} c JOIN governed g ON g.attr = c.attr WHERE c.val IS NOT NULL"""
+
+FULLY_EMPTY_RECORDS_SQL = _with(_BINDINGS_CTE, APP_GOVERNED_CTE) + """
+SELECT r.rec_id, r.src_file, r.src_line, (SELECT count(*) FROM governed)::BIGINT AS governed
+FROM app_records r WHERE r.rec_id NOT IN (SELECT rec_id FROM passed)"""
+
+ATTRIBUTE_COMPLETENESS_SQL = f"""
+SELECT attr AS attribute, count(*)::BIGINT AS rows, count(*) FILTER (WHERE val IS NULL)::BIGINT AS nulls,
+  count(*) FILTER (WHERE trim(val, ' ') = '')::BIGINT AS blanks,
+  count(*) FILTER (WHERE lower(trim(val, ' ')) IN ('null', 'n/a'))::BIGINT AS placeholders,
+  (count(*) - count(*) FILTER (WHERE val IS NULL))::DOUBLE / count(*) AS completeness
+FROM {_APP_CELLS} c GROUP BY attr"""
+
+_ATTR_LIST = ", ".join(f'"{a}"' for a in APP_ATTRIBUTES)
+
+DUPLICATE_LINES_SQL = f"""
+SELECT min(rec_id) AS first_rec_id, src_file, src_line, count(*)::BIGINT AS copies, list_sort(list(rec_id)) AS rec_ids
+FROM app_records GROUP BY src_file, src_line, extract_ts, {_ATTR_LIST} HAVING count(*) > 1"""
+
+APP_ID_VARIANTS_SQL = """
+SELECT upper(trim(AppID, ' ')) AS norm_id, list_sort(list(DISTINCT AppID)) AS variants, count(*)::BIGINT AS lines
+FROM app_records WHERE AppID IS NOT NULL GROUP BY 1 HAVING count(DISTINCT AppID) > 1"""
+
+TOP_OFFENDING_RECORDS_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD) + """
+SELECT row_number() OVER (ORDER BY p.n DESC, p.rec_id)::BIGINT AS rank, p.rec_id, p.n::BIGINT AS violations,
+  p.rej::BIGINT AS rejects, r.src_file, r.src_line
+FROM per_rec p JOIN app_records r ON r.rec_id = p.rec_id WHERE p.n > 0
+ORDER BY p.n DESC, p.rec_id LIMIT 100"""
+
+_MISSING = " + ".join(f'("{a}" IS NULL)::INT' for a in APP_ATTRIBUTES)
+
+_REC_FLAGS = f"""
+flags AS (SELECT r.*, coalesce(p.rej, 0) > 0 AS is_rej, coalesce(p.warn, 0) > 0 AS is_warn, ({_MISSING}) AS missing
+          FROM app_records r LEFT JOIN per_rec p ON p.rec_id = r.rec_id)
+"""
+
+TOP_OFFENDING_SOURCE_FILES_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD, _REC_FLAGS) + """
+, per_file AS (SELECT src_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE is_rej)::BIGINT AS rejected,
+                 (count(*) FILTER (WHERE is_rej))::DOUBLE / count(*) AS reject_share FROM flags GROUP BY src_file)
+SELECT row_number() OVER (ORDER BY reject_share DESC, lines DESC, src_file)::BIGINT AS rank, src_file, lines, rejected, reject_share
+FROM per_file ORDER BY reject_share DESC, lines DESC, src_file LIMIT 20"""
+
+QUALITY_BY_APP_ID_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD, _REC_FLAGS) + """
+SELECT trim(AppID, ' ') AS app_key, count(*)::BIGINT AS lines, count(*) FILTER (WHERE is_rej)::BIGINT AS rejected,
+  count(*) FILTER (WHERE is_warn AND NOT is_rej)::BIGINT AS warned_only, sum(missing)::BIGINT AS missing_cells
+FROM flags GROUP BY 1"""
+
+COMPLETENESS_BY_OWNER_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD, _REC_FLAGS) + """
+SELECT AppOwner, count(*)::BIGINT AS lines, sum(missing)::BIGINT AS missing_cells,
+  count(*) FILTER (WHERE is_rej)::BIGINT AS rejected, (count(*) FILTER (WHERE is_rej))::DOUBLE / count(*) AS reject_share
+FROM flags GROUP BY AppOwner"""
+
+LATE_LOADED_LINES_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD, _REC_FLAGS) + """
+SELECT rec_id, src_file, floor((epoch_us(loaded_at) - epoch_us(extract_ts)) / 1000000)::BIGINT AS delay_seconds, is_rej AS rejected
+FROM flags WHERE epoch_us(loaded_at) - epoch_us(extract_ts) > 86400000000"""
+
+_LAST_APP_START = "(SELECT max(started_at) FROM dq_runs WHERE status = 'SUCCEEDED' AND Table_Name = 'APP_INV_T1')"
+
+LATE_LINES_MISSED_BY_LAST_RUN_SQL = f"""
+SELECT rec_id, src_file, extract_ts, loaded_at FROM app_records
+WHERE extract_ts < {_LAST_APP_START} AND loaded_at >= {_LAST_APP_START}"""
+
+# ------------------------------------------------------------- stored runs
+_COUNTED_CTE = """
+hi AS (SELECT RunID, arg_max(started_at, attempt) AS since FROM dq_runs GROUP BY RunID),
+counted AS (SELECT DISTINCT l.* FROM violation_log l LEFT JOIN hi ON hi.RunID = l.RunID
+            WHERE hi.since IS NULL OR (l.Run_Timestamp || '+00')::TIMESTAMPTZ >= hi.since)
+"""
+
+_SUCCEEDED_APP = """
+app_runs AS (SELECT RunID, max(started_at) AS s FROM dq_runs WHERE status = 'SUCCEEDED' AND Table_Name = 'APP_INV_T1' GROUP BY RunID),
+r_run AS (SELECT RunID FROM app_runs ORDER BY s DESC, RunID DESC LIMIT 1),
+p_run AS (SELECT RunID FROM app_runs ORDER BY s DESC, RunID DESC LIMIT 1 OFFSET 1)
+"""
+
+COMPACTED_VIOLATION_LOG_SQL = _with(_COUNTED_CTE) + "SELECT * FROM counted"
+
+VIOLATION_SUMMARY_BY_RUN_SQL = _with(_COUNTED_CTE) + """
+SELECT RunID, Table_Name, Attribute_Name, trim(Action, ' ') AS severity, count(*)::BIGINT AS violations,
+  count(DISTINCT Primary_key_val)::BIGINT AS records FROM counted GROUP BY 1, 2, 3, 4"""
+
+VIOLATION_TREND_DAILY_SQL = _with(_COUNTED_CTE) + """
+SELECT left(Run_Timestamp, 10)::DATE AS day, Table_Name, trim(Action, ' ') AS severity, count(*)::BIGINT AS violations,
+  count(DISTINCT Primary_key_val)::BIGINT AS records, count(DISTINCT RunID)::BIGINT AS runs FROM counted GROUP BY 1, 2, 3"""
+
+NEW_AND_RESOLVED_VIOLATIONS_SQL = _with(_COUNTED_CTE, _SUCCEEDED_APP) + """
+, ids AS (SELECT DISTINCT Primary_key_val, Attribute_Name, trim(Action, ' ') AS severity, RunID FROM counted)
+SELECT Primary_key_val, Attribute_Name, severity, 'new' AS change FROM ids WHERE RunID = (SELECT RunID FROM r_run)
+EXCEPT SELECT Primary_key_val, Attribute_Name, severity, 'new' FROM ids WHERE RunID = (SELECT RunID FROM p_run)
+UNION ALL
+(SELECT Primary_key_val, Attribute_Name, severity, 'resolved' FROM ids WHERE RunID = (SELECT RunID FROM p_run)
+ EXCEPT SELECT Primary_key_val, Attribute_Name, severity, 'resolved' FROM ids WHERE RunID = (SELECT RunID FROM r_run))"""
+
+LATEST_RUN_VIOLATIONS_SQL = _with(_COUNTED_CTE) + """
+, latest AS (SELECT Table_Name, arg_max(RunID, started_at) AS RunID FROM dq_runs WHERE status = 'SUCCEEDED' GROUP BY Table_Name)
+SELECT c.* FROM counted c JOIN latest l ON l.Table_Name = c.Table_Name AND l.RunID = c.RunID"""
+
+RESTART_FAILED_RUNS_SQL = """
+WITH hi AS (SELECT RunID, arg_max(Table_Name, attempt) AS Table_Name, count(*)::BIGINT AS attempts,
+                   arg_max(status, attempt) AS last_status FROM dq_runs GROUP BY RunID)
+SELECT h.RunID, h.Table_Name, h.attempts, h.last_status,
+  (SELECT count(*) FROM violation_log l WHERE l.RunID = h.RunID)::BIGINT AS stored_rows
+FROM hi h WHERE h.last_status <> 'SUCCEEDED'"""
+
+STORED_VIOLATION_REPORT_SQL = _with(_COUNTED_CTE, _SUCCEEDED_APP) + """
+SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule, Primary_key_val,
+  ErrVal, ErrCd, Action, ErrMsg, Run_Timestamp FROM counted WHERE RunID = (SELECT RunID FROM r_run)"""
+
+STORED_AUDIT_REPORT_SQL = _with(_BINDINGS_CTE, APP_GOVERNED_CTE, _COUNTED_CTE, _SUCCEEDED_APP) + """
+, v AS (SELECT * FROM counted WHERE RunID = (SELECT RunID FROM r_run))
+, """ + _AUDIT_CTE.strip().replace("'run-0001'", "(SELECT RunID FROM r_run)") + "\nSELECT * FROM audit"
+
+STORED_ACCEPTED_RECORDS_SQL = _with(_COUNTED_CTE, _SUCCEEDED_APP) + """
+SELECT r.* FROM app_records r WHERE r.rec_id NOT IN (
+  SELECT Primary_key_val FROM counted WHERE RunID = (SELECT RunID FROM r_run) AND trim(Action, ' ') = 'Reject')"""

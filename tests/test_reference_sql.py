@@ -33,6 +33,27 @@ CASES = {
     "governed_attribute_matrix": (jobs.governed_attribute_matrix, ref.GOVERNED_ATTRIBUTE_MATRIX_SQL),
     "unchecked_columns": (jobs.unchecked_columns, ref.UNCHECKED_COLUMNS_SQL),
     "rule_catalog_coverage": (jobs.rule_catalog_coverage, ref.RULE_CATALOG_COVERAGE_SQL),
+    "null_cells": (jobs.null_cells, ref.NULL_CELLS_SQL),
+    "unpivot_governed_cells": (jobs.unpivot_governed_cells, ref.GOVERNED_CELLS_SQL),
+    "fully_empty_records": (jobs.fully_empty_records, ref.FULLY_EMPTY_RECORDS_SQL),
+    "attribute_completeness": (jobs.attribute_completeness, ref.ATTRIBUTE_COMPLETENESS_SQL),
+    "duplicate_records": (jobs.duplicate_records, ref.DUPLICATE_LINES_SQL),
+    "app_id_variants": (jobs.app_id_variants, ref.APP_ID_VARIANTS_SQL),
+    "violations_per_record_histogram": (jobs.violations_per_record_histogram, ref.VIOLATIONS_PER_RECORD_HISTOGRAM_SQL),
+    "top_offending_records": (jobs.top_offending_records, ref.TOP_OFFENDING_RECORDS_SQL),
+    "top_offending_source_files": (jobs.top_offending_source_files, ref.TOP_OFFENDING_SOURCE_FILES_SQL),
+    "quality_by_app_id": (jobs.quality_by_app_id, ref.QUALITY_BY_APP_ID_SQL),
+    "completeness_by_owner": (jobs.completeness_by_owner, ref.COMPLETENESS_BY_OWNER_SQL),
+    "late_loaded_lines": (jobs.late_loaded_lines, ref.LATE_LOADED_LINES_SQL),
+    "late_lines_missed_by_last_run": (jobs.late_lines_missed_by_last_run, ref.LATE_LINES_MISSED_BY_LAST_RUN_SQL),
+    "violation_summary_by_run": (jobs.violation_summary_by_run, ref.VIOLATION_SUMMARY_BY_RUN_SQL),
+    "violation_trend_daily": (jobs.violation_trend_daily, ref.VIOLATION_TREND_DAILY_SQL),
+    "new_and_resolved_violations": (jobs.new_and_resolved_violations, ref.NEW_AND_RESOLVED_VIOLATIONS_SQL),
+    "latest_run_violations": (jobs.latest_run_violations, ref.LATEST_RUN_VIOLATIONS_SQL),
+    "restart_failed_runs": (jobs.restart_failed_runs, ref.RESTART_FAILED_RUNS_SQL),
+    "stored_violation_report": (jobs.stored_violation_report, ref.STORED_VIOLATION_REPORT_SQL),
+    "stored_audit_report": (jobs.stored_audit_report, ref.STORED_AUDIT_REPORT_SQL),
+    "stored_accepted_records": (jobs.stored_accepted_records, ref.STORED_ACCEPTED_RECORDS_SQL),
 }
 
 
