@@ -17,13 +17,17 @@ from qualigate.schemas import AUDIT_COLUMNS, REJECT, REPORT_COLUMNS, WARNING
 
 def report_order(priority: str = "Priority", key: str = "Primary_key_val"):
     """Report order: numeric priority (non-numbers and NULL last, by text),
-    then record key, attribute and rule."""
+    then record key, attribute and rule; remaining ties by labels and action."""
     return [
         priority_number(priority).asc_nulls_last(),
         F.col(priority).asc_nulls_last(),
         F.col(key).asc(),
         F.col("Attribute_Name").asc_nulls_first(),
         F.col("inComingRule").asc_nulls_first(),
+        F.col("Data_Source_Name").asc_nulls_first(),
+        F.col("Application_Name").asc_nulls_first(),
+        F.col("Table_Name").asc_nulls_first(),
+        F.col("Action").asc_nulls_first(),
     ]
 
 

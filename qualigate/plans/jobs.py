@@ -11,6 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from qualigate.functions.rules import DEFAULT_RULES, Rule
+from qualigate.operators import keys
+from qualigate.operators import master
+from qualigate.plans import pipeline
+from qualigate.sources import csv_io
+from qualigate.sources.store import RunHistory, ViolationStore
+from qualigate.sources.workspace import fresh_work_path, work_path
+from qualigate.streaming import checks as streams
 
 from qualigate.operators import bindings as bnd
 from qualigate.operators import profiles as prof
@@ -18,7 +28,7 @@ from qualigate.operators import quality as qual
 from qualigate.operators import reports as rep
 from qualigate.operators import violation_log as vlog
 from qualigate.operators.checks import CheckPlan, RunStamp
-from qualigate.schemas import VIOLATION_COLUMNS, attribute_columns
+from qualigate.schemas import AUDIT_COLUMNS, REPORT_COLUMNS, VIOLATION_COLUMNS, attribute_columns
 from qualigate.sources.tables import (
     APP_LABEL,
     APP_RECORDS,
@@ -342,3 +352,130 @@ def stored_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stored_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     _, counted = _stored_app_run(spark, sf_dir)
     return vlog.stored_accepted(counted, read_table(spark, sf_dir, APP_RECORDS), RECORD_KEY)
+
+
+# ------------------------------------------------------------ keys and CSV
+def assign_record_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    return keys.assign_record_keys(records.select(RECORD_KEY, "src_file", "src_line")).select(RECORD_KEY, "row_key")
+
+
+def export_violation_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the violation report as one CSV file and read it back numbered."""
+    path = work_path(spark, "exports", "violation_report_csv")
+    csv_io.write_single_csv(validate_table(spark, sf_dir), path, rep.report_order(), REPORT_COLUMNS)
+    schema = csv_io.text_schema(REPORT_COLUMNS, {"Primary_key_val": LongType()})
+    return csv_io.read_with_line_numbers(spark, path, schema)
+
+
+def export_audit_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the audit report as one CSV file and read it back numbered."""
+    path = work_path(spark, "exports", "audit_report_csv")
+    records, plan = app_plan(spark, sf_dir)
+    audit = rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY)
+    csv_io.write_single_csv(audit, path, [F.col("primary_key_val"), F.col("table_name").asc_nulls_first()])
+    schema = csv_io.text_schema(AUDIT_COLUMNS, {"primary_key_val": LongType()})
+    return csv_io.read_with_line_numbers(spark, path, schema)
+
+
+def export_accepted_records_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the accepted records as CSV and read them back typed."""
+    path = work_path(spark, "exports", "accepted_records_csv")
+    accepted = accepted_records(spark, sf_dir)
+    csv_io.write_csv(accepted, path)
+    return csv_io.read_csv(spark, path, accepted.schema)
+
+
+# ------------------------------------------------------------ runs and stores
+def incremental_validate_new_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check lines loaded since the last successful run as run `run-0002`,
+    stored in the shared work folder with the attempt recorded."""
+    records, bindings = _app(spark, sf_dir)
+    root = work_path(spark, "incremental")
+    return pipeline.incremental_check(
+        spark,
+        records,
+        bindings,
+        read_table(spark, sf_dir, RUNS),
+        APP_LABEL,
+        ViolationStore(spark, f"{root}/violations"),
+        RunHistory(spark, f"{root}/runs"),
+        RunStamp("run-0002", REPORT_RUN.run_time),
+        RECORD_KEY,
+    )
+
+
+def merge_accepted_into_app_master(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the accepted records into a master kept in the shared work folder."""
+    root = fresh_work_path(spark, "app_master")
+    return master.merge_master(spark, root, accepted_records(spark, sf_dir))
+
+
+def app_master_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the accepted records into a versioned history in the work folder."""
+    root = fresh_work_path(spark, "app_history")
+    return master.merge_history(spark, root, accepted_records(spark, sf_dir))
+
+
+# ------------------------------------------------------------ custom rules
+def _outer_spaces(c):
+    return c.isNotNull() & (c != F.trim(c))
+
+
+# A caller's rule set: the built-in not-null rule plus `DQ1`, the catalog's
+# format check, defined by this caller as "no leading or trailing spaces".
+CALLER_RULES = DEFAULT_RULES.with_rule(
+    Rule(
+        code="DQ1",
+        error_code="ER1",
+        fails=_outer_spaces,
+        error_value=lambda c: c,
+        message=lambda a: a + " column has outer spaces",
+        constant_error_value=None,
+    )
+)
+
+
+def validate_with_custom_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, bindings = _app(spark, sf_dir)
+    plan = CheckPlan.build(bindings, records.columns, CALLER_RULES)
+    return plan.violations(records, RECORD_KEY, REPORT_RUN)
+
+
+# ------------------------------------------------------------ streaming
+def _app_stream(spark: SparkSession, sf_dir: str):
+    records, bindings = _app(spark, sf_dir)
+    stream = streams.record_stream(spark, sf_dir, records.schema, glob=f"{APP_RECORDS}.parquet")
+    return records, stream, CheckPlan.build(bindings, records.columns)
+
+
+def streaming_validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the application records through the check into a violation
+    sink that keeps its progress in a checkpoint."""
+    _, stream, plan = _app_stream(spark, sf_dir)
+    root = fresh_work_path(spark, "stream_violations")
+    streams.run_to_end(streams.stream_violations(plan, stream, REPORT_RUN, f"{root}/sink", f"{root}/checkpoint", RECORD_KEY))
+    return spark.read.parquet(f"{root}/sink").select(*VIOLATION_COLUMNS)
+
+
+def streaming_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    records, stream, plan = _app_stream(spark, sf_dir)
+    root = fresh_work_path(spark, "stream_routing")
+    streams.run_to_end(
+        streams.route_records(plan, stream, f"{root}/accepted", f"{root}/quarantine", f"{root}/checkpoint")
+    )
+    return streams.read_routed(spark, f"{root}/accepted", records.columns)
+
+
+def streaming_hourly_violation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, stream, plan = _app_stream(spark, sf_dir)
+    root = fresh_work_path(spark, "stream_hourly")
+    streams.run_to_end(streams.maintain_table(streams.hourly_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_violation_counts_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, stream, plan = _app_stream(spark, sf_dir)
+    root = fresh_work_path(spark, "stream_files")
+    streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")

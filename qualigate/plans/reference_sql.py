@@ -367,3 +367,75 @@ STORED_AUDIT_REPORT_SQL = _with(_BINDINGS_CTE, APP_GOVERNED_CTE, _COUNTED_CTE, _
 STORED_ACCEPTED_RECORDS_SQL = _with(_COUNTED_CTE, _SUCCEEDED_APP) + """
 SELECT r.* FROM app_records r WHERE r.rec_id NOT IN (
   SELECT Primary_key_val FROM counted WHERE RunID = (SELECT RunID FROM r_run) AND trim(Action, ' ') = 'Reject')"""
+
+# ------------------------------------------------------------ keys and CSV
+RECORD_KEYS_IN_FILE_ORDER_SQL = """
+SELECT rec_id, row_number() OVER (ORDER BY src_file, src_line, rec_id)::BIGINT AS row_key FROM app_records"""
+
+_PRIORITY_NUM = "CASE WHEN regexp_full_match(trim(Priority, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(Priority, ' ') AS BIGINT) END"
+
+EXPORTED_VIOLATION_REPORT_SQL = _with(APP_VIOLATIONS_CTE) + f"""
+SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule, Primary_key_val,
+  ErrVal, ErrCd, Action, ErrMsg, Run_Timestamp,
+  row_number() OVER (ORDER BY {_PRIORITY_NUM} NULLS LAST, Priority NULLS LAST, Primary_key_val,
+    Attribute_Name NULLS FIRST, inComingRule NULLS FIRST, Data_Source_Name NULLS FIRST,
+    Application_Name NULLS FIRST, Table_Name NULLS FIRST, Action NULLS FIRST)::BIGINT AS line_no
+FROM v"""
+
+EXPORTED_AUDIT_REPORT_SQL = _with(APP_VIOLATIONS_CTE, APP_GOVERNED_CTE, _AUDIT_CTE) + """
+SELECT *, row_number() OVER (ORDER BY primary_key_val, table_name NULLS FIRST)::BIGINT AS line_no FROM audit"""
+
+EXPORTED_ACCEPTED_RECORDS_SQL = _with(APP_VIOLATIONS_CTE) + f"""
+SELECT r.rec_id, r.src_file, r.src_line, r.extract_ts, r.loaded_at, {", ".join(f'NULLIF(r."{a}", {chr(39)}{chr(39)}) AS "{a}"' for a in APP_ATTRIBUTES)}
+FROM app_records r WHERE r.rec_id NOT IN (SELECT Primary_key_val FROM {_REJECTS})"""
+
+# ------------------------------------------------------------ runs
+NEW_LINES_VIOLATIONS_SQL = _with(_BINDINGS_CTE) + f"""
+SELECT * REPLACE ('run-0002' AS RunID) FROM ({_violations('app_records', APP_ATTRIBUTES, None)})
+WHERE Primary_key_val IN (SELECT rec_id FROM app_records WHERE loaded_at >= {_LAST_APP_START})"""
+
+_ACCEPTED_KEYED = _with(APP_VIOLATIONS_CTE) + f"""
+, acc AS (SELECT r.*, trim(r.AppID, ' ') AS app_key FROM app_records r
+          WHERE r.rec_id NOT IN (SELECT Primary_key_val FROM {_REJECTS}) AND trim(r.AppID, ' ') <> '')
+"""
+
+APP_MASTER_SQL = _ACCEPTED_KEYED + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY app_key ORDER BY extract_ts DESC, loaded_at DESC, rec_id DESC) AS rn,
+                    count(*) OVER (PARTITION BY app_key) AS versions FROM acc)
+SELECT app_key, rec_id, extract_ts, """ + ", ".join(f'"{a}"' for a in APP_ATTRIBUTES) + """, versions::BIGINT AS versions
+FROM ranked WHERE rn = 1"""
+
+_TRACKED = ("AppStatus", "ApplicationType", "AppFullName", "AppShortName", "AppOwner", "BusinessUnit", "Criticality")
+
+APP_HISTORY_SQL = _ACCEPTED_KEYED + """
+, ordered AS (SELECT *, """ + ", ".join(
+    f'lag("{t}") OVER w AS "p_{t}"' for t in _TRACKED
+) + """, row_number() OVER w AS rn FROM acc
+  WINDOW w AS (PARTITION BY app_key ORDER BY extract_ts, loaded_at, rec_id)),
+opens AS (SELECT * FROM ordered WHERE rn = 1 OR """ + " OR ".join(
+    f'"{t}" IS DISTINCT FROM "p_{t}"' for t in _TRACKED
+) + """)
+SELECT app_key, rec_id, """ + ", ".join(f'"{t}"' for t in _TRACKED) + """, extract_ts AS valid_from,
+  lead(extract_ts) OVER (PARTITION BY app_key ORDER BY extract_ts, loaded_at, rec_id) AS valid_to,
+  lead(extract_ts) OVER (PARTITION BY app_key ORDER BY extract_ts, loaded_at, rec_id) IS NULL AS is_current
+FROM opens"""
+
+CALLER_RULE_VIOLATIONS_SQL = _with(APP_VIOLATIONS_CTE) + f"""
+, fmt AS (SELECT * FROM bind_codes WHERE rule_code = 'DQ1' AND trim(Action, ' ') IN ('Reject', 'Warning'))
+SELECT * FROM v
+UNION ALL
+SELECT 'run-0001', u.Data_Source_Name, u.Application_Name, u.Table_Name, u.Attribute_Name, 'DQ1', c.rec_id,
+  c.val, 'ER1', u.Action, u.Attribute_Name || ' column has outer spaces', '2025-07-01 00:00:00', u.Priority
+FROM {_APP_CELLS} c JOIN fmt u ON u.Attribute_Name = c.attr WHERE c.val IS NOT NULL AND c.val <> trim(c.val, ' ')"""
+
+# ------------------------------------------------------------ streaming
+HOURLY_VIOLATION_COUNTS_SQL = _with(APP_VIOLATIONS_CTE) + """
+SELECT time_bucket(INTERVAL 1 HOUR, r.extract_ts) AS window_start, v.Attribute_Name, trim(v.Action, ' ') AS severity,
+  count(*)::BIGINT AS violations, count(DISTINCT v.Primary_key_val)::BIGINT AS records
+FROM v JOIN app_records r ON r.rec_id = v.Primary_key_val GROUP BY 1, 2, 3"""
+
+VIOLATION_COUNTS_BY_FILE_SQL = _with(APP_VIOLATIONS_CTE, _PER_RECORD, _REC_FLAGS) + """
+SELECT src_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE is_rej)::BIGINT AS rejected,
+  count(*) FILTER (WHERE is_warn AND NOT is_rej)::BIGINT AS warned_only,
+  count(*) FILTER (WHERE NOT is_warn AND NOT is_rej)::BIGINT AS clean
+FROM flags GROUP BY src_file"""

@@ -54,6 +54,18 @@ CASES = {
     "stored_violation_report": (jobs.stored_violation_report, ref.STORED_VIOLATION_REPORT_SQL),
     "stored_audit_report": (jobs.stored_audit_report, ref.STORED_AUDIT_REPORT_SQL),
     "stored_accepted_records": (jobs.stored_accepted_records, ref.STORED_ACCEPTED_RECORDS_SQL),
+    "assign_record_keys": (jobs.assign_record_keys, ref.RECORD_KEYS_IN_FILE_ORDER_SQL),
+    "export_violation_report_csv": (jobs.export_violation_report_csv, ref.EXPORTED_VIOLATION_REPORT_SQL),
+    "export_audit_report_csv": (jobs.export_audit_report_csv, ref.EXPORTED_AUDIT_REPORT_SQL),
+    "export_accepted_records_csv": (jobs.export_accepted_records_csv, ref.EXPORTED_ACCEPTED_RECORDS_SQL),
+    "incremental_validate_new_lines": (jobs.incremental_validate_new_lines, ref.NEW_LINES_VIOLATIONS_SQL),
+    "merge_accepted_into_app_master": (jobs.merge_accepted_into_app_master, ref.APP_MASTER_SQL),
+    "app_master_history": (jobs.app_master_history, ref.APP_HISTORY_SQL),
+    "validate_with_custom_rules": (jobs.validate_with_custom_rules, ref.CALLER_RULE_VIOLATIONS_SQL),
+    "streaming_validate_records": (jobs.streaming_validate_records, ref.APP_VIOLATIONS_SQL),
+    "streaming_accepted_records": (jobs.streaming_accepted_records, ref.RECORDS_WITHOUT_REJECT_SQL),
+    "streaming_hourly_violation_counts": (jobs.streaming_hourly_violation_counts, ref.HOURLY_VIOLATION_COUNTS_SQL),
+    "streaming_violation_counts_by_file": (jobs.streaming_violation_counts_by_file, ref.VIOLATION_COUNTS_BY_FILE_SQL),
 }
 
 
