@@ -34,10 +34,15 @@ def attribute_token(name: str, value: Column) -> Column:
 
 
 def sorted_tokens(candidates: Sequence[Column]) -> Column:
-    """Distinct non-NULL members of `candidates`, ascending by code point."""
+    """Distinct non-NULL members of `candidates`, ascending by code point.
+
+    `array_except` with a NULL-only array drops NULLs and repeats in one
+    step; both it and `sort_array` run in generated code, unlike lambda
+    based array functions."""
     if not candidates:
         return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))
+    arr = F.array(*candidates)
+    return F.sort_array(F.array_except(arr, F.array(F.lit(None).cast("string"))))
 
 
 def render_list(arr: Column) -> Column:

@@ -15,6 +15,7 @@ is known from the collect and capped.
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
@@ -51,6 +52,11 @@ log = logging.getLogger(__name__)
 # large is almost certainly a mistake, and the compiled table is broadcast.
 MAX_BINDINGS = 100_000
 
+# Most attributes one projection checks. Spark stops generating code for an
+# operator with more than spark.sql.codegen.maxFields (100) fields, so wider
+# tables are checked in groups of this many columns.
+CHECK_GROUP_COLUMNS = 90
+
 
 @dataclass(frozen=True)
 class RunStamp:
@@ -264,6 +270,7 @@ class CheckPlan:
             rows.append(
                 (
                     b.check_id,
+                    rule.constant_error_value,
                     run.run_id,
                     b.data_source,
                     b.application,
@@ -278,47 +285,85 @@ class CheckPlan:
                 )
             )
         schema = (
-            "_dq_check int, RunID string, Data_Source_Name string, Application_Name string, "
+            "_dq_check int, ErrVal string, RunID string, Data_Source_Name string, Application_Name string, "
             "Table_Name string, Attribute_Name string, inComingRule string, ErrCd string, "
             "Action string, ErrMsg string, Run_Timestamp string, Priority string"
         )
         return self.spark.createDataFrame(rows, schema)
 
+    def _check_groups(self) -> list[list[tuple[int, tuple[str, str]]]]:
+        """Checks split into groups reading at most CHECK_GROUP_COLUMNS
+        attributes each (all checks of an attribute stay together)."""
+        groups: list[list[tuple[int, tuple[str, str]]]] = []
+        columns: set[str] = set()
+        for cid, (attribute, code) in sorted(self.checks.items()):
+            if attribute not in columns and len(columns) >= CHECK_GROUP_COLUMNS:
+                groups.append([])
+                columns = set()
+            if not groups:
+                groups.append([])
+            groups[-1].append((cid, (attribute, code)))
+            columns.add(attribute)
+        return groups
+
     def violations(self, records: DataFrame, key: str, run: RunStamp) -> DataFrame:
-        """One row per (record, distinct usable binding, rule) that fails."""
+        """One row per (record, distinct usable binding, rule) that fails.
+
+        Inside the scan each failing cell yields its check id (and its error
+        value when the rule's value depends on the data); the compiled binding
+        table, broadcast, then fans each check out to its bindings.
+
+        A table with more checked columns than whole-stage code generation
+        takes in one operator is checked in column groups whose results are
+        unioned; each group's scan reads only its own columns, so every cell
+        is still read once and every group runs as generated code.
+        """
         if not self.bound:
             return self.spark.createDataFrame([], VIOLATION_SCHEMA)
-        cells = []
-        for cid, (attribute, code) in sorted(self.checks.items()):
-            rule = self.rules.get(code)
-            value = (
-                F.lit(rule.constant_error_value)
-                if rule.constant_error_value is not None
-                else rule.error_value(quoted(attribute)).cast("string")
+        constant = all(self.rules.get(code).constant_error_value is not None for _, code in self.checks.values())
+        key_col = quoted(key).cast("long").alias("Primary_key_val")
+        parts = []
+        for group in self._check_groups():
+            cells = []
+            for cid, (attribute, code) in group:
+                if constant:
+                    cells.append(F.when(self.fails(cid), F.lit(cid)))
+                else:
+                    value = self.rules.get(code).error_value(quoted(attribute)).cast("string")
+                    cells.append(F.when(self.fails(cid), F.struct(F.lit(cid).alias("c"), value.alias("v"))))
+            exploded = records.select(key_col, F.explode(F.array(*cells)).alias("_dq_f")).where(
+                F.col("_dq_f").isNotNull()
             )
-            cells.append(
-                F.when(self.fails(cid), F.struct(F.lit(cid).alias("c"), value.alias("v")))
-            )
-        failing = (
-            records.select(quoted(key).cast("long").alias("Primary_key_val"), F.explode(F.array(*cells)).alias("_dq_f"))
-            .where(F.col("_dq_f").isNotNull())
-            .select(
-                "Primary_key_val",
-                F.col("_dq_f.c").alias("_dq_check"),
-                F.col("_dq_f.v").alias("ErrVal"),
-            )
-        )
+            if constant:
+                parts.append(exploded.select("Primary_key_val", F.col("_dq_f").alias("_dq_check")))
+            else:
+                parts.append(
+                    exploded.select(
+                        "Primary_key_val", F.col("_dq_f.c").alias("_dq_check"), F.col("_dq_f.v").alias("_dq_value")
+                    )
+                )
+        failing = functools.reduce(DataFrame.unionAll, parts)
         # The compiled table has at most MAX_BINDINGS rows (checked in build).
         table = F.broadcast(self.binding_table(run))
-        return failing.join(table, "_dq_check").select(*VIOLATION_COLUMNS)
+        joined = failing.join(table, "_dq_check")
+        if not constant:
+            joined = joined.withColumn("ErrVal", F.coalesce(F.col("_dq_value"), F.col("ErrVal")))
+        return joined.select(*VIOLATION_COLUMNS)
 
-    def audit(self, records: DataFrame, key: str, run: RunStamp) -> DataFrame:
+    def audit(self, records: DataFrame, key: str, run: RunStamp, ordered: bool = False) -> DataFrame:
         """One audit row per offending record and Table_Name label, computed
-        inside the scan of the records."""
+        inside the scan of the records.
+
+        ordered: rows by key, then label. The offending records are sorted
+        before the audit columns are built, so the sort's sampling pass reads
+        only the filtered records and the audit is computed once."""
         if not self.bound:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
+        offending = records.where(self.any_failure())
+        if ordered:
+            offending = offending.orderBy(quoted(key).cast("long"))
         return (
-            records.where(self.any_failure())
+            offending
             .select(
                 quoted(key).cast("long").alias("primary_key_val"),
                 render_list(F.coalesce(self.passed_tokens(), F.array().cast("array<string>"))).alias(

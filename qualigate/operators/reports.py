@@ -74,11 +74,13 @@ def passed_attributes(plan: CheckPlan, records: DataFrame, key: str = "rec_id")
 
 
 def audit_report(
-    plan: CheckPlan, records: DataFrame, run: RunStamp, key: str = "rec_id", compat: bool = False
+    plan: CheckPlan, records: DataFrame, run: RunStamp, key: str = "rec_id", compat: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """One row per offending record and label; in compat mode, records without
-    any governed value are dropped as the original job did."""
-    audit = plan.audit(records, key, run)
+    any governed value are dropped as the original job did. `ordered` gives
+    the rows by record key, then label."""
+    audit = plan.audit(records, key, run, ordered)
     if compat:
         audit = audit.where(F.col("Pass_attribute").isNotNull())
     return audit

@@ -144,9 +144,9 @@ def stored_audit(counted: DataFrame, run_id: str, plan: CheckPlan, records: Data
     sev = trim_spaces("Action")
     token = F.concat(F.col("Attribute_Name"), F.lit(":"), F.col("ErrVal"))
     groups = counted.groupBy("Primary_key_val", "Table_Name").agg(
-        F.array_sort(F.collect_set(F.when(sev == REJECT, token))).alias("_dq_rej"),
-        F.array_sort(F.collect_set(F.when(sev == WARNING, token))).alias("_dq_warn"),
-        F.array_sort(F.collect_set(F.when(sev == WARNING, F.col("inComingRule")))).alias("_dq_rules"),
+        F.sort_array(F.collect_set(F.when(sev == REJECT, token))).alias("_dq_rej"),
+        F.sort_array(F.collect_set(F.when(sev == WARNING, token))).alias("_dq_warn"),
+        F.sort_array(F.collect_set(F.when(sev == WARNING, F.col("inComingRule")))).alias("_dq_rules"),
     )
     passed = records.select(
         F.col(key).cast("long").alias("Primary_key_val"), plan.passed_tokens().alias("_dq_pass")

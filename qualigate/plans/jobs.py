@@ -150,12 +150,12 @@ def passed_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     records, plan = app_plan(spark, sf_dir)
-    return rep.ordered_audit(rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY))
+    return rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, ordered=True)
 
 
 def audit_report_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
     records, plan = app_plan(spark, sf_dir)
-    return rep.ordered_audit(rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, compat=True))
+    return rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, compat=True, ordered=True)
 
 
 def audit_report_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
