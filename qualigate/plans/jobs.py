@@ -372,8 +372,8 @@ def export_audit_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the audit report as one CSV file and read it back numbered."""
     path = work_path(spark, "exports", "audit_report_csv")
     records, plan = app_plan(spark, sf_dir)
-    audit = rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY)
-    csv_io.write_single_csv(audit, path, [F.col("primary_key_val"), F.col("table_name").asc_nulls_first()])
+    # Sorted by key (then label) before the audit columns are built.
+    csv_io.write_single_csv(rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, ordered=True), path, None)
     schema = csv_io.text_schema(AUDIT_COLUMNS, {"primary_key_val": LongType()})
     return csv_io.read_with_line_numbers(spark, path, schema)
 

@@ -27,18 +27,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """Where one run writes: the store root and three report folders."""
+    """Where one run writes: the store root, three report folders and the
+    run's columnar copy of its input."""
 
     store: str
     violation_report: str
     audit_report: str
     accepted_records: str
+    staged_records: str
 
     @staticmethod
     def under(root: str) -> RunOutputs:
         root = root.rstrip("/")
         return RunOutputs(
-            f"{root}/violations", f"{root}/violation_report.csv", f"{root}/audit_report.csv", f"{root}/accepted_records.csv"
+            f"{root}/violations",
+            f"{root}/violation_report.csv",
+            f"{root}/audit_report.csv",
+            f"{root}/accepted_records.csv",
+            f"{root}/staged_records",
         )
 
 
@@ -59,7 +65,10 @@ def run_check(
     id replaces that run's stored rows and the reports. Returns the stored
     violation report of the run.
     """
-    records = read_csv(spark, records_path)
+    # The extract is parsed once into a columnar copy in the run folder; the
+    # store and the three reports read that copy, each only the columns it needs.
+    read_csv(spark, records_path).write.mode("overwrite").parquet(outputs.staged_records)
+    records = spark.read.parquet(outputs.staged_records)
     bindings = read_csv(spark, bindings_path)
     if rules_path is not None:
         catalog = read_csv(spark, rules_path)
@@ -70,8 +79,8 @@ def run_check(
     store.write_run(plan.violations(keyed, key, run), run.run_id)
     stored = store.read([run.run_id])
     write_single_csv(stored, outputs.violation_report, rep.report_order(), rep.REPORT_COLUMNS)
-    audit = rep.audit_report(plan, keyed, run, key)
-    write_single_csv(audit, outputs.audit_report, [F.col("primary_key_val"), F.col("table_name").asc_nulls_first()])
+    # Sorted by key (then label) before the audit columns are built.
+    write_single_csv(rep.audit_report(plan, keyed, run, key, ordered=True), outputs.audit_report, None)
     write_csv(rep.accepted_records(plan, records), outputs.accepted_records)
     return rep.violation_report(stored)
 
