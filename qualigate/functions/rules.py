@@ -69,8 +69,9 @@ class RuleSet:
 DEFAULT_RULES = RuleSet({NOT_NULL.code: NOT_NULL})
 
 
-def compat_message(attribute: str, severity: str) -> str:
-    """Messages as the original job wrote them for the not-null rule: the
-    misspelt word, and only the first character of the attribute on warnings."""
+def legacy_message(attribute: str, severity: str) -> str:
+    """Legacy messages of the not-null rule, kept for consumers that match
+    on them: the misspelt word, and only the first character of the attribute
+    on warnings."""
     head = attribute if severity == "Reject" else attribute[:1]
     return head + " cloumn has null Value"

@@ -33,7 +33,7 @@ from qualigate.functions.expressions import (
     render_list,
     sorted_tokens,
 )
-from qualigate.functions.rules import DEFAULT_RULES, RuleSet, compat_message
+from qualigate.functions.rules import DEFAULT_RULES, RuleSet, legacy_message
 from qualigate.operators.bindings import distinct_bindings, rule_codes
 from qualigate.functions.expressions import trim_spaces
 from qualigate.schemas import (
@@ -266,7 +266,7 @@ class CheckPlan:
         rows = []
         for b in self.bound:
             rule = self.rules.get(b.code)
-            msg = compat_message(b.attribute, b.severity) if self.compat else rule.message(b.attribute)
+            msg = legacy_message(b.attribute, b.severity) if self.compat else rule.message(b.attribute)
             rows.append(
                 (
                     b.check_id,

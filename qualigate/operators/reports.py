@@ -32,7 +32,7 @@ def report_order(priority: str = "Priority", key: str = "Primary_key_val"):
 
 
 def compat_report_order(priority: str = "Priority", key: str = "Primary_key_val"):
-    """Order of the original job: priority as plain text (NULL first), then key."""
+    """Legacy report order: priority as plain text (NULL first), then key."""
     return [F.col(priority).asc_nulls_first(), F.col(key).asc()]
 
 
@@ -78,7 +78,7 @@ def audit_report(
     ordered: bool = False,
 ) -> DataFrame:
     """One row per offending record and label; in compat mode, records without
-    any governed value are dropped as the original job did. `ordered` gives
+    any governed value are dropped, as the legacy audit did. `ordered` gives
     the rows by record key, then label."""
     audit = plan.audit(records, key, run, ordered)
     if compat:
@@ -96,7 +96,7 @@ def accepted_records(plan: CheckPlan, records: DataFrame, compat: bool = False)
     """Records without a Reject violation, in their source schema.
 
     compat: only records with a Warning and some governed value, as the
-    original job returned them."""
+    legacy accepted output held them."""
     keep = ~plan.any_failure(REJECT)
     if compat:
         keep = keep & plan.any_failure(WARNING) & plan.passed_tokens().isNotNull()

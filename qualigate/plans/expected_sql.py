@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the standard jobs return.
+"""Expected results of the standard jobs, stated as DuckDB SQL.
 
 Each constant is an independent, set-based statement of one job's result over
 the inventory tables registered as views under their own names. The tests run
@@ -86,7 +86,7 @@ VIOLATION_REPORT_SQL = _with(APP_VIOLATIONS_CTE) + (
     "Primary_key_val, ErrVal, ErrCd, Action, ErrMsg, Run_Timestamp FROM v"
 )
 
-VIOLATION_REPORT_ORIGINAL_TEXTS_SQL = _with(APP_VIOLATIONS_CTE) + (
+VIOLATION_REPORT_LEGACY_TEXTS_SQL = _with(APP_VIOLATIONS_CTE) + (
     "SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule, "
     "Primary_key_val, ErrVal, ErrCd, Action, "
     "CASE WHEN trim(Action, ' ') = 'Reject' THEN Attribute_Name ELSE left(Attribute_Name, 1) END "

@@ -1,4 +1,4 @@
-"""Each standard job against its reference SQL, on two scales and on the
+"""Each standard job against its expected SQL, on two scales and on the
 odd tables (NULL labels, repeated bindings, dirty values)."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from qualigate.plans import jobs
-from qualigate.plans import reference_sql as ref
+from qualigate.plans import expected_sql as ref
 from tests.conftest import assert_same, data_dir
 
 CASES = {
@@ -15,7 +15,7 @@ CASES = {
     "validate_infra_records": (jobs.validate_infra_records, ref.INFRA_VIOLATIONS_SQL),
     "validate_all_tables": (jobs.validate_all_tables, ref.BOTH_INVENTORIES_OWN_LABEL_VIOLATIONS_SQL),
     "violation_report": (jobs.violation_report, ref.VIOLATION_REPORT_SQL),
-    "violation_report_compat": (jobs.violation_report_compat, ref.VIOLATION_REPORT_ORIGINAL_TEXTS_SQL),
+    "violation_report_compat": (jobs.violation_report_compat, ref.VIOLATION_REPORT_LEGACY_TEXTS_SQL),
     "count_violations": (jobs.count_violations, ref.VIOLATION_COUNTS_SQL),
     "violation_json_lines": (jobs.violation_json_lines, ref.VIOLATION_JSON_SQL),
     "passed_attributes": (jobs.passed_attributes, ref.PASSED_ATTRIBUTES_SQL),
@@ -71,7 +71,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     job, sql = CASES[name]
     d = data_dir(folder)
     assert_same(job(spark, d), d, sql)

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from qualigate.plans import jobs
-from qualigate.plans import reference_sql as ref
+from qualigate.plans import expected_sql as ref
 from tests.conftest import data_dir, duck
 
 
