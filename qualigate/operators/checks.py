@@ -190,6 +190,39 @@ class CheckPlan:
         ids = sorted({b.check_id for b in self._bound(severity)})
         return balanced_or([self.fails(i) for i in ids])
 
+    def label_failure_count(self) -> Column:
+        """Number of Table_Name labels under which the record has a violation,
+        which is its number of audit rows."""
+        flags = []
+        for label in self.labels:
+            ids = sorted({b.check_id for b in self._bound(table=label)})
+            flags.append(F.when(balanced_or([self.fails(i) for i in ids]), 1).otherwise(0).cast("long"))
+        return balanced_sum(flags)
+
+    def severity_cells(self) -> Column:
+        """Per record, an array with one struct per (attribute, severity) it
+        violates: the attribute, the severity and the number of violation rows
+        behind it. Empty when the record is clean."""
+        pairs = sorted({(b.attribute, b.severity) for b in self.bound})
+        cells = []
+        for attribute, severity in pairs:
+            n = balanced_sum(
+                [
+                    F.when(self.fails(b.check_id), 1).otherwise(0).cast("long")
+                    for b in self.bound
+                    if (b.attribute, b.severity) == (attribute, severity)
+                ]
+            )
+            cells.append(
+                F.when(
+                    n > 0,
+                    F.struct(F.lit(attribute).alias("Attribute_Name"), F.lit(severity).alias("severity"), n.alias("n")),
+                )
+            )
+        if not cells:
+            return F.array().cast("array<struct<Attribute_Name:string,severity:string,n:bigint>>")
+        return F.array(*cells)
+
     def violation_count(self, severity: str | None = None) -> Column:
         """Number of violation rows the record yields (of a severity)."""
         per_check: dict[int, int] = defaultdict(int)

@@ -43,7 +43,8 @@ def violation_report(violations: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def count_violations(violations: DataFrame) -> DataFrame:
-    """Violations and distinct records per attribute and trimmed severity."""
+    """Violations and distinct records per attribute and trimmed severity, over
+    a violation table (such as a stored run)."""
     return violations.groupBy(
         "Attribute_Name", trim_spaces("Action").alias("severity")
     ).agg(
@@ -52,6 +53,20 @@ def count_violations(violations: DataFrame) -> DataFrame:
     )
 
 
+def count_violations_of_records(plan: CheckPlan, records: DataFrame) -> DataFrame:
+    """The same counts computed from the records: each record contributes one
+    cell per (attribute, severity) it violates, so distinct records are a plain
+    count and only partial aggregates are shuffled."""
+    if not plan.bound:
+        return records.sparkSession.createDataFrame(
+            [], "Attribute_Name string, severity string, violations long, records long"
+        )
+    cells = records.select(F.explode(plan.severity_cells()).alias("_dq_c")).where(F.col("_dq_c").isNotNull())
+    return cells.groupBy(F.col("_dq_c.Attribute_Name").alias("Attribute_Name"), F.col("_dq_c.severity").alias("severity")).agg(
+        F.sum("_dq_c.n").cast("long").alias("violations"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def violation_json_lines(violations: DataFrame) -> DataFrame:
     """Each violation with a compact JSON object of attribute and error value."""
     from qualigate.functions.expressions import violation_json
@@ -140,7 +155,7 @@ def run_summary(plan: CheckPlan, records: DataFrame, run: RunStamp) -> DataFrame
     categories, audit rows and accepted records. A single aggregation."""
     rej = plan.violation_count(REJECT)
     warn = plan.violation_count(WARNING)
-    audit_rows = F.size(F.filter(plan.label_groups(), lambda g: g.isNotNull())) if plan.bound else F.lit(0)
+    audit_rows = plan.label_failure_count()
     per_record = records.select(
         rej.alias("r"), warn.alias("w"), audit_rows.cast("long").alias("a")
     )

@@ -136,7 +136,8 @@ def violation_report_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def count_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rep.count_violations(validate_table(spark, sf_dir))
+    records, plan = app_plan(spark, sf_dir)
+    return rep.count_violations_of_records(plan, records)
 
 
 def violation_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from qualigate.functions.expressions import balanced_sum, quoted
+from qualigate.functions.expressions import quoted
 from qualigate.operators import reports as rep
 from qualigate.operators.checks import CheckPlan, RunStamp
 from qualigate.schemas import REJECT, WARNING
@@ -80,16 +80,11 @@ def read_routed(spark: SparkSession, sink: str, columns) -> DataFrame:
 def severity_cells(plan: CheckPlan, stream: DataFrame, *keep: str) -> DataFrame:
     """Per record, one row per (attribute, severity) it violates, with the
     number of violation rows behind it."""
-    pairs = sorted({(b.attribute, b.severity) for b in plan.bound})
-    cells = []
-    for attribute, severity in pairs:
-        n = balanced_sum(
-            [F.when(plan.fails(b.check_id), 1).otherwise(0).cast("long") for b in plan.bound if (b.attribute, b.severity) == (attribute, severity)]
-        )
-        cells.append(F.when(n > 0, F.struct(F.lit(attribute).alias("Attribute_Name"), F.lit(severity).alias("severity"), n.alias("n"))))
-    return stream.select(*[quoted(c) for c in keep], F.explode(F.array(*cells)).alias("_dq_c")).where(
-        F.col("_dq_c").isNotNull()
-    ).select(*[quoted(c) for c in keep], "_dq_c.*")
+    return (
+        stream.select(*[quoted(c) for c in keep], F.explode(plan.severity_cells()).alias("_dq_c"))
+        .where(F.col("_dq_c").isNotNull())
+        .select(*[quoted(c) for c in keep], "_dq_c.*")
+    )
 
 
 def hourly_counts(plan: CheckPlan, stream: DataFrame) -> DataFrame:
