@@ -180,3 +180,8 @@ def rule_catalog_coverage(
         F.coalesce("bindings", F.lit(0).cast("long")).alias("bindings"),
         F.coalesce(enforced, F.lit(False)).alias("enforced"),
     )
+
+
+def bindings_for_attribute(bindings: DataFrame, attribute: str) -> DataFrame:
+    """Distinct bindings of one attribute (exact name)."""
+    return distinct_bindings(bindings).where(F.col("Attribute_Name") == F.lit(attribute))

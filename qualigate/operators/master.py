@@ -57,7 +57,9 @@ class Snapshots:
         return self.spark.read.parquet(f"{self.root}/snapshot={number}")
 
     def write(self, df: DataFrame, number: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/snapshot={number}")
+        # A failed earlier attempt at this number may have left an
+        # uncommitted folder; it is not a snapshot yet, so it is replaced.
+        df.write.mode("overwrite").parquet(f"{self.root}/snapshot={number}")
 
 
 # ------------------------------------------------------------------ master

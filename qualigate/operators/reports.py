@@ -42,6 +42,16 @@ def violation_report(violations: DataFrame, compat: bool = False) -> DataFrame:
     return violations.orderBy(*order).select(*REPORT_COLUMNS)
 
 
+def violations_of_severity(violations: DataFrame, severity: str) -> DataFrame:
+    """Violations whose action, trimmed of spaces, is `severity`."""
+    return violations.where(trim_spaces("Action") == F.lit(severity))
+
+
+def unrejected_audit(audit: DataFrame) -> DataFrame:
+    """Audit rows without a rejected attribute."""
+    return audit.where(F.col("Rejected_attributes").isNull())
+
+
 def count_violations(violations: DataFrame) -> DataFrame:
     """Violations and distinct records per attribute and trimmed severity, over
     a violation table (such as a stored run)."""

@@ -19,7 +19,7 @@ from qualigate.operators import master
 from qualigate.plans import pipeline
 from qualigate.sources import csv_io
 from qualigate.sources.store import RunHistory, ViolationStore
-from qualigate.sources.workspace import fresh_work_path, work_path
+from qualigate.sources.workspace import fresh_work_path
 from qualigate.streaming import checks as streams
 
 from qualigate.operators import bindings as bnd
@@ -363,7 +363,7 @@ def assign_record_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_violation_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the violation report as one CSV file and read it back numbered."""
-    path = work_path(spark, "exports", "violation_report_csv")
+    path = fresh_work_path(spark, "violation_report_csv")
     csv_io.write_single_csv(validate_table(spark, sf_dir), path, rep.report_order(), REPORT_COLUMNS)
     schema = csv_io.text_schema(REPORT_COLUMNS, {"Primary_key_val": LongType()})
     return csv_io.read_with_line_numbers(spark, path, schema)
@@ -371,7 +371,7 @@ def export_violation_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_audit_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the audit report as one CSV file and read it back numbered."""
-    path = work_path(spark, "exports", "audit_report_csv")
+    path = fresh_work_path(spark, "audit_report_csv")
     records, plan = app_plan(spark, sf_dir)
     # Sorted by key (then label) before the audit columns are built.
     csv_io.write_single_csv(rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, ordered=True), path, None)
@@ -381,7 +381,7 @@ def export_audit_report_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_accepted_records_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the accepted records as CSV and read them back typed."""
-    path = work_path(spark, "exports", "accepted_records_csv")
+    path = fresh_work_path(spark, "accepted_records_csv")
     accepted = accepted_records(spark, sf_dir)
     csv_io.write_csv(accepted, path)
     return csv_io.read_csv(spark, path, accepted.schema)
@@ -390,9 +390,9 @@ def export_accepted_records_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ------------------------------------------------------------ runs and stores
 def incremental_validate_new_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check lines loaded since the last successful run as run `run-0002`,
-    stored in the shared work folder with the attempt recorded."""
+    stored in a new store in the shared work folder with the attempt recorded."""
     records, bindings = _app(spark, sf_dir)
-    root = work_path(spark, "incremental")
+    root = fresh_work_path(spark, "incremental")
     return pipeline.incremental_check(
         spark,
         records,

@@ -96,10 +96,18 @@ def test_exported_report_is_one_ordered_file(spark):
     rows = back.orderBy("line_no").collect()
     direct = rep.violation_report(jobs.validate_table(spark, d)).collect()
     assert [tuple(r)[:-1] for r in rows] == [tuple(r) for r in direct]
-    from qualigate.sources.workspace import work_path
 
-    folder = work_path(spark, "exports", "violation_report_csv").replace("file:", "")
-    assert len(glob.glob(os.path.join(folder, "part-*.csv"))) == 1
+
+def test_single_csv_is_one_file_and_replaced(spark, scratch):
+    df = spark.range(5000).select(F.col("id"), (F.col("id") % 7).cast("string").alias("k"))
+    path = f"{scratch}/one"
+    for _ in range(2):
+        csv_io.write_single_csv(df.repartition(8), path, [F.col("k"), F.col("id")])
+        files = glob.glob(os.path.join(path, "part-*.csv"))
+        assert len(files) == 1
+    back = csv_io.read_with_line_numbers(spark, path, csv_io.text_schema(["id", "k"]))
+    got = [(int(r.id), r.k) for r in back.orderBy("line_no").collect()]
+    assert got == sorted(((i, str(i % 7)) for i in range(5000)), key=lambda t: (t[1], t[0]))
 
 
 def test_accepted_csv_round_trip_keeps_values(spark, scratch):
