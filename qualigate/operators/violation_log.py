@@ -167,3 +167,24 @@ def stored_accepted(counted: DataFrame, records: DataFrame, key: str = "rec_id")
     """Records not rejected by the stored run (clean records included)."""
     rejected = counted.where(trim_spaces("Action") == REJECT).select(F.col("Primary_key_val").alias(key))
     return records.join(rejected, key, "left_anti")
+
+
+def store_reconciliation(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per stored RunID: stored rows, exact repeats, distinct rows left by a
+    stopped attempt (stamped before the start of the run's highest attempt)
+    and the rows that count. stored = repeated + stale + counted.
+
+    One aggregation over distinct rows with their copy counts; the run
+    history is small and joined by run id."""
+    copies = log.groupBy(*VIOLATION_COLUMNS).agg(F.count(F.lit(1)).alias("_dq_copies"))
+    since = highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since"))
+    flagged = copies.join(since, "RunID", "left").withColumn(
+        "_dq_counts",
+        F.col("_dq_since").isNull() | (utc_time_of_text("Run_Timestamp") >= F.col("_dq_since")),
+    )
+    return flagged.groupBy("RunID").agg(
+        F.sum("_dq_copies").cast("long").alias("stored_rows"),
+        F.sum(F.col("_dq_copies") - 1).cast("long").alias("repeated_rows"),
+        F.count(F.when(~F.col("_dq_counts"), 1)).alias("stale_rows"),
+        F.count(F.when(F.col("_dq_counts"), 1)).alias("counted_rows"),
+    )

@@ -439,3 +439,12 @@ SELECT src_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE is_rej)::BIGI
   count(*) FILTER (WHERE is_warn AND NOT is_rej)::BIGINT AS warned_only,
   count(*) FILTER (WHERE NOT is_warn AND NOT is_rej)::BIGINT AS clean
 FROM flags GROUP BY src_file"""
+
+STORE_RECONCILIATION_SQL = """
+WITH hi AS (SELECT RunID, arg_max(started_at, attempt) AS since FROM dq_runs GROUP BY RunID),
+copies AS (SELECT *, count(*) AS n FROM violation_log GROUP BY ALL),
+flagged AS (SELECT c.*, (hi.since IS NULL OR (c.Run_Timestamp || '+00')::TIMESTAMPTZ >= hi.since) AS counts
+            FROM copies c LEFT JOIN hi ON hi.RunID = c.RunID)
+SELECT RunID, sum(n)::BIGINT AS stored_rows, sum(n - 1)::BIGINT AS repeated_rows,
+  count(*) FILTER (WHERE NOT counts)::BIGINT AS stale_rows, count(*) FILTER (WHERE counts)::BIGINT AS counted_rows
+FROM flagged GROUP BY RunID"""

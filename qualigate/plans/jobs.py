@@ -480,3 +480,9 @@ def streaming_violation_counts_by_file(spark: SparkSession, sf_dir: str) -> Data
     root = fresh_work_path(spark, "stream_files")
     streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
+
+
+def violation_store_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What compaction of the violation store would remove, per run."""
+    log, runs = _log(spark, sf_dir)
+    return vlog.store_reconciliation(log, runs)
