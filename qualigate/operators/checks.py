@@ -32,10 +32,10 @@ from qualigate.functions.expressions import (
     quoted,
     render_list,
     sorted_tokens,
+    trim_spaces,
 )
 from qualigate.functions.rules import DEFAULT_RULES, RuleSet, legacy_message
 from qualigate.operators.bindings import distinct_bindings, rule_codes
-from qualigate.functions.expressions import trim_spaces
 from qualigate.schemas import (
     AUDIT_COLUMNS,
     AUDIT_SCHEMA,

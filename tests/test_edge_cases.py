@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import logging
 
-import pytest
 from pyspark.sql import functions as F
 
 from qualigate import CheckPlan, RunStamp
