@@ -38,6 +38,7 @@ from qualigate.functions.rules import DEFAULT_RULES, RuleSet, legacy_message
 from qualigate.operators.bindings import distinct_bindings, rule_codes
 from qualigate.schemas import (
     AUDIT_COLUMNS,
+    BINDING_COLUMNS,
     AUDIT_SCHEMA,
     REJECT,
     SEVERITIES,
@@ -140,7 +141,8 @@ class CheckPlan:
         )
         if len(rows) > max_bindings:
             raise ValueError(f"more than {max_bindings} applicable bindings; is this configuration?")
-        rows.sort(key=lambda r: tuple((v is None, v or "") for v in r))
+        # A fixed order gives the same check ids on every run.
+        rows.sort(key=lambda r: tuple((r[c] is None, r[c] or "") for c in BINDING_COLUMNS))
         governed = {r["Attribute_Name"] for r in rows}
         check_ids: dict[tuple[str, str], int] = {}
         bound: list[BoundRule] = []

@@ -159,3 +159,25 @@ def test_stream_routing_and_counts_match_batch(spark, scratch):
     got = {r.src_file: (r.lines, r.rejected, r.warned_only, r.clean) for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert sum(v[0] for v in got.values()) == records.count()
     assert all(v[0] == v[1] + v[2] + v[3] for v in got.values())
+
+
+def test_hourly_counts_survive_a_restart(spark, scratch):
+    d = data_dir("sf0.001")
+    records = spark.read.parquet(f"{d}/app_records.parquet")
+    src = f"{scratch}/src"
+    # First delivery: lines extracted before June; the late rest arrives after a restart.
+    early = records.where(F.col("extract_ts") < F.lit("2025-06-01").cast("timestamp"))
+    late = records.where(F.col("extract_ts") >= F.lit("2025-06-01").cast("timestamp"))
+    early.write.parquet(f"{src}/part1")
+    plan = CheckPlan.build(spark.read.parquet(f"{d}/dq_bindings.parquet"), records.columns)
+    def run():
+        stream = streams.record_stream(spark, f"{src}/*", records.schema)
+        query = streams.maintain_table(streams.hourly_counts(plan, stream), f"{scratch}/table", f"{scratch}/ckpt")
+        streams.run_to_end(query)
+
+    run()
+    late.write.parquet(f"{src}/part2")
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/table").collect())
+    want = sorted(tuple(r) for r in streams.hourly_counts(plan, records).collect())
+    assert got == want
