@@ -35,7 +35,7 @@ from qualigate.functions.expressions import (
     trim_spaces,
 )
 from qualigate.functions.rules import DEFAULT_RULES, RuleSet, legacy_message
-from qualigate.operators.bindings import distinct_bindings, rule_codes
+from qualigate.operators.bindings import project_bindings, rule_codes
 from qualigate.schemas import (
     AUDIT_COLUMNS,
     BINDING_COLUMNS,
@@ -127,19 +127,25 @@ class CheckPlan:
         with an unknown action or rule code are skipped with a warning.
         """
         columns = list(columns)
-        applicable = distinct_bindings(bindings).where(F.col("Attribute_Name").isin(columns))
+        applicable = project_bindings(bindings).where(F.col("Attribute_Name").isin(columns))
         if table_label is not None:
             applicable = applicable.where(F.col("Table_Name") == F.lit(table_label))
-        rows = (
+        # One narrow stage: the table is tiny, so exact repeats are removed
+        # after the collect rather than by a shuffle.
+        collected = (
             applicable.select(
                 "*",
                 trim_spaces("Action").alias("_dq_severity"),
                 rule_codes(F.col("Rules_Applicable")).alias("_dq_codes"),
             )
-            .limit(max_bindings + 1)
+            .limit(max_bindings * 10 + 1)
             .collect()
         )
-        if len(rows) > max_bindings:
+        unique: dict[tuple, object] = {}
+        for r in collected:
+            unique.setdefault(tuple(r[c] for c in BINDING_COLUMNS), r)
+        rows = list(unique.values())
+        if len(rows) > max_bindings or len(collected) > max_bindings * 10:
             raise ValueError(f"more than {max_bindings} applicable bindings; is this configuration?")
         # A fixed order gives the same check ids on every run.
         rows.sort(key=lambda r: tuple((r[c] is None, r[c] or "") for c in BINDING_COLUMNS))
