@@ -13,6 +13,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def trim_spaces(col: Column | str) -> Column:
     """Remove leading and trailing spaces only; tabs and other blanks stay."""
     return F.trim(F.col(col) if isinstance(col, str) else col)

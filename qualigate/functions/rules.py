@@ -31,6 +31,11 @@ class Rule:
     message: Callable[[str], str] = field(default=lambda a: a + " column has null value")
     # True when ErrVal is the same for every row, so tokens can be literals.
     constant_error_value: str | None = "null"
+    # True when `fails` never yields NULL, so no NULL guard is needed.
+    never_null: bool = False
+    # The same predicate as SQL over a quoted column name, when it has one;
+    # lets very wide checks be built as one expression.
+    fails_sql: Callable[[str], str] | None = None
 
 
 NOT_NULL = Rule(
@@ -40,6 +45,8 @@ NOT_NULL = Rule(
     error_value=lambda c: F.lit("null"),
     message=lambda a: a + " column has null value",
     constant_error_value="null",
+    never_null=True,
+    fails_sql=lambda column: f"{column} IS NULL",
 )
 
 

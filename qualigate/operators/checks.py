@@ -32,6 +32,7 @@ from qualigate.functions.expressions import (
     quoted,
     render_list,
     sorted_tokens,
+    sql_name,
     trim_spaces,
 )
 from qualigate.functions.rules import DEFAULT_RULES, RuleSet, legacy_message
@@ -109,6 +110,9 @@ class CheckPlan:
         self.checks: dict[int, tuple[str, str]] = {}
         for b in self.bound:
             self.checks.setdefault(b.check_id, (b.attribute, b.code))
+        # Each check's predicate is built once and shared by every expression
+        # that uses it (building Columns costs a call into the JVM each).
+        self._fails: dict[int, Column] = {}
 
     # ---------------------------------------------------------------- build
     @staticmethod
@@ -183,8 +187,12 @@ class CheckPlan:
     # ------------------------------------------------------ row expressions
     def fails(self, check_id: int) -> Column:
         """True where the record breaks this check; never NULL."""
-        attribute, code = self.checks[check_id]
-        return F.coalesce(self.rules.get(code).fails(quoted(attribute)), F.lit(False))
+        if check_id not in self._fails:
+            attribute, code = self.checks[check_id]
+            rule = self.rules.get(code)
+            predicate = rule.fails(quoted(attribute))
+            self._fails[check_id] = predicate if rule.never_null else F.coalesce(predicate, F.lit(False))
+        return self._fails[check_id]
 
     def _bound(self, severity: str | None = None, table: object = ...) -> list[BoundRule]:
         return [
@@ -365,14 +373,27 @@ class CheckPlan:
         key_col = quoted(key).cast("long").alias("Primary_key_val")
         parts = []
         for group in self._check_groups():
-            cells = []
-            for cid, (attribute, code) in group:
-                if constant:
-                    cells.append(F.when(self.fails(cid), F.lit(cid)))
-                else:
-                    value = self.rules.get(code).error_value(quoted(attribute)).cast("string")
-                    cells.append(F.when(self.fails(cid), F.struct(F.lit(cid).alias("c"), value.alias("v"))))
-            exploded = records.select(key_col, F.explode(F.array(*cells)).alias("_dq_f")).where(
+            if constant and all(self.rules.get(code).fails_sql for _, (_, code) in group):
+                # One expression for the whole group: building it costs one
+                # call into the JVM instead of several per check.
+                arr = F.expr(
+                    "array("
+                    + ", ".join(
+                        f"CASE WHEN {self.rules.get(code).fails_sql(sql_name(attribute))} THEN {cid} END"
+                        for cid, (attribute, code) in group
+                    )
+                    + ")"
+                )
+            else:
+                cells = []
+                for cid, (attribute, code) in group:
+                    if constant:
+                        cells.append(F.when(self.fails(cid), F.lit(cid)))
+                    else:
+                        value = self.rules.get(code).error_value(quoted(attribute)).cast("string")
+                        cells.append(F.when(self.fails(cid), F.struct(F.lit(cid).alias("c"), value.alias("v"))))
+                arr = F.array(*cells)
+            exploded = records.select(key_col, F.explode(arr).alias("_dq_f")).where(
                 F.col("_dq_f").isNotNull()
             )
             if constant:
