@@ -112,13 +112,18 @@ def validate_infra_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.violations(records, RECORD_KEY, REPORT_RUN)
 
 
-def _own_label_plans(spark: SparkSession, sf_dir: str, compat: bool = False):
-    bindings = read_table(spark, sf_dir, BINDINGS)
-    out = []
-    for name, label in ((APP_RECORDS, APP_LABEL), (INFRA_RECORDS, INFRA_LABEL)):
-        records = read_table(spark, sf_dir, name)
-        out.append((records, CheckPlan.build(bindings, records.columns, table_label=label, compat=compat)))
-    return out
+# Each inventory and the Table_Name label of its own bindings.
+OWN_LABELS = ((APP_RECORDS, APP_LABEL), (INFRA_RECORDS, INFRA_LABEL))
+
+
+def _own_label_plan(spark: SparkSession, sf_dir: str, name: str, label: str):
+    """Records of one inventory and the plan of the bindings of its label."""
+    records = read_table(spark, sf_dir, name)
+    return records, CheckPlan.build(read_table(spark, sf_dir, BINDINGS), records.columns, table_label=label)
+
+
+def _own_label_plans(spark: SparkSession, sf_dir: str):
+    return [_own_label_plan(spark, sf_dir, name, label) for name, label in OWN_LABELS]
 
 
 def validate_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -180,12 +185,12 @@ def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def accepted_infra_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    records, plan = _own_label_plans(spark, sf_dir)[1]
+    records, plan = _own_label_plan(spark, sf_dir, INFRA_RECORDS, INFRA_LABEL)
     return rep.accepted_records(plan, records)
 
 
 def rejected_infra_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    records, plan = _own_label_plans(spark, sf_dir)[1]
+    records, plan = _own_label_plan(spark, sf_dir, INFRA_RECORDS, INFRA_LABEL)
     return rep.rejected_records(plan, records)
 
 
