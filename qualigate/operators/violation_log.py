@@ -11,7 +11,6 @@ aggregation.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +29,15 @@ SUCCEEDED = "SUCCEEDED"
 
 @dataclass(frozen=True)
 class RunAttempt:
+    """A run id and the start of its attempt, in microseconds since the epoch
+    (kept as a number so that no local time zone is involved)."""
+
     run_id: str
-    started_at: datetime
+    started_micros: int
+
+    def started_at(self):
+        """The start as a timestamp literal, which Spark pushes to scans."""
+        return F.timestamp_micros(F.lit(self.started_micros))
 
 
 def highest_attempts(runs: DataFrame) -> DataFrame:
@@ -55,12 +61,12 @@ def latest_runs(runs: DataFrame, table_label: str, status: str = SUCCEEDED, n: i
     rows = (
         runs.where((F.col("status") == status) & (F.col("Table_Name") == table_label))
         .groupBy("RunID")
-        .agg(F.max("started_at").alias("started_at"))
-        .orderBy(F.col("started_at").desc(), F.col("RunID").desc())
+        .agg(F.max(F.unix_micros("started_at")).alias("started"))
+        .orderBy(F.col("started").desc(), F.col("RunID").desc())
         .limit(n)
         .collect()
     )
-    return [RunAttempt(r["RunID"], r["started_at"]) for r in rows]
+    return [RunAttempt(r["RunID"], r["started"]) for r in rows]
 
 
 def latest_run(runs: DataFrame, table_label: str, status: str = SUCCEEDED) -> RunAttempt | None:

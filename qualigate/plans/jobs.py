@@ -284,7 +284,7 @@ def late_lines_missed_by_last_run(spark: SparkSession, sf_dir: str) -> DataFrame
     if last is None:
         return records.where(F.lit(False)).select(RECORD_KEY, "src_file", "extract_ts", "loaded_at")
     # The run start is a literal here, so both bounds reach the Parquet scan.
-    t = F.lit(last.started_at).cast("timestamp")
+    t = last.started_at()
     return records.where((F.col("extract_ts") < t) & (F.col("loaded_at") >= t)).select(
         RECORD_KEY, "src_file", "extract_ts", "loaded_at"
     )

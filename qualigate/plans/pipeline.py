@@ -99,7 +99,7 @@ def incremental_check(
     """Check only lines loaded since the latest successful run of the label
     started, store them as `run`, and record the attempt and its outcome."""
     last = vlog.latest_run(runs, table_label)
-    fresh = records if last is None else records.where(F.col("loaded_at") >= F.lit(last.started_at).cast("timestamp"))
+    fresh = records if last is None else records.where(F.col("loaded_at") >= last.started_at())
     attempt = history.next_attempt(run.run_id)
     started = datetime.now(timezone.utc)
     history.record(run.run_id, table_label, attempt, started, "RUNNING")
