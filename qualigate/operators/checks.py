@@ -130,12 +130,12 @@ class CheckPlan:
         With `table_label`, only bindings of that Table_Name apply. Bindings
         with an unknown action or rule code are skipped with a warning.
         """
-        columns = list(columns)
-        applicable = project_bindings(bindings).where(F.col("Attribute_Name").isin(columns))
+        names = set(columns)
+        applicable = project_bindings(bindings)
         if table_label is not None:
             applicable = applicable.where(F.col("Table_Name") == F.lit(table_label))
-        # One narrow stage: the table is tiny, so exact repeats are removed
-        # after the collect rather than by a shuffle.
+        # One narrow stage over a small table: matching column names and
+        # removing exact repeats happen after the collect, without a shuffle.
         collected = (
             applicable.select(
                 "*",
@@ -145,11 +145,14 @@ class CheckPlan:
             .limit(max_bindings * 10 + 1)
             .collect()
         )
+        if len(collected) > max_bindings * 10:
+            raise ValueError(f"more than {max_bindings * 10} binding rows; is this configuration?")
+        collected = [r for r in collected if r["Attribute_Name"] in names]
         unique: dict[tuple, object] = {}
         for r in collected:
             unique.setdefault(tuple(r[c] for c in BINDING_COLUMNS), r)
         rows = list(unique.values())
-        if len(rows) > max_bindings or len(collected) > max_bindings * 10:
+        if len(rows) > max_bindings:
             raise ValueError(f"more than {max_bindings} applicable bindings; is this configuration?")
         # A fixed order gives the same check ids on every run.
         rows.sort(key=lambda r: tuple((r[c] is None, r[c] or "") for c in BINDING_COLUMNS))
