@@ -69,7 +69,10 @@ class ViolationStore:
 
 
 class RunHistory:
-    """Attempts of check runs: one row per attempt, appended."""
+    """Attempts of check runs, one row per attempt.
+
+    Each attempt is its own folder (`RunID=<id>/attempt=<n>/`), rewritten when
+    its status changes, so an attempt never has two rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -77,17 +80,21 @@ class RunHistory:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(RUN_SCHEMA).parquet(self.path)
+            df = self.spark.read.schema(RUN_SCHEMA).option("basePath", self.path).parquet(self.path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return self.spark.createDataFrame([], RUN_SCHEMA)
+        return df.select(*RUN_COLUMNS)
 
     def next_attempt(self, run_id: str) -> int:
         last = self.read().where(F.col("RunID") == run_id).agg(F.max("attempt")).collect()[0][0]
         return (last or 0) + 1
 
     def record(self, run_id: str, table_name: str, attempt: int, started_at: datetime, status: str, note: str | None = None) -> None:
+        """Write (or rewrite) the row of one attempt."""
         ended = None if status == "RUNNING" else datetime.now(timezone.utc)
-        row = [(run_id, table_name, attempt, started_at, ended, status, note)]
-        self.spark.createDataFrame(row, RUN_SCHEMA).write.mode("append").parquet(self.path)
+        row = [(table_name, started_at, ended, status, note)]
+        schema = StructType([f for f in RUN_SCHEMA.fields if f.name not in ("RunID", "attempt")])
+        folder = f"{self.path}/{_partition_dir(run_id)}/attempt={attempt}"
+        self.spark.createDataFrame(row, schema).write.mode("overwrite").parquet(folder)

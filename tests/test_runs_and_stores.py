@@ -181,3 +181,20 @@ def test_hourly_counts_survive_a_restart(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/table").collect())
     want = sorted(tuple(r) for r in streams.hourly_counts(plan, records).collect())
     assert got == want
+
+
+def test_run_history_keeps_one_row_per_attempt(spark, scratch):
+    from datetime import datetime, timezone
+
+    from qualigate.sources.store import RunHistory
+
+    history = RunHistory(spark, f"{scratch}/runs")
+    start = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    assert history.next_attempt("run-x") == 1
+    history.record("run-x", "T", 1, start, "RUNNING")
+    history.record("run-x", "T", 1, start, "FAILED", "stopped")
+    assert history.next_attempt("run-x") == 2
+    history.record("run-x", "T", 2, start, "RUNNING")
+    history.record("run-x", "T", 2, start, "SUCCEEDED")
+    rows = sorted((r.RunID, r.attempt, r.status) for r in history.read().collect())
+    assert rows == [("run-x", 1, "FAILED"), ("run-x", 2, "SUCCEEDED")]
