@@ -1,0 +1,26 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
+
+# Rows a small side may have to be broadcast; a run history or a per-run
+# summary stays far below this.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when a count shows at most `max_rows` rows.
+
+    Otherwise it is returned unmarked and Spark plans a shuffle join, where
+    adaptive execution splits skewed keys."""
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    log.warning("join side has more than %d rows; not broadcasting it", max_rows)
+    return df

@@ -21,6 +21,7 @@ from qualigate.functions.expressions import (
     utc_time_of_text,
 )
 from qualigate.operators.checks import CheckPlan
+from qualigate.operators.joins import broadcast_if_small
 from qualigate.operators.reports import report_order
 from qualigate.schemas import AUDIT_COLUMNS, REJECT, REPORT_COLUMNS, VIOLATION_COLUMNS, WARNING
 
@@ -82,7 +83,9 @@ def counted_rows(log: DataFrame, runs: DataFrame, run_ids: list[str] | None = No
     if run_ids is not None:
         log = log.where(F.col("RunID").isin(run_ids))
         runs = runs.where(F.col("RunID").isin(run_ids))
-    since = highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since"))
+    # One row per run id, broadcast after a count: a run can hold a large
+    # share of all stored rows, so a shuffle join on RunID would be skewed.
+    since = broadcast_if_small(highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since")))
     kept = log.join(since, "RunID", "left").where(
         F.col("_dq_since").isNull() | (utc_time_of_text("Run_Timestamp") >= F.col("_dq_since"))
     )
@@ -183,7 +186,7 @@ def store_reconciliation(log: DataFrame, runs: DataFrame) -> DataFrame:
     One aggregation over distinct rows with their copy counts; the run
     history is small and joined by run id."""
     copies = log.groupBy(*VIOLATION_COLUMNS).agg(F.count(F.lit(1)).alias("_dq_copies"))
-    since = highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since"))
+    since = broadcast_if_small(highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since")))
     flagged = copies.join(since, "RunID", "left").withColumn(
         "_dq_counts",
         F.col("_dq_since").isNull() | (utc_time_of_text("Run_Timestamp") >= F.col("_dq_since")),
