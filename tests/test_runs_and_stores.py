@@ -198,3 +198,19 @@ def test_run_history_keeps_one_row_per_attempt(spark, scratch):
     history.record("run-x", "T", 2, start, "SUCCEEDED")
     rows = sorted((r.RunID, r.attempt, r.status) for r in history.read().collect())
     assert rows == [("run-x", 1, "FAILED"), ("run-x", 2, "SUCCEEDED")]
+
+
+def test_command_line_run(spark, scratch, capsys):
+    from qualigate.cli import main
+
+    # Made-up extract and bindings.
+    with open(f"{scratch}/rec.csv", "w") as fh:
+        fh.write("rec_id,a,b\n1,,x\n2,y,\n3,z,w\n")
+    with open(f"{scratch}/bind.csv", "w") as fh:
+        fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\n")
+        fh.write("S,A,T,a,DQ6,Reject,1\nS,A,T,b,DQ6,Warning,2\n")
+    code = main(["--records", f"{scratch}/rec.csv", "--bindings", f"{scratch}/bind.csv", "--out", f"{scratch}/out",
+                 "--run-id", "cli-1", "--run-time", "2025-07-01 00:00:00"], spark)
+    assert code == 0 and "2 violations" in capsys.readouterr().out
+    accepted = csv_io.read_csv(spark, f"{scratch}/out/accepted_records.csv").collect()
+    assert sorted(r.rec_id for r in accepted) == ["2", "3"]
