@@ -2,8 +2,9 @@
 completeness, cardinality and length estimates, re-delivered lines, id
 spellings and delivery delays.
 
-Each profile is one aggregation over one scan; per-attribute results are
-computed as columns of a single aggregate and then turned into rows.
+Each profile is one aggregation over one scan: the cells are unpivoted to
+(attribute, value) and grouped by attribute, with partial aggregation before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -16,14 +17,27 @@ from pyspark.sql import functions as F
 from qualigate.functions.expressions import quoted, trim_spaces
 
 
-def _rows_per_attribute(agg_row: DataFrame, attributes: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn one aggregate row with columns `<i>_<field>` into one row per
-    attribute."""
-    structs = [
-        F.struct(F.lit(a).alias("attribute"), *[F.col(f"a{i}_{f}").alias(f) for f in fields])
-        for i, a in enumerate(attributes)
-    ]
-    return agg_row.select(F.inline(F.array(*structs)))
+def per_attribute(result: DataFrame, attributes: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:
+    """One row per attribute, in the given order of names, even for one that
+    has no (non-NULL) cell; the `zero` columns are 0 there."""
+    names = result.sparkSession.createDataFrame([(a,) for a in attributes], "attribute string")
+    # One row per attribute on both sides; the name list is as long as the
+    # table is wide.
+    joined = names.join(F.broadcast(result), "attribute", "left")
+    return joined.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast(result.schema[c].dataType).alias(c) if c in zero else F.col(c) for c in result.columns]
+    )
+
+
+def attribute_cells(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Long form (attribute, value) of the given columns, values as text.
+
+    Profiles group this by attribute: one small aggregation buffer per
+    attribute instead of one very wide row of buffers, which keeps generated
+    code small."""
+    return records.select(*[quoted(a).cast("string").alias(a) for a in attributes]).unpivot(
+        [], list(attributes), "attribute", "_dq_value"
+    )
 
 
 def null_cells(records: DataFrame, attributes: Sequence[str], key: str = "rec_id") -> DataFrame:
@@ -38,21 +52,14 @@ def null_cells(records: DataFrame, attributes: Sequence[str], key: str = "rec_id
 def attribute_completeness(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Per attribute: rows, NULLs, blank values and placeholder words
     (`null`, `n/a` in any case) that a not-null rule lets pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, a in enumerate(attributes):
-        c = quoted(a)
-        t = F.lower(trim_spaces(c))
-        aggs += [
-            F.count(F.when(c.isNull(), 1)).alias(f"a{i}_nulls"),
-            F.count(F.when(trim_spaces(c) == "", 1)).alias(f"a{i}_blanks"),
-            F.count(F.when(t.isin("null", "n/a"), 1)).alias(f"a{i}_placeholders"),
-        ]
-    one = records.agg(*aggs)
-    one = one.select(
-        "*", *[F.col("_rows").alias(f"a{i}_rows") for i in range(len(attributes))]
+    v = F.col("_dq_value")
+    counts = attribute_cells(records, attributes).groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(v.isNull(), 1)).alias("nulls"),
+        F.count(F.when(trim_spaces(v) == "", 1)).alias("blanks"),
+        F.count(F.when(F.lower(trim_spaces(v)).isin("null", "n/a"), 1)).alias("placeholders"),
     )
-    out = _rows_per_attribute(one, attributes, ["rows", "nulls", "blanks", "placeholders"])
-    return out.withColumn(
+    return per_attribute(counts, attributes, ("rows", "nulls", "blanks", "placeholders")).withColumn(
         "completeness",
         F.when(F.col("rows") > 0, (F.col("rows") - F.col("nulls")).cast("double") / F.col("rows")),
     )
@@ -64,13 +71,11 @@ def approx_distinct_values(records: DataFrame, attributes: Sequence[str], rsd: f
 
     Cells are unpivoted and grouped by attribute, so each sketch is one
     aggregation buffer per group rather than one very wide row of sketches."""
-    long = records.select(*[quoted(a).cast("string").alias(a) for a in attributes]).unpivot(
-        [], list(attributes), "attribute", "_dq_value"
-    )
-    return long.groupBy("attribute").agg(
+    sketches = attribute_cells(records, attributes).groupBy("attribute").agg(
         F.approx_count_distinct("_dq_value", rsd).cast("double").alias("distinct_estimate"),
         F.count("_dq_value").alias("non_null"),
     )
+    return per_attribute(sketches, attributes, ("distinct_estimate", "non_null"))
 
 
 def approx_length_quantiles(
@@ -78,27 +83,21 @@ def approx_length_quantiles(
 ) -> DataFrame:
     """Per attribute: approximate p50, p95 and p99 of value lengths in code
     points (rank error at most 1/accuracy of the rows) and the exact maximum."""
-    aggs = []
-    for i, a in enumerate(attributes):
-        n = F.char_length(quoted(a))
-        aggs += [
-            F.percentile_approx(n, [0.5, 0.95, 0.99], accuracy).alias(f"a{i}_q"),
-            F.max(n).cast("long").alias(f"a{i}_max_length"),
-        ]
-    one = records.agg(*aggs)
-    one = one.select(
-        *[
-            c
-            for i in range(len(attributes))
-            for c in (
-                F.col(f"a{i}_q")[0].cast("long").alias(f"a{i}_p50"),
-                F.col(f"a{i}_q")[1].cast("long").alias(f"a{i}_p95"),
-                F.col(f"a{i}_q")[2].cast("long").alias(f"a{i}_p99"),
-                F.col(f"a{i}_max_length"),
-            )
-        ]
+    n = F.char_length("_dq_value")
+    per = (
+        attribute_cells(records, attributes)
+        .where(F.col("_dq_value").isNotNull())
+        .groupBy("attribute")
+        .agg(F.percentile_approx(n, [0.5, 0.95, 0.99], accuracy).alias("_dq_q"), F.max(n).alias("_dq_max"))
+    )
+    lengths = per.select(
+        "attribute",
+        F.col("_dq_q")[0].cast("long").alias("p50"),
+        F.col("_dq_q")[1].cast("long").alias("p95"),
+        F.col("_dq_q")[2].cast("long").alias("p99"),
+        F.col("_dq_max").cast("long").alias("max_length"),
     )
-    return _rows_per_attribute(one, attributes, ["p50", "p95", "p99", "max_length"])
+    return per_attribute(lengths, attributes)
 
 
 def duplicate_lines(

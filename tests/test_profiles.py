@@ -42,3 +42,18 @@ def test_length_quantiles_within_one_percent_of_rank(spark, folder):
             hi = n - lengths[::-1].index(value)
             tol = 0.01 * n
             assert lo - tol <= target <= hi + tol, (a, col, value, target, lo, hi)
+
+
+def test_profiles_keep_every_attribute(spark):
+    from qualigate.operators import profiles as prof
+
+    # Made-up table: one attribute always NULL, and an empty copy.
+    df = spark.createDataFrame([(1, None, "a"), (2, None, " ")], "rec_id long, x string, y string")
+    for data in (df, df.limit(0)):
+        comp = {r.attribute: r for r in prof.attribute_completeness(data, ["x", "y"]).collect()}
+        dist = {r.attribute: r for r in prof.approx_distinct_values(data, ["x", "y"]).collect()}
+        lens = {r.attribute: r for r in prof.approx_length_quantiles(data, ["x", "y"]).collect()}
+        assert set(comp) == set(dist) == set(lens) == {"x", "y"}
+        assert dist["x"].non_null == 0 and lens["x"].max_length is None
+    comp = {r.attribute: r for r in prof.attribute_completeness(df, ["x", "y"]).collect()}
+    assert (comp["x"].rows, comp["x"].nulls, comp["y"].blanks, comp["x"].completeness) == (2, 2, 1, 0.0)
