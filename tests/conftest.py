@@ -91,7 +91,7 @@ def duck_rows(folder: str, sql: str):
 def assert_same(df, folder: str, sql: str):
     got, want = spark_rows(df), duck_rows(folder, sql)
     names = [d[0] for d in duck(folder).execute(sql).description]
-    assert [c.lower() for c in df.columns] == [c.lower() for c in names], (df.columns, names)
+    assert list(df.columns) == list(names), (df.columns, names)
     if got != want:
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
