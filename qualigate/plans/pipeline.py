@@ -129,10 +129,16 @@ def rerun(
 
 
 def compact(store: ViolationStore, runs: DataFrame) -> DataFrame:
-    """Replace the store by its counted rows: no exact repeats, no rows of
-    stopped attempts. The rows are checkpointed to the shared checkpoint
-    folder before the store is overwritten, so the rewrite never reads the
-    files it replaces."""
-    counted = vlog.counted_rows(store.read(), runs).checkpoint(eager=True)
-    store.replace_all(counted)
+    """Reduce the store to its counted rows: no exact repeats, no rows of
+    stopped attempts. Only runs that hold such rows are rewritten; their
+    counted rows are checkpointed to the shared checkpoint folder first, so
+    the rewrite never reads the files it replaces."""
+    summary = vlog.store_reconciliation(store.read(), runs)
+    affected = [
+        r["RunID"]
+        for r in summary.where((F.col("repeated_rows") > 0) | (F.col("stale_rows") > 0)).select("RunID").collect()
+    ]
+    if affected:
+        counted = vlog.counted_rows(store.read(affected), runs, affected).checkpoint(eager=True)
+        store.replace_runs(counted, affected)
     return store.read()

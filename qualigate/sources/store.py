@@ -62,6 +62,26 @@ class ViolationStore:
         rows = violations.select(*[c for c in VIOLATION_COLUMNS if c != "RunID"])
         rows.write.mode("overwrite").parquet(f"{self.root}/{_partition_dir(run_id)}")
 
+    def replace_runs(self, rows: DataFrame, run_ids: list[str]) -> None:
+        """Replace the stored rows of exactly `run_ids` with `rows` (which
+        must not depend on the store's own files; checkpoint them first).
+        Folders of other runs are not touched."""
+        if not run_ids:
+            return
+        (
+            rows.where(F.col("RunID").isin(run_ids))
+            .select(*VIOLATION_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("RunID")
+            .parquet(self.root)
+        )
+        # Dynamic overwrite leaves a run without rows untouched; empty it.
+        kept = {r["RunID"] for r in rows.select("RunID").distinct().collect()}
+        for run_id in run_ids:
+            if run_id not in kept:
+                self.write_run(rows.where(F.lit(False)), run_id)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Rewrite the whole store from `rows`, which must not depend on the
         store's own files (checkpoint them first)."""

@@ -214,3 +214,28 @@ def test_command_line_run(spark, scratch, capsys):
     assert code == 0 and "2 violations" in capsys.readouterr().out
     accepted = csv_io.read_csv(spark, f"{scratch}/out/accepted_records.csv").collect()
     assert sorted(r.rec_id for r in accepted) == ["2", "3"]
+
+
+def test_compaction_rewrites_only_affected_runs(spark, scratch):
+    from datetime import datetime
+
+    from qualigate.schemas import VIOLATION_SCHEMA
+
+    store = ViolationStore(spark, f"{scratch}/store")
+
+    def row(run, key, ts):
+        return (run, "S", "A", "T", "a", "DQ6", key, "null", "ER6", "Reject", "a column has null value", ts, "1")
+
+    # Made-up store: r1 clean; r2 has an exact repeat and a row of a stopped attempt.
+    rows = [row("r1", 1, "2025-01-01 00:00:10"), row("r2", 1, "2025-02-01 00:00:10"),
+            row("r2", 1, "2025-02-01 00:00:10"), row("r2", 2, "2025-01-31 23:00:00")]
+    store.replace_all(spark.createDataFrame(rows, VIOLATION_SCHEMA))
+    runs = spark.createDataFrame(
+        [("r2", "T", 1, datetime(2025, 1, 31, 22, 0), None, "FAILED", None),
+         ("r2", "T", 2, datetime(2025, 2, 1, 0, 0), None, "SUCCEEDED", None)],
+        "RunID string, Table_Name string, attempt int, started_at timestamp, ended_at timestamp, status string, note string",
+    )
+    r1_files = sorted(glob.glob(f"{scratch}/store/RunID=r1/*"))
+    after = pipeline.compact(store, runs)
+    assert sorted(glob.glob(f"{scratch}/store/RunID=r1/*")) == r1_files
+    assert sorted((r.RunID, r.Primary_key_val) for r in after.collect()) == [("r1", 1), ("r2", 1)]
