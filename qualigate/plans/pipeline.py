@@ -19,6 +19,7 @@ from qualigate.functions.rules import DEFAULT_RULES, RuleSet
 from qualigate.operators import reports as rep
 from qualigate.operators import violation_log as vlog
 from qualigate.operators.checks import CheckPlan, RunStamp
+from qualigate.operators.keys import file_order_keys
 from qualigate.sources.csv_io import read_csv, write_csv, write_single_csv
 from qualigate.sources.store import RunHistory, ViolationStore
 
@@ -60,14 +61,21 @@ def run_check(
 ) -> DataFrame:
     """Check CSV records against CSV bindings and write the run's outputs.
 
-    Every CSV column is read as text; `key` is read back as a long. The rule
+    Every CSV column is read as text; `key` is read back as a long, and when
+    the extract has no such column the lines are numbered 1..N in file and
+    line order (the generated key is not written to the accepted records). The rule
     catalog, when given, is read but changes no result. Rerunning the same run
     id replaces that run's stored rows and the reports. Returns the stored
     violation report of the run.
     """
     # The extract is parsed once into a columnar copy in the run folder; the
     # store and the three reports read that copy, each only the columns it needs.
-    read_csv(spark, records_path).write.mode("overwrite").parquet(outputs.staged_records)
+    extract = read_csv(spark, records_path)
+    source_columns = list(extract.columns)
+    if key not in source_columns:
+        # No key in the extract: number the lines 1..N in file and line order.
+        extract = file_order_keys(extract, key)
+    extract.write.mode("overwrite").parquet(outputs.staged_records)
     records = spark.read.parquet(outputs.staged_records)
     bindings = read_csv(spark, bindings_path)
     if rules_path is not None:
@@ -81,7 +89,7 @@ def run_check(
     write_single_csv(stored, outputs.violation_report, rep.report_order(), rep.REPORT_COLUMNS)
     # Sorted by key (then label) before the audit columns are built.
     write_single_csv(rep.audit_report(plan, keyed, run, key, ordered=True), outputs.audit_report, None)
-    write_csv(rep.accepted_records(plan, records), outputs.accepted_records)
+    write_csv(rep.accepted_records(plan, records).select(*source_columns), outputs.accepted_records)
     return rep.violation_report(stored)
 
 

@@ -239,3 +239,21 @@ def test_compaction_rewrites_only_affected_runs(spark, scratch):
     after = pipeline.compact(store, runs)
     assert sorted(glob.glob(f"{scratch}/store/RunID=r1/*")) == r1_files
     assert sorted((r.RunID, r.Primary_key_val) for r in after.collect()) == [("r1", 1), ("r2", 1)]
+
+
+def test_keyless_extract_is_numbered_in_file_order(spark, scratch):
+    # Made-up extract in two files without a key column, with a repeated line.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as fh:
+        fh.write("a,b\nx,\nx,\n,y\n")
+    with open(f"{scratch}/in/b.csv", "w") as fh:
+        fh.write("a,b\n,\nz,w\n")
+    with open(f"{scratch}/bind.csv", "w") as fh:
+        fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\n")
+        fh.write("S,A,T,a,DQ6,Reject,1\nS,A,T,b,DQ6,Warning,2\n")
+    out = pipeline.RunOutputs.under(f"{scratch}/out")
+    report = pipeline.run_check(spark, f"{scratch}/in", f"{scratch}/bind.csv", out, RunStamp("k", "2025-07-01 00:00:00"), key="ID")
+    got = sorted((r.Primary_key_val, r.Attribute_Name) for r in report.collect())
+    assert got == [(1, "b"), (2, "b"), (3, "a"), (4, "a"), (4, "b")]
+    accepted = csv_io.read_csv(spark, out.accepted_records)
+    assert accepted.columns == ["a", "b"] and accepted.count() == 3
