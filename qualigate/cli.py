@@ -28,6 +28,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--key", default="rec_id", help="record key column (read as a long)")
     p.add_argument("--run-id", help="run id (default: the Spark application id)")
     p.add_argument("--run-time", help="run time text yyyy-MM-dd HH:mm:ss (default: now, UTC)")
+    p.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field holds a line break: split large extract files across tasks",
+    )
     return p.parse_args(argv)
 
 
@@ -37,7 +42,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run = RunStamp.now(spark, args.run_id)
     if args.run_time:
         run = RunStamp(run.run_id, args.run_time)
-    report = run_check(spark, args.records, args.bindings, RunOutputs.under(args.out), run, args.key, args.rules)
+    report = run_check(
+        spark, args.records, args.bindings, RunOutputs.under(args.out), run, args.key, args.rules,
+        multi_line=not args.single_line,
+    )
     print(f"run {run.run_id}: {report.count()} violations written under {args.out}")
     return 0
 

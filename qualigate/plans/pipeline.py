@@ -58,9 +58,14 @@ def run_check(
     key: str = "rec_id",
     rules_path: str | None = None,
     rules: RuleSet = DEFAULT_RULES,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Check CSV records against CSV bindings and write the run's outputs.
 
+    multi_line: fields may hold line breaks, so each extract file is read by
+    one task; pass False for extracts without them, so that large files are
+    split across tasks.
+
     Every CSV column is read as text; `key` is read back as a long, and when
     the extract has no such column the lines are numbered 1..N in file and
     line order (the generated key is not written to the accepted records). The rule
@@ -70,7 +75,7 @@ def run_check(
     """
     # The extract is parsed once into a columnar copy in the run folder; the
     # store and the three reports read that copy, each only the columns it needs.
-    extract = read_csv(spark, records_path)
+    extract = read_csv(spark, records_path, multi_line=multi_line)
     source_columns = list(extract.columns)
     if key not in source_columns:
         # No key in the extract: number the lines 1..N in file and line order.

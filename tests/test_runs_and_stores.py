@@ -210,7 +210,7 @@ def test_command_line_run(spark, scratch, capsys):
         fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\n")
         fh.write("S,A,T,a,DQ6,Reject,1\nS,A,T,b,DQ6,Warning,2\n")
     code = main(["--records", f"{scratch}/rec.csv", "--bindings", f"{scratch}/bind.csv", "--out", f"{scratch}/out",
-                 "--run-id", "cli-1", "--run-time", "2025-07-01 00:00:00"], spark)
+                 "--run-id", "cli-1", "--run-time", "2025-07-01 00:00:00", "--single-line"], spark)
     assert code == 0 and "2 violations" in capsys.readouterr().out
     accepted = csv_io.read_csv(spark, f"{scratch}/out/accepted_records.csv").collect()
     assert sorted(r.rec_id for r in accepted) == ["2", "3"]
