@@ -20,6 +20,7 @@ from qualigate.plans.pipeline import RunOutputs, run_check
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Command-line options of one check run."""
     p = argparse.ArgumentParser(prog="qualigate", description="Check CSV records against CSV bindings.")
     p.add_argument("--records", required=True, help="CSV extract(s) with a header")
     p.add_argument("--bindings", required=True, help="CSV bindings with a header")
@@ -37,6 +38,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one check; uses the given session or the launcher's."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = spark or SparkSession.builder.appName("qualigate").getOrCreate()
     run = RunStamp.now(spark, args.run_id)

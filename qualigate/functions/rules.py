@@ -58,16 +58,20 @@ class RuleSet:
     no_op: frozenset[str] = frozenset({"DQ1"})
 
     def get(self, code: str) -> Rule | None:
+        """The enforced rule of a code, or None."""
         return self.rules.get(code)
 
     def knows(self, code: str) -> bool:
+        """True for an enforced code or one that checks nothing."""
         return code in self.rules or code in self.no_op
 
     @property
     def enforced_codes(self) -> list[str]:
+        """Codes that check something, sorted."""
         return sorted(self.rules)
 
     def with_rule(self, rule: Rule) -> RuleSet:
+        """A copy that also enforces `rule` (replacing a rule of the same code)."""
         merged = dict(self.rules)
         merged[rule.code] = rule
         return RuleSet(merged, self.no_op - {rule.code})

@@ -265,9 +265,11 @@ class CheckPlan:
         return F.when(F.size(arr) > 0, arr)
 
     def governed_count(self) -> Column:
+        """Number of governed attributes, as a column."""
         return F.lit(len(self.governed)).cast("long")
 
     def filled_count(self) -> Column:
+        """Number of governed attributes holding a value in the record."""
         return balanced_sum(
             [F.when(quoted(a).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long") for a in self.governed]
         )
@@ -281,6 +283,7 @@ class CheckPlan:
 
     @property
     def labels(self) -> list[str | None]:
+        """Table_Name labels of the bound rules, NULL first."""
         seen: dict[str | None, None] = {}
         for b in self.bound:
             seen.setdefault(b.table, None)

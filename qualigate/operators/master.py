@@ -46,6 +46,7 @@ class Snapshots:
         self.root = root.rstrip("/")
 
     def latest(self) -> int | None:
+        """Number of the newest snapshot, or None when there is none."""
         try:
             df = self.spark.read.parquet(self.root)
         except Exception as exc:
@@ -55,9 +56,11 @@ class Snapshots:
         return df.agg(F.max("snapshot")).collect()[0][0]
 
     def read(self, number: int) -> DataFrame:
+        """Rows of one snapshot."""
         return self.spark.read.parquet(f"{self.root}/snapshot={number}")
 
     def write(self, df: DataFrame, number: int) -> None:
+        """Write `df` as snapshot `number`."""
         # A failed earlier attempt at this number may have left an
         # uncommitted folder; it is not a snapshot yet, so it is replaced.
         df.write.mode("overwrite").parquet(f"{self.root}/snapshot={number}")

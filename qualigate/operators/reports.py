@@ -112,6 +112,7 @@ def audit_report(
 
 
 def ordered_audit(audit: DataFrame) -> DataFrame:
+    """Audit rows by record key, then label (NULL first)."""
     return audit.orderBy(F.col("primary_key_val").asc(), F.col("table_name").asc_nulls_first()).select(
         *AUDIT_COLUMNS
     )

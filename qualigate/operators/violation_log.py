@@ -71,6 +71,7 @@ def latest_runs(runs: DataFrame, table_label: str, status: str = SUCCEEDED, n: i
 
 
 def latest_run(runs: DataFrame, table_label: str, status: str = SUCCEEDED) -> RunAttempt | None:
+    """The most recent run of a label with an attempt of `status`, if any."""
     found = latest_runs(runs, table_label, status, 1)
     return found[0] if found else None
 
@@ -93,12 +94,14 @@ def counted_rows(log: DataFrame, runs: DataFrame, run_ids: list[str] | None = No
 
 
 def summary_by_run(counted: DataFrame) -> DataFrame:
+    """Counted rows and distinct records per run, label, attribute and severity."""
     return counted.groupBy(
         "RunID", "Table_Name", "Attribute_Name", trim_spaces("Action").alias("severity")
     ).agg(F.count(F.lit(1)).alias("violations"), F.countDistinct("Primary_key_val").alias("records"))
 
 
 def trend_daily(counted: DataFrame) -> DataFrame:
+    """Counted rows, distinct records and runs per day, label and severity."""
     day = F.to_date(F.substring("Run_Timestamp", 1, 10))
     return counted.groupBy(day.alias("day"), "Table_Name", trim_spaces("Action").alias("severity")).agg(
         F.count(F.lit(1)).alias("violations"),

@@ -14,21 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from qualigate.functions.rules import DEFAULT_RULES, Rule
-from qualigate.operators import keys
-from qualigate.operators import master
-from qualigate.plans import pipeline
-from qualigate.sources import csv_io
-from qualigate.sources.store import RunHistory, ViolationStore
-from qualigate.sources.workspace import fresh_work_path
-from qualigate.streaming import checks as streams
-
 from qualigate.operators import bindings as bnd
+from qualigate.operators import keys, master
 from qualigate.operators import profiles as prof
 from qualigate.operators import quality as qual
 from qualigate.operators import reports as rep
 from qualigate.operators import violation_log as vlog
 from qualigate.operators.checks import CheckPlan, RunStamp
+from qualigate.plans import pipeline
 from qualigate.schemas import AUDIT_COLUMNS, REPORT_COLUMNS, VIOLATION_COLUMNS, attribute_columns
+from qualigate.sources import csv_io
+from qualigate.sources.store import RunHistory, ViolationStore
 from qualigate.sources.tables import (
     APP_LABEL,
     APP_RECORDS,
@@ -40,6 +36,8 @@ from qualigate.sources.tables import (
     VIOLATION_LOG,
     read_table,
 )
+from qualigate.sources.workspace import fresh_work_path
+from qualigate.streaming import checks as streams
 
 # Run identity stamped on the reports of the scheduled batch check.
 REPORT_RUN = RunStamp("run-0001", "2025-07-01 00:00:00")
@@ -47,41 +45,49 @@ RECORD_KEY = "rec_id"
 
 
 def _app(spark: SparkSession, sf_dir: str):
+    """The application records and the bindings."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     bindings = read_table(spark, sf_dir, BINDINGS)
     return records, bindings
 
 
 def app_plan(spark: SparkSession, sf_dir: str, compat: bool = False, table_label: str | None = None):
+    """The application records and the check plan of the bindings naming them."""
     records, bindings = _app(spark, sf_dir)
     return records, CheckPlan.build(bindings, records.columns, table_label=table_label, compat=compat)
 
 
 # ------------------------------------------------------------ bindings
 def normalized_bindings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct bindings with their trimmed action and numeric priority, in priority order."""
     return bnd.normalized_bindings(read_table(spark, sf_dir, BINDINGS))
 
 
 def expand_rule_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per distinct binding and rule code of its pipe-separated list."""
     return bnd.expand_rule_list(read_table(spark, sf_dir, BINDINGS))
 
 
 def applicable_bindings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bindings naming an application column, flagged when they can yield violations."""
     records, bindings = _app(spark, sf_dir)
     return bnd.applicable_bindings(bindings, records.columns)
 
 
 def binding_issues(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bindings a run would skip or misread, with the reason; each is also logged."""
     app = read_table(spark, sf_dir, APP_RECORDS).columns
     infra = read_table(spark, sf_dir, INFRA_RECORDS).columns
     return bnd.binding_issues(read_table(spark, sf_dir, BINDINGS), sorted(set(app) | set(infra)))
 
 
 def governed_attribute_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Usable Reject and Warning bindings and the most urgent priority per label and attribute."""
     return bnd.governed_attribute_matrix(read_table(spark, sf_dir, BINDINGS))
 
 
 def unchecked_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Inventory columns that no usable binding checks: gaps in the configuration."""
     tables = {
         APP_RECORDS: attribute_columns(read_table(spark, sf_dir, APP_RECORDS).columns),
         INFRA_RECORDS: attribute_columns(read_table(spark, sf_dir, INFRA_RECORDS).columns),
@@ -90,6 +96,7 @@ def unchecked_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rule_catalog_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalogued and bound rule codes side by side: bound, unknown, inactive, enforced."""
     return bnd.rule_catalog_coverage(
         read_table(spark, sf_dir, RULE_CATALOG), read_table(spark, sf_dir, BINDINGS)
     )
@@ -97,16 +104,19 @@ def rule_catalog_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ one run
 def validate_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations of the application records under every binding that names one of their columns."""
     records, plan = app_plan(spark, sf_dir)
     return plan.violations(records, RECORD_KEY, REPORT_RUN)
 
 
 def validate_table_for_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations of the application records under the bindings of their own label only."""
     records, plan = app_plan(spark, sf_dir, table_label=APP_LABEL)
     return plan.violations(records, RECORD_KEY, REPORT_RUN)
 
 
 def validate_infra_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations of the host records under every binding that names one of their columns."""
     records = read_table(spark, sf_dir, INFRA_RECORDS)
     plan = CheckPlan.build(read_table(spark, sf_dir, BINDINGS), records.columns)
     return plan.violations(records, RECORD_KEY, REPORT_RUN)
@@ -127,79 +137,95 @@ def _own_label_plans(spark: SparkSession, sf_dir: str):
 
 
 def validate_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations of both inventories in one run, each under its own label's bindings."""
     parts = [plan.violations(r, RECORD_KEY, REPORT_RUN) for r, plan in _own_label_plans(spark, sf_dir)]
     return parts[0].unionByName(parts[1])
 
 
 def violation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twelve-column violation report in priority, then record order."""
     return rep.violation_report(validate_table(spark, sf_dir))
 
 
 def violation_report_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The violation report with the legacy messages and plain-text priority order."""
     records, plan = app_plan(spark, sf_dir, compat=True)
     return rep.violation_report(plan.violations(records, RECORD_KEY, REPORT_RUN), compat=True)
 
 
 def count_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations and distinct records per attribute and severity."""
     records, plan = app_plan(spark, sf_dir)
     return rep.count_violations_of_records(plan, records)
 
 
 def violation_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each violation with a compact JSON object of attribute and error value."""
     return rep.violation_json_lines(validate_table(spark, sf_dir))
 
 
 def passed_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each offending record, its governed attributes that hold a value."""
     records, plan = app_plan(spark, sf_dir)
     return rep.passed_attributes(plan, records, RECORD_KEY)
 
 
 def audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One audit row per offending record and label, ordered by record."""
     records, plan = app_plan(spark, sf_dir)
     return rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, ordered=True)
 
 
 def audit_report_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The audit without offending records that hold no governed value, as the legacy audit had it."""
     records, plan = app_plan(spark, sf_dir)
     return rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, compat=True, ordered=True)
 
 
 def audit_report_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Audit rows of both inventories, each against its own label's bindings."""
     parts = [rep.audit_report(plan, r, REPORT_RUN, RECORD_KEY) for r, plan in _own_label_plans(spark, sf_dir)]
     return rep.ordered_audit(parts[0].unionByName(parts[1]))
 
 
 def accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Application records without a Reject violation, unchanged: the downstream feed."""
     records, plan = app_plan(spark, sf_dir)
     return rep.accepted_records(plan, records)
 
 
 def accepted_records_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Warning-only records with some governed value, as the legacy accepted output held them."""
     records, plan = app_plan(spark, sf_dir)
     return rep.accepted_records(plan, records, compat=True)
 
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine: application records with a Reject violation and the attributes at fault."""
     records, plan = app_plan(spark, sf_dir)
     return rep.rejected_records(plan, records)
 
 
 def accepted_infra_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host records that no Reject binding of their own label rejects."""
     records, plan = _own_label_plan(spark, sf_dir, INFRA_RECORDS, INFRA_LABEL)
     return rep.accepted_records(plan, records)
 
 
 def rejected_infra_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host records rejected by a binding of their own label, with the attributes at fault."""
     records, plan = _own_label_plan(spark, sf_dir, INFRA_RECORDS, INFRA_LABEL)
     return rep.rejected_records(plan, records)
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row of counts for the run, for monitoring and reconciliation."""
     records, plan = app_plan(spark, sf_dir)
     return rep.run_summary(plan, records, REPORT_RUN)
 
 
 def record_quality_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of governed attributes holding a value, with violation counts, per record."""
     records, plan = app_plan(spark, sf_dir)
     return rep.record_quality_score(plan, records, RECORD_KEY)
 
@@ -210,75 +236,90 @@ def _attributes(records: DataFrame) -> list[str]:
 
 
 def null_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every missing cell of the application attributes."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     return prof.null_cells(records, _attributes(records), RECORD_KEY)
 
 
 def unpivot_governed_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Governed cells holding a value, in long form with their tokens."""
     records, plan = app_plan(spark, sf_dir)
     return qual.unpivot_governed_cells(plan, records, RECORD_KEY)
 
 
 def fully_empty_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records whose governed attributes are all missing."""
     records, plan = app_plan(spark, sf_dir)
     return qual.fully_empty_records(plan, records, RECORD_KEY)
 
 
 def attribute_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing, blank and placeholder values per application attribute."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     return prof.attribute_completeness(records, _attributes(records))
 
 
 def approx_distinct_values_per_attribute(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct values per application attribute (HyperLogLog++)."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     return prof.approx_distinct_values(records, _attributes(records))
 
 
 def approx_value_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median and tail value lengths per attribute, and the exact maximum."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     return prof.approx_length_quantiles(records, _attributes(records))
 
 
 def duplicate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines delivered more than once, which the check keeps as separate records."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     return prof.duplicate_lines(records, _attributes(records))
 
 
 def app_id_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Application ids written in several ways that differ only in case or outer spaces."""
     return prof.id_variants(read_table(spark, sf_dir, APP_RECORDS), "AppID")
 
 
 def violations_per_record_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many records carry 0, 1, 2... violations."""
     records, plan = app_plan(spark, sf_dir)
     return qual.violations_per_record_histogram(plan, records)
 
 
 def top_offending_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 100 records with the most violations."""
     records, plan = app_plan(spark, sf_dir)
     return qual.top_offending_records(plan, records, 100, RECORD_KEY)
 
 
 def top_offending_source_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 extract files with the highest share of rejected lines."""
     records, plan = app_plan(spark, sf_dir)
     return qual.top_offending_source_files(plan, records, 20)
 
 
 def quality_by_app_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, rejects, warning-only lines and missing cells per application id."""
     records, plan = app_plan(spark, sf_dir)
     return qual.quality_by_app_id(plan, records, _attributes(records), "AppID")
 
 
 def completeness_by_owner(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing cells and rejected lines per owner, as stored."""
     records, plan = app_plan(spark, sf_dir)
     return qual.completeness_by_owner(plan, records, _attributes(records), "AppOwner")
 
 
 def late_loaded_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines that arrived more than a day after their extract time."""
     records, plan = app_plan(spark, sf_dir)
     return qual.late_loaded_lines(plan, records, 24, RECORD_KEY)
 
 
 def late_lines_missed_by_last_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines extracted before the last successful run started but loaded after it."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     last = vlog.latest_run(read_table(spark, sf_dir, RUNS), APP_LABEL)
     if last is None:
@@ -296,16 +337,19 @@ def _log(spark: SparkSession, sf_dir: str):
 
 
 def violation_summary_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored violations per run, label, attribute and severity."""
     log, runs = _log(spark, sf_dir)
     return vlog.summary_by_run(vlog.counted_rows(log, runs))
 
 
 def violation_trend_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored violations per day, label and severity."""
     log, runs = _log(spark, sf_dir)
     return vlog.trend_daily(vlog.counted_rows(log, runs))
 
 
 def new_and_resolved_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations that appeared or disappeared between the two latest successful runs."""
     log, runs = _log(spark, sf_dir)
     latest = vlog.latest_runs(runs, APP_LABEL, n=2)
     if not latest:
@@ -318,6 +362,7 @@ def new_and_resolved_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_run_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored violations of the latest successful run of each label."""
     log, runs = _log(spark, sf_dir)
     labels = [r["Table_Name"] for r in runs.select("Table_Name").distinct().collect()]
     pairs = [(label, vlog.latest_run(runs, label)) for label in labels]
@@ -333,6 +378,7 @@ def latest_run_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def restart_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs whose last attempt did not succeed, with the rows they left in the store."""
     log, runs = _log(spark, sf_dir)
     return vlog.restart_candidates(runs, log)
 
@@ -345,23 +391,27 @@ def _stored_app_run(spark: SparkSession, sf_dir: str):
 
 
 def stored_violation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violation report of the latest successful application run, from the store."""
     _, counted = _stored_app_run(spark, sf_dir)
     return vlog.stored_report(counted)
 
 
 def stored_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Audit of the latest successful application run, from the store and the current records."""
     run_id, counted = _stored_app_run(spark, sf_dir)
     records, plan = app_plan(spark, sf_dir)
     return rep.ordered_audit(vlog.stored_audit(counted, run_id or "", plan, records, RECORD_KEY))
 
 
 def stored_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records the latest successful application run did not reject, without checking again."""
     _, counted = _stored_app_run(spark, sf_dir)
     return vlog.stored_accepted(counted, read_table(spark, sf_dir, APP_RECORDS), RECORD_KEY)
 
 
 # ------------------------------------------------------------ keys and CSV
 def assign_record_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dense keys 1..N in file and line order."""
     records = read_table(spark, sf_dir, APP_RECORDS)
     return keys.assign_record_keys(records.select(RECORD_KEY, "src_file", "src_line")).select(RECORD_KEY, "row_key")
 
@@ -443,6 +493,7 @@ CALLER_RULES = DEFAULT_RULES.with_rule(
 
 
 def validate_with_custom_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations under the built-in rule plus a caller's format rule for `DQ1`."""
     records, bindings = _app(spark, sf_dir)
     plan = CheckPlan.build(bindings, records.columns, CALLER_RULES)
     return plan.violations(records, RECORD_KEY, REPORT_RUN)
@@ -465,6 +516,7 @@ def streaming_validate_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def streaming_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the records into an accepted sink and a quarantine sink."""
     records, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_routing")
     streams.run_to_end(
@@ -474,6 +526,7 @@ def streaming_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def streaming_hourly_violation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running violation counts per extract hour, attribute and severity over a stream."""
     _, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_hourly")
     streams.run_to_end(streams.maintain_table(streams.hourly_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
@@ -481,6 +534,7 @@ def streaming_hourly_violation_counts(spark: SparkSession, sf_dir: str) -> DataF
 
 
 def streaming_violation_counts_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running line, reject, warning-only and clean counts per source file over a stream."""
     _, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_files")
     streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))

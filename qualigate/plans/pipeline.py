@@ -39,6 +39,7 @@ class RunOutputs:
 
     @staticmethod
     def under(root: str) -> RunOutputs:
+        """The standard layout under one run folder."""
         root = root.rstrip("/")
         return RunOutputs(
             f"{root}/violations",

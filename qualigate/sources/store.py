@@ -99,6 +99,7 @@ class RunHistory:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
+        """All recorded attempts."""
         try:
             df = self.spark.read.schema(RUN_SCHEMA).option("basePath", self.path).parquet(self.path)
         except Exception as exc:
@@ -108,6 +109,7 @@ class RunHistory:
         return df.select(*RUN_COLUMNS)
 
     def next_attempt(self, run_id: str) -> int:
+        """The attempt number a new attempt of `run_id` takes."""
         last = self.read().where(F.col("RunID") == run_id).agg(F.max("attempt")).collect()[0][0]
         return (last or 0) + 1
 

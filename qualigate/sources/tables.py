@@ -17,6 +17,7 @@ INFRA_LABEL = "INFRA_INV_T2"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of the Parquet table `name` under `base_dir`."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -36,6 +36,7 @@ def record_stream(spark: SparkSession, path: str, schema, glob: str | None = Non
 
 
 def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query to finish and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
