@@ -257,3 +257,22 @@ def test_keyless_extract_is_numbered_in_file_order(spark, scratch):
     assert got == [(1, "b"), (2, "b"), (3, "a"), (4, "a"), (4, "b")]
     accepted = csv_io.read_csv(spark, out.accepted_records)
     assert accepted.columns == ["a", "b"] and accepted.count() == 3
+
+
+def test_stored_path_agrees_with_the_main_path(spark, scratch):
+    from qualigate.operators import violation_log as vlog
+
+    d = data_dir("sf0.01")
+    records, plan = jobs.app_plan(spark, d)
+    run = RunStamp("run-p", "2025-07-01 00:00:00")
+    store = ViolationStore(spark, f"{scratch}/store")
+    store.write_run(plan.violations(records, "rec_id", run), run.run_id)
+    stored = store.read([run.run_id])
+    no_runs = spark.createDataFrame([], "RunID string, Table_Name string, attempt int, started_at timestamp, ended_at timestamp, status string, note string")
+    counted = vlog.counted_rows(stored, no_runs)
+    main_audit = sorted(tuple(r) for r in rep.audit_report(plan, records, run).collect())
+    stored_audit = sorted(tuple(r) for r in vlog.stored_audit(counted, run.run_id, plan, records).collect())
+    assert main_audit == stored_audit
+    main_acc = sorted(r.rec_id for r in rep.accepted_records(plan, records).collect())
+    stored_acc = sorted(r.rec_id for r in vlog.stored_accepted(counted, records).collect())
+    assert main_acc == stored_acc
