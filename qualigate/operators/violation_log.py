@@ -200,3 +200,30 @@ def store_reconciliation(log: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("_dq_counts"), 1)).alias("stale_rows"),
         F.count(F.when(F.col("_dq_counts"), 1)).alias("counted_rows"),
     )
+
+
+def violation_age(counted: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each violation identity (label, record, attribute, severity) seen
+    in a successful run: first and last time seen, in how many runs, and
+    whether the latest successful run of its label still has it.
+
+    Counted rows of runs whose highest attempt succeeded are grouped by
+    identity (a record carries few identities, so no group is large); the
+    latest run per label is a run-history lookup, broadcast after a count."""
+    last = highest_attempts(runs)
+    succeeded = broadcast_if_small(last.where(F.col("last_status") == SUCCEEDED).select("RunID"))
+    latest = broadcast_if_small(
+        last.where(F.col("last_status") == SUCCEEDED)
+        .groupBy("Table_Name")
+        .agg(F.max_by("RunID", "started_at").alias("_dq_latest"))
+    )
+    rows = counted.join(succeeded, "RunID", "left_semi").join(latest, "Table_Name", "left")
+    seen = utc_time_of_text("Run_Timestamp")
+    return rows.groupBy(
+        "Table_Name", "Primary_key_val", "Attribute_Name", trim_spaces("Action").alias("severity")
+    ).agg(
+        F.min(seen).alias("first_seen"),
+        F.max(seen).alias("last_seen"),
+        F.countDistinct("RunID").alias("runs"),
+        F.coalesce(F.max((F.col("RunID") == F.col("_dq_latest")).cast("int")), F.lit(0)).cast("boolean").alias("open"),
+    )

@@ -448,3 +448,14 @@ flagged AS (SELECT c.*, (hi.since IS NULL OR (c.Run_Timestamp || '+00')::TIMESTA
 SELECT RunID, sum(n)::BIGINT AS stored_rows, sum(n - 1)::BIGINT AS repeated_rows,
   count(*) FILTER (WHERE NOT counts)::BIGINT AS stale_rows, count(*) FILTER (WHERE counts)::BIGINT AS counted_rows
 FROM flagged GROUP BY RunID"""
+
+VIOLATION_AGE_SQL = _with(_COUNTED_CTE) + """
+, last AS (SELECT RunID, arg_max(status, attempt) AS st, arg_max(started_at, attempt) AS s, arg_max(Table_Name, attempt) AS t
+           FROM dq_runs GROUP BY RunID),
+latest AS (SELECT t AS Table_Name, arg_max(RunID, s) AS latest FROM last WHERE st = 'SUCCEEDED' GROUP BY t),
+rows AS (SELECT c.*, l.latest FROM counted c LEFT JOIN latest l ON l.Table_Name IS NOT DISTINCT FROM c.Table_Name
+         WHERE c.RunID IN (SELECT RunID FROM last WHERE st = 'SUCCEEDED'))
+SELECT Table_Name, Primary_key_val, Attribute_Name, trim(Action, ' ') AS severity,
+  min((Run_Timestamp || '+00')::TIMESTAMPTZ) AS first_seen, max((Run_Timestamp || '+00')::TIMESTAMPTZ) AS last_seen,
+  count(DISTINCT RunID)::BIGINT AS runs, bool_or(RunID = latest) IS TRUE AS open
+FROM rows GROUP BY 1, 2, 3, 4"""

@@ -545,3 +545,9 @@ def violation_store_reconciliation(spark: SparkSession, sf_dir: str) -> DataFram
     """What compaction of the violation store would remove, per run."""
     log, runs = _log(spark, sf_dir)
     return vlog.store_reconciliation(log, runs)
+
+
+def violation_age(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each stored violation has been seen, and whether it is still open."""
+    log, runs = _log(spark, sf_dir)
+    return vlog.violation_age(vlog.counted_rows(log, runs), runs)

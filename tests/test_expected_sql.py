@@ -55,6 +55,7 @@ CASES = {
     "stored_audit_report": (jobs.stored_audit_report, ref.STORED_AUDIT_REPORT_SQL),
     "stored_accepted_records": (jobs.stored_accepted_records, ref.STORED_ACCEPTED_RECORDS_SQL),
     "violation_store_reconciliation": (jobs.violation_store_reconciliation, ref.STORE_RECONCILIATION_SQL),
+    "violation_age": (jobs.violation_age, ref.VIOLATION_AGE_SQL),
     "assign_record_keys": (jobs.assign_record_keys, ref.RECORD_KEYS_IN_FILE_ORDER_SQL),
     "export_violation_report_csv": (jobs.export_violation_report_csv, ref.EXPORTED_VIOLATION_REPORT_SQL),
     "export_audit_report_csv": (jobs.export_audit_report_csv, ref.EXPORTED_AUDIT_REPORT_SQL),
