@@ -60,7 +60,10 @@ class ViolationStore:
         must be `run_id`). Other runs are untouched; an empty run leaves an
         empty folder, so stale rows never survive a rerun."""
         rows = violations.select(*[c for c in VIOLATION_COLUMNS if c != "RunID"])
-        rows.write.mode("overwrite").parquet(f"{self.root}/{_partition_dir(run_id)}")
+        # Violations are produced per scan task; a rebalance lets adaptive
+        # execution write files of a useful size instead of one small file per
+        # task (it shuffles only the narrow violation rows).
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.root}/{_partition_dir(run_id)}")
 
     def replace_runs(self, rows: DataFrame, run_ids: list[str]) -> None:
         """Replace the stored rows of exactly `run_ids` with `rows` (which
