@@ -5,7 +5,8 @@
 
 or `python -m qualigate ...` on a local session. Writes the run's violations
 under `<out>/violations/RunID=<id>/` and the violation report, audit report and
-accepted records as CSV under `<out>/`.
+accepted records as CSV under `<out>/`, and the rejected records as a Parquet
+quarantine table under `<out>/quarantine/`.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 `run_check` is the batch job: CSV extracts in; the run's violations stored
 under its run id; the violation report, the audit and the accepted records
-written as CSV. The other plans rerun or extend runs against an existing
+written as CSV, and the rejected records written apart as a quarantine table. The other plans rerun or extend runs against an existing
 store and run history.
 """
 
@@ -28,14 +28,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """Where one run writes: the store root, three report folders and the
-    run's columnar copy of its input."""
+    """Where one run writes: the store root, three report folders, the
+    quarantine and the run's columnar copy of its input."""
 
     store: str
     violation_report: str
     audit_report: str
     accepted_records: str
     staged_records: str
+    quarantine: str
 
     @staticmethod
     def under(root: str) -> RunOutputs:
@@ -47,6 +48,7 @@ class RunOutputs:
             f"{root}/audit_report.csv",
             f"{root}/accepted_records.csv",
             f"{root}/staged_records",
+            f"{root}/quarantine",
         )
 
 
@@ -96,6 +98,10 @@ def run_check(
     # Sorted by key (then label) before the audit columns are built.
     write_single_csv(rep.audit_report(plan, keyed, run, key, ordered=True), outputs.audit_report, None)
     write_csv(rep.accepted_records(plan, records).select(*source_columns), outputs.accepted_records)
+    # Rejected records go apart from the accepted ones, as a table for repair
+    # (Parquet keeps the list of attributes that rejected each record).
+    quarantine = rep.rejected_records(plan, records).select(*source_columns, "reject_attributes")
+    quarantine.write.mode("overwrite").parquet(outputs.quarantine)
     return rep.violation_report(stored)
 
 
