@@ -88,13 +88,20 @@ def severity_cells(plan: CheckPlan, stream: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def hourly_counts(plan: CheckPlan, stream: DataFrame) -> DataFrame:
+def hourly_counts(plan: CheckPlan, stream: DataFrame, watermark: str | None = None) -> DataFrame:
     """Running violations and records per extract hour (UTC), attribute and
-    severity."""
+    severity.
+
+    Without `watermark` every line counts however late it arrives, and the
+    state keeps every hour. With one (say "30 days"), hours older than the
+    watermark are finalised and their state dropped; lines arriving later
+    than that are not counted."""
+    if watermark is not None:
+        stream = stream.withWatermark("extract_ts", watermark)
     cells = severity_cells(plan, stream, "extract_ts")
-    return cells.groupBy(F.window("extract_ts", "1 hour").start.alias("window_start"), "Attribute_Name", "severity").agg(
+    return cells.groupBy(F.window("extract_ts", "1 hour").alias("_dq_w"), "Attribute_Name", "severity").agg(
         F.sum("n").cast("long").alias("violations"), F.count(F.lit(1)).alias("records")
-    )
+    ).select(F.col("_dq_w.start").alias("window_start"), "Attribute_Name", "severity", "violations", "records")
 
 
 def file_counts(plan: CheckPlan, stream: DataFrame) -> DataFrame:

@@ -276,3 +276,20 @@ def test_stored_path_agrees_with_the_main_path(spark, scratch):
     main_acc = sorted(r.rec_id for r in rep.accepted_records(plan, records).collect())
     stored_acc = sorted(r.rec_id for r in vlog.stored_accepted(counted, records).collect())
     assert main_acc == stored_acc
+
+
+def test_hourly_counts_with_a_watermark_finalise_hours(spark, scratch):
+    d = data_dir("sf0.001")
+    records = spark.read.parquet(f"{d}/app_records.parquet")
+    records.write.parquet(f"{scratch}/src")
+    plan = CheckPlan.build(spark.read.parquet(f"{d}/dq_bindings.parquet"), records.columns)
+    stream = streams.record_stream(spark, f"{scratch}/src", records.schema)
+    counts = streams.hourly_counts(plan, stream, watermark="3650 days")
+    query = (
+        counts.writeStream.outputMode("update").format("memory").queryName("hourly_wm")
+        .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
+    )
+    streams.run_to_end(query)
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM hourly_wm").collect())
+    want = sorted(tuple(r) for r in streams.hourly_counts(plan, records).collect())
+    assert got == want
