@@ -8,9 +8,10 @@ checkpoint folder so that a restart neither repeats nor loses rows:
 - accepted and quarantined records are written per batch id, replacing the
   batch's folder, so a replayed batch rewrites the same files;
 - running counts are streaming aggregations whose state lives in the
-  checkpoint. No watermark is set, because every line counts however late it
-  arrives; the state holds one entry per (hour, attribute, severity) or per
-  source file, which grows with time and files, not with rows.
+  checkpoint. By default no watermark is set, because every line counts
+  however late it arrives; the state holds one entry per (hour, attribute,
+  severity) or per source file, which grows with time and files, not with
+  rows. The hourly counts take an optional watermark to finalise old hours.
 """
 
 from __future__ import annotations
