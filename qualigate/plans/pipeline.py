@@ -9,6 +9,7 @@ store and run history.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -94,14 +95,21 @@ def run_check(
     store = ViolationStore(spark, outputs.store)
     store.write_run(plan.violations(keyed, key, run), run.run_id)
     stored = store.read([run.run_id])
-    write_single_csv(stored, outputs.violation_report, rep.report_order(), rep.REPORT_COLUMNS)
-    # Sorted by key (then label) before the audit columns are built.
-    write_single_csv(rep.audit_report(plan, keyed, run, key, ordered=True), outputs.audit_report, None)
-    write_csv(rep.accepted_records(plan, records).select(*source_columns), outputs.accepted_records)
     # Rejected records go apart from the accepted ones, as a table for repair
     # (Parquet keeps the list of attributes that rejected each record).
     quarantine = rep.rejected_records(plan, records).select(*source_columns, "reject_attributes")
-    quarantine.write.mode("overwrite").parquet(outputs.quarantine)
+    writes = [
+        lambda: write_single_csv(stored, outputs.violation_report, rep.report_order(), rep.REPORT_COLUMNS),
+        # Sorted by key (then label) before the audit columns are built.
+        lambda: write_single_csv(rep.audit_report(plan, keyed, run, key, ordered=True), outputs.audit_report, None),
+        lambda: write_csv(rep.accepted_records(plan, records).select(*source_columns), outputs.accepted_records),
+        lambda: quarantine.write.mode("overwrite").parquet(outputs.quarantine),
+    ]
+    # The four outputs are independent jobs; submitted together they share
+    # the executors, so a single-file writer does not leave the others idle.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return rep.violation_report(stored)
 
 
