@@ -63,13 +63,14 @@ def violation_json(attribute: Column, err_val: Column) -> Column:
 
 
 def utc_time_of_text(col: Column | str) -> Column:
-    """Instant of a `yyyy-MM-dd HH:mm:ss` text that is written in UTC.
+    """Instant of a `yyyy-MM-dd HH:mm:ss` text that is written in UTC; NULL
+    for text in another form (a malformed stored row must not fail a job).
 
     The zone is stated in the pattern so the result does not depend on the
     session time zone.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_timestamp(F.concat(c, F.lit("Z")), "yyyy-MM-dd HH:mm:ssX")
+    return F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
 
 
 def _balanced(items: list[Column], op) -> Column:

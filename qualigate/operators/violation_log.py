@@ -102,7 +102,8 @@ def summary_by_run(counted: DataFrame) -> DataFrame:
 
 def trend_daily(counted: DataFrame) -> DataFrame:
     """Counted rows, distinct records and runs per day, label and severity."""
-    day = F.to_date(F.substring("Run_Timestamp", 1, 10))
+    # The date part of the text; a malformed text gives NULL, not an error.
+    day = F.to_date(F.try_to_timestamp(F.substring("Run_Timestamp", 1, 10), F.lit("yyyy-MM-dd")))
     return counted.groupBy(day.alias("day"), "Table_Name", trim_spaces("Action").alias("severity")).agg(
         F.count(F.lit(1)).alias("violations"),
         F.countDistinct("Primary_key_val").alias("records"),

@@ -90,7 +90,7 @@ def run_check(
     if rules_path is not None:
         catalog = read_csv(spark, rules_path)
         log.info("rule catalog columns: %s (not used by any check)", catalog.columns)
-    keyed = records.withColumn(key, F.col(key).cast("long"))
+    keyed = records.withColumn(key, F.col(key).try_cast("long"))
     plan = CheckPlan.build(bindings, records.columns, rules)
     store = ViolationStore(spark, outputs.store)
     store.write_run(plan.violations(keyed, key, run), run.run_id)

@@ -71,3 +71,10 @@ def test_column_names_with_backticks(spark):
     from qualigate.operators.checks import RunStamp
 
     assert [r.Attribute_Name for r in plan.violations(records, "rec_id", RunStamp("r", "t")).collect()] == ["we`ird"]
+
+
+def test_malformed_stored_time_reads_as_null(spark):
+    # Made-up malformed time texts.
+    df = spark.createDataFrame([("2025-02-08 04:02:57",), ("08/02/2025",), ("",), (None,)], "s string")
+    got = [r[0] is None for r in df.select(utc_time_of_text("s")).collect()]
+    assert got == [False, True, True, True]
