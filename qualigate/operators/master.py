@@ -14,6 +14,7 @@ equi-join on position.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +47,18 @@ class Snapshots:
         self.root = root.rstrip("/")
 
     def latest(self) -> int | None:
-        """Number of the newest snapshot, or None when there is none."""
+        """Number of the newest snapshot, or None when there is none.
+
+        Read from the listed file paths (no job), so an empty snapshot, which
+        still holds a schema-only file, counts too."""
         try:
-            df = self.spark.read.parquet(self.root)
+            files = self.spark.read.parquet(self.root).inputFiles()
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             return None
-        return df.agg(F.max("snapshot")).collect()[0][0]
+        numbers = [int(m.group(1)) for f in files if (m := re.search(r"/snapshot=(\d+)/", f))]
+        return max(numbers) if numbers else None
 
     def read(self, number: int) -> DataFrame:
         """Rows of one snapshot."""
