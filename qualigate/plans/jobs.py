@@ -35,6 +35,7 @@ from qualigate.sources.tables import (
     RUNS,
     VIOLATION_LOG,
     read_table,
+    table_path,
 )
 from qualigate.sources.workspace import fresh_work_path
 from qualigate.streaming import checks as streams
@@ -502,7 +503,7 @@ def validate_with_custom_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 def _app_stream(spark: SparkSession, sf_dir: str):
     records, bindings = _app(spark, sf_dir)
-    stream = streams.record_stream(spark, sf_dir, records.schema, glob=f"{APP_RECORDS}.parquet")
+    stream = streams.table_stream(spark, table_path(sf_dir, APP_RECORDS), records.schema)
     return records, stream, CheckPlan.build(bindings, records.columns)
 
 

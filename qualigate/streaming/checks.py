@@ -36,6 +36,16 @@ def record_stream(spark: SparkSession, path: str, schema, glob: str | None = Non
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """A Parquet table as a stream, whether it is one file or a folder of
+    part files (a single file is streamed from its folder, filtered by name)."""
+    files = spark.read.parquet(table_path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + table_path.rstrip("/").rsplit("/", 1)[-1]):
+        folder, name = table_path.rstrip("/").rsplit("/", 1)
+        return record_stream(spark, folder, schema, glob=name)
+    return record_stream(spark, table_path, schema)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query to finish and raise its error, if any."""
     query.awaitTermination()
@@ -122,6 +132,7 @@ def maintain_table(counts: DataFrame, table: str, checkpoint: str, available_now
     every batch from the aggregation state."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a failure rewrites the whole table again.
         batch.write.mode("overwrite").parquet(table)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -293,3 +293,16 @@ def test_hourly_counts_with_a_watermark_finalise_hours(spark, scratch):
     got = sorted(tuple(r) for r in spark.sql("SELECT * FROM hourly_wm").collect())
     want = sorted(tuple(r) for r in streams.hourly_counts(plan, records).collect())
     assert got == want
+
+
+def test_table_stream_reads_a_file_or_a_folder(spark, scratch):
+    d = data_dir("sf0.001")
+    records = spark.read.parquet(f"{d}/app_records.parquet")
+    records.repartition(3).write.parquet(f"{scratch}/app_records.parquet")
+    for i, path in enumerate((f"{d}/app_records.parquet", f"{scratch}/app_records.parquet")):
+        stream = streams.table_stream(spark, path, records.schema)
+        query = stream.writeStream.format("parquet").option("path", f"{scratch}/out{i}").option(
+            "checkpointLocation", f"{scratch}/ck{i}"
+        ).trigger(availableNow=True).start()
+        streams.run_to_end(query)
+        assert spark.read.parquet(f"{scratch}/out{i}").count() == records.count()
