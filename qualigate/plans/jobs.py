@@ -186,7 +186,8 @@ def audit_report_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audit_report_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit rows of both inventories, each against its own label's bindings."""
     parts = [rep.audit_report(plan, r, REPORT_RUN, RECORD_KEY) for r, plan in _own_label_plans(spark, sf_dir)]
-    return rep.ordered_audit(parts[0].unionByName(parts[1]))
+    # Unordered: a writer that needs record order applies `ordered_audit`.
+    return parts[0].unionByName(parts[1])
 
 
 def accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -401,7 +402,8 @@ def stored_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit of the latest successful application run, from the store and the current records."""
     run_id, counted = _stored_app_run(spark, sf_dir)
     records, plan = app_plan(spark, sf_dir)
-    return rep.ordered_audit(vlog.stored_audit(counted, run_id or "", plan, records, RECORD_KEY))
+    # Unordered: a writer that needs record order applies `ordered_audit`.
+    return vlog.stored_audit(counted, run_id or "", plan, records, RECORD_KEY)
 
 
 def stored_accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
