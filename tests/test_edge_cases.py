@@ -209,3 +209,29 @@ def test_validation_is_one_scan_without_shuffle(spark):
     for df in (plan.violations(records, "ID", RUN), rep.accepted_records(plan, records), rep.rejected_records(plan, records), rep.audit_report(plan, records, RUN, "ID")):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning" not in text and "Exchange rangepartitioning" not in text, text
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_breakdowns_aggregate_map_side_before_one_shuffle(spark):
+    from qualigate.plans import jobs
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    for job in (jobs.quality_by_app_id, jobs.completeness_by_owner, jobs.count_violations):
+        text = _executed(job(spark, d))
+        assert text.count("Exchange hashpartitioning") == 1, text
+        assert "partial_" in text, text
+
+
+def test_dense_keys_range_partition_the_rows(spark):
+    from qualigate.plans import jobs
+    from tests.conftest import data_dir
+
+    text = _executed(jobs.assign_record_keys(spark, data_dir("sf0.001")))
+    # The rows were range-partitioned and checkpointed; only the per-partition
+    # counts meet in one partition.
+    assert "Window" in text and "BroadcastHashJoin" in text, text
