@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, set from a temporary
-    folder only when unset on a local session."""
+    """The folder named by `spark.checkpoint.dir`. A local session without
+    that setting gets a temporary folder, kept by its Spark context."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not spark.sparkContext.getCheckpointDir():
@@ -33,7 +33,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="qualigate-")
     log.warning("spark.checkpoint.dir is unset; using %s for this local session", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
