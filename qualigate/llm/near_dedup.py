@@ -32,6 +32,9 @@ BASE = 1.05
 # full; the estimate is off by less than 0.05 in two of three cases.
 MARGIN = 0.2
 
+# Texts of one block when a group of similar texts is compared in full.
+FAMILY_BLOCK = 256
+
 _RNG = np.random.default_rng(2024)
 _FACTORS = (_RNG.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _RNG.integers(0, 2**32, REGISTERS, dtype=np.uint32)[:, None]
@@ -140,17 +143,57 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def _pairs_between(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs `a`, `b` of one band and two components that have not been
-    compared: each text outside the largest component of its band, with the
-    texts of the other components."""
-    named = members.join(components, members["id"] == components["node"], "left").select("band", "first", "id", F.coalesce("component", "id").alias("part"))
+def _families(members: DataFrame, components: DataFrame) -> DataFrame:
+    """`family`, `id` and `part` (its component so far) of the texts in bands
+    that hold several components; a band's largest component names the family."""
+    named = members.join(components, members["id"] == components["node"], "left").select("band", "id", F.coalesce("component", "id").alias("part"))
     sizes = named.groupBy("band", "part").agg(F.count("*").alias("n"))
     mixed_bands = sizes.groupBy("band").agg(F.max(F.struct("n", "part")).alias("_most"), F.count("*").alias("_parts")).where("_parts > 1")
-    inside = checkpointed(named.join(mixed_bands.select("band", F.col("_most.part").alias("most")), "band").where("id <> first"))
-    outside = inside.where("part <> most").select("band", F.col("id").alias("other"), F.col("part").alias("other_part"))
-    crossing = inside.join(outside, "band").where("part <> other_part")
-    return crossing.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return named.join(mixed_bands, "band").select(F.col("_most.part").alias("family"), "id", "part").distinct()
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shared shingles of each pair of sets."""
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    common = count > 1
+    column, owner = (np.cumsum(common) - 1)[column[common[column]]], owner[common[column]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for start in range(0, int(common.sum()), 8192):
+        a, b = np.searchsorted(column, [start, start + 8192])
+        table = np.zeros((len(sets), 8192), np.float32)
+        table[owner[a:b], column[a:b] - start] = 1
+        shared += table @ table.T
+    return shared
+
+
+def _links_in_families(families: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links `a`, `b` between the components of each family.
+
+    All texts of a family are compared, in blocks of bounded size: a task gets
+    two blocks and returns at most one link for each pair of components."""
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
+    placed = families.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    keyed = paired.select("family", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "id", "part")
+    wanted = families.select("id").distinct().join(texts.select("id", "text_hash"), "id")
+    full = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text").join(wanted, ["id", "text_hash"])
+
+    def run(group: pa.Table) -> pa.Table:
+        ids, first = np.unique(group.column("id").to_numpy(), return_index=True)
+        group = group.take(pa.array(first))
+        part = group.column("part").to_numpy()
+        sets = [s for piece in pieces(iter(group.combine_chunks().to_batches())) for s in shingle_sets(piece.column("text"), WORDS)]
+        size = np.array([len(s) for s in sets])
+        shared = _overlaps(sets)
+        linked = 100 * shared >= round(100 * SIMILARITY) * (size[:, None] + size - shared)
+        a, b = np.nonzero(linked & (part[:, None] < part))
+        _, one = np.unique(np.column_stack([part[a], part[b]]), axis=0, return_index=True)
+        return pa.table({"a": pa.array(ids[a[one]]), "b": pa.array(ids[b[one]])})
+
+    return keyed.join(full, "id").groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -173,13 +216,11 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("_last")).where("first < _last").select("band", "first")
     members = checkpointed(bands.join(shared, "band"))
     # Each text is compared with the first one of its bands. That joins almost
-    # every group; the pairs that could still join two groups come after it.
+    # every group; what could still join two groups is compared in full.
     pairs = members.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(checkpointed(_likely(pairs, texts)), docs)
-    components = connected_components(links)
-    rest = checkpointed(_likely(_pairs_between(members, components), texts))
-    joined = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(confirmed(rest, docs))
-    components = connected_components(joined)
+    components = connected_components(confirmed(checkpointed(_likely(pairs, texts)), docs))
+    more = _links_in_families(checkpointed(_families(members, components)), texts, docs)
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     named = texts.join(components, texts["id"] == components["node"], "left")
     classes = named.select("n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     result = sketched.drop("sketch").join(classes, ["n_shingles", "set_a", "set_b"], "left")
