@@ -2,7 +2,7 @@
 
 Every string of `LENGTH` bytes has an anchor: the place in it with the lowest
 hash of `ANCHOR` bytes. Equal strings have equal anchors, so it is enough to
-index the suffixes at anchors, about one in eighteen, each with the few bytes
+index the suffixes at anchors, about one in twenty-two, each with the few bytes
 around it that its strings cover.
 
 The index is a family of levels. A new batch of documents gets its own sorted
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualigate.llm.common import checkpointed
@@ -26,15 +26,21 @@ from qualigate.llm.text_bytes import joined_bytes, pieces
 from qualigate.sources.workspace import fresh_work_path
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 8
 # Text whose suffixes are sorted together, and text for each group of suffixes.
 BATCH_BYTES = 2 << 40
 GROUP_BYTES = 12_000_000
+MIN_GROUPS = 64
+# Parts of a group whose strings are compared at once.
+_SLICES = 16
+# Text handled at once; its hashes take some forty times the space.
+_PIECE_BYTES = 3_000_000
 
 _WINDOW = LENGTH - ANCHOR + 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+_CODEC = pa.Codec("zstd", compression_level=9)
 _ROWS = "bucket int, payload binary"
 _HEADER = np.dtype([("doc", "<u4"), ("start", "<u4"), ("left", "u1"), ("windows", "u1")])
 
@@ -42,8 +48,8 @@ _HEADER = np.dtype([("doc", "<u4"), ("start", "<u4"), ("left", "u1"), ("windows"
 def _hash_at(data: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
     """A hash of the `ANCHOR` bytes at each position."""
     n = max(0, len(data) - ANCHOR + 1)
-    eight = np.ndarray((n + 8 if n else 0,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    one, two = (eight[:n], eight[8:]) if at is None else (eight[at], eight[at + 8])
+    eight = np.ndarray((n + ANCHOR - 8 if n else 0,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    one, two = (eight[:n], eight[ANCHOR - 8 :]) if at is None else (eight[at], eight[at + ANCHOR - 8])
     x = one * np.uint64(_BASE) + two
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
@@ -83,26 +89,35 @@ def anchored(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places[new], anchors[new], np.diff(np.r_[new, len(places)])
 
 
+def _bytes_apart(x: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second bytes: they pack better."""
+    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def _bytes_together(raw: bytes, kind: np.dtype, n: int, at: int) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8, n * kind.itemsize, at).reshape(kind.itemsize, n).T.copy().view(kind).ravel()
+
+
 def _pack(ids: np.ndarray, hashes: np.ndarray, head: np.ndarray, text: bytes) -> bytes:
-    """Suffixes of some documents as one compressed block."""
+    """Suffixes, in the order of their documents, as one compressed block."""
     used, doc = np.unique(head["doc"], return_inverse=True)
-    head = head.copy()
-    head["doc"] = doc
-    columns = b"".join(head[c].tobytes() for c in _HEADER.names)
-    sizes = np.array([len(used), len(head)], "<i8").tobytes()
-    raw = sizes + ids[used].tobytes() + hashes[used].tobytes() + columns + text
-    return np.int64(len(raw)).tobytes() + pa.compress(raw, "zstd", asbytes=True)
+    columns = [np.diff(doc, prepend=-1).astype(np.uint8), np.diff(ids[used], prepend=0), hashes[used].astype("<u4"), *(np.ascontiguousarray(head[c]) for c in _HEADER.names[1:])]
+    raw = np.array([len(used), len(head)], "<i8").tobytes() + b"".join(map(_bytes_apart, columns)) + text
+    return np.int64(len(raw)).tobytes() + _CODEC.compress(raw, asbytes=True)
 
 
 def _unpack(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    raw = pa.decompress(block[8:], int(np.frombuffer(block, "<i8", 1)[0]), "zstd", asbytes=True)
-    n_docs, n = np.frombuffer(raw, "<i8", 2)
-    ids, hashes = np.frombuffer(raw, "<i8", 2 * n_docs, 16).reshape(2, -1)
-    head, at = np.empty(n, _HEADER), 16 + 16 * int(n_docs)
-    for c in _HEADER.names:
-        head[c] = np.frombuffer(raw, _HEADER[c], n, at)
-        at += n * _HEADER[c].itemsize
-    return ids, hashes, head, np.frombuffer(raw, np.uint8, -1, at)
+    raw = _CODEC.decompress(block[8:], int(np.frombuffer(block, "<i8", 1)[0]), asbytes=True)
+    n_docs, n = map(int, np.frombuffer(raw, "<i8", 2))
+    at, found = 16, []
+    for kind, size in [("u1", n), ("<i8", n_docs), ("<u4", n_docs), *((_HEADER[c], n) for c in _HEADER.names[1:])]:
+        found.append(_bytes_together(raw, np.dtype(kind), size, at))
+        at += size * np.dtype(kind).itemsize
+    head = np.empty(n, _HEADER)
+    head["doc"] = np.cumsum(found[0], dtype=np.int64) - 1
+    for name, values in zip(_HEADER.names[1:], found[3:]):
+        head[name] = values
+    return np.cumsum(found[1]), found[2].astype(np.int64), head, np.frombuffer(raw, np.uint8, -1, at)
 
 
 def _span_rows(ids: np.ndarray, hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -113,6 +128,11 @@ def _span_rows(ids: np.ndarray, hashes: np.ndarray, start: np.ndarray, stop: np.
     return ids[cut], hashes[cut], [start[a:b].tobytes() + stop[a:b].tobytes() for a, b in zip(cut, np.r_[cut[1:], len(ids)])]
 
 
+def _text_hash() -> Column:
+    """Tells rows with one `doc_id` apart."""
+    return F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def suffixes(docs: DataFrame, groups: int) -> DataFrame:
     """The anchored suffixes of `docs`, packed by `bucket`.
 
@@ -122,7 +142,7 @@ def suffixes(docs: DataFrame, groups: int) -> DataFrame:
     each bucket one suffix for each piece, not for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=_PIECE_BYTES):
             data, ends = joined_bytes(batch.column("text"))
             ids, hashes = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash"))
             first, anchor, windows = anchored(data, ends)
@@ -151,7 +171,7 @@ def suffixes(docs: DataFrame, groups: int) -> DataFrame:
                 rows.append((int(bucket[part[0]]), _pack(ids, hashes, head[part], text)))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "payload"])
 
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, _ROWS)
+    return docs.select("doc_id", "text", _text_hash().alias("text_hash")).mapInArrow(run, _ROWS)
 
 
 def _repeats(ids: np.ndarray, head: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,15 +180,29 @@ def _repeats(ids: np.ndarray, head: np.ndarray, text: np.ndarray) -> tuple[np.nd
     size = head["windows"].astype(np.int64) + LENGTH - 1
     at = np.cumsum(size) - size
     key = _hash_at(text, at + head["left"])
+    parts = []
+    for i in range(_SLICES):
+        use = np.flatnonzero((key >> np.uint64(40)) % np.uint64(_SLICES) == i)
+        if len(use):
+            own, start, stop = _matches(ids[use], key[use], head["windows"][use].astype(np.int64), size[use], at[use], text)
+            parts.append((use[own], start, stop))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _matches(ids: np.ndarray, key: np.ndarray, windows: np.ndarray, size: np.ndarray, at: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_repeats` for suffixes with some of the anchors, whose stretches lie in
+    `text` at the given places."""
     order = np.argsort(key, kind="stable")
     edge = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
     several = np.minimum.reduceat(ids[order], edge) < np.maximum.reduceat(ids[order], edge)
     use = order[np.repeat(several, np.diff(np.r_[edge, len(order)]))]
     if not len(use):
         return use, use, use
-    windows = head["windows"][use].astype(np.int64)
+    # From here on only the stretches whose anchors several documents share.
+    windows, size = windows[use], size[use]
+    text, at = text[_spread(at[use], size)], np.cumsum(size) - size
     owner = np.repeat(np.arange(len(use)), windows)
-    begin = _spread(at[use], windows)
+    begin = _spread(at, windows)
     string = _Ranges(text)(begin, begin + LENGTH)
     order = np.argsort(string, kind="stable")
     edge = np.flatnonzero(np.r_[True, string[order][1:] != string[order][:-1]])
@@ -181,7 +215,7 @@ def _repeats(ids: np.ndarray, head: np.ndarray, text: np.ndarray) -> tuple[np.nd
     new = np.flatnonzero(np.r_[True, (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)])
     last = np.r_[new[1:], len(hit)] - 1
     own = owner[hit[new]]
-    return use[own], begin[hit[new]] - at[use[own]], begin[hit[last]] - at[use[own]] + LENGTH
+    return use[own], begin[hit[new]] - at[own], begin[hit[last]] - at[own] + LENGTH
 
 
 def _gathered(payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -247,7 +281,7 @@ def _merge(key: tuple, group: pa.Table) -> pa.Table:
     at = np.cumsum(size) - size
     whole = _Ranges(text)(at, at + size)
     order = np.lexsort((ids, whole))
-    keep = order[np.r_[True, whole[order][1:] != whole[order][:-1]]]
+    keep = np.sort(order[np.r_[True, whole[order][1:] != whole[order][:-1]]])
     head = head[keep]
     head["doc"] = np.arange(len(keep))
     block = _pack(ids[keep], hashes[keep], head, text[_spread(at[keep], size[keep])].tobytes())
@@ -282,7 +316,7 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
     known = docs.where("doc_id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + total // batch_bytes
-    groups = max(8, min(n, 1) * total // n // GROUP_BYTES)
+    groups = max(MIN_GROUPS, total // n // GROUP_BYTES)
     cuts = known.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 10_000)).first()[0] or [] if n > 1 else []
     index, found = SuffixLevels(docs.sparkSession), None
     for low, high in zip([None, *cuts], [*cuts, None]):
@@ -296,7 +330,7 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
         if high is not None:
             index.add(batch)
     merged = found.groupBy("doc_id", "text_hash").agg(F.collect_list("spans").alias("spans"))
-    rows = docs.withColumn("text_hash", F.xxhash64("text")).join(merged, ["doc_id", "text_hash"], "left")
+    rows = docs.withColumn("text_hash", _text_hash()).join(merged, ["doc_id", "text_hash"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -21,7 +21,7 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0] : ends[-1]], ends - ends[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in order, in slices of bounded text size."""
     for batch in batches:
         if not batch.num_rows:
@@ -29,6 +29,6 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         _, ends = joined_bytes(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + PIECE_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
