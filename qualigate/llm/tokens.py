@@ -33,6 +33,8 @@ FILE_OPTIONS = {
 SCHEMA = "shard int, doc_id long, shard_start long, n_tokens int, tokens array<int>"
 
 _CACHED_WORDS = 400_000
+# Text encoded at once; the more, the fewer distinct words for its size.
+_PIECE_BYTES = 14_000_000
 # A control character between words that are encoded together.
 _MARK = "\x02"
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -114,7 +116,8 @@ class WordEncoder:
         first = np.r_[0, np.cumsum(sizes)]
         n = sizes[order]
         upto = np.cumsum(n)
-        ids = np.frombuffer(b"".join(table), np.int32)[np.repeat(first[order] - upto + n, n) + np.arange(upto[-1])]
+        shift = (first[order] - upto + n).astype(np.int32)
+        ids = np.frombuffer(b"".join(table), np.int32)[np.repeat(shift, n) + np.arange(upto[-1], dtype=np.int32)]
         return ids, np.diff(np.r_[0, upto[np.cumsum(per_text + 1) - 1]])
 
 
@@ -138,7 +141,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = word_encoder(tokenizer), 0
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=_PIECE_BYTES):
             ids, n = encoder(batch.column("text"))
             ends = np.r_[0, np.cumsum(n)]
             yield pa.RecordBatch.from_arrays(
