@@ -34,6 +34,8 @@ MARGIN = 0.2
 
 # Texts of one block when a group of similar texts is compared in full.
 FAMILY_BLOCK = 256
+# Ids that are sent to every task rather than joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _RNG = np.random.default_rng(2024)
 _FACTORS = (_RNG.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -231,7 +233,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `find_near_duplicates` keeps, one for each
     `doc_id`; rows without a `doc_id` all stay."""
-    gone = find_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = checkpointed(find_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct())
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = checkpointed(repeated.join(gone, "doc_id", "left_anti"))
+    # While the ids are few, the texts need not be shuffled to drop some.
+    few = gone.count() + repeated.count() <= BROADCAST_IDS
+    ids = F.broadcast if few else (lambda df: df)
+    single = docs.join(ids(gone.unionAll(repeated)), "doc_id", "left_anti").select(*docs.columns)
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    return left.withColumn("_copy", copy).where("_copy = 1 OR doc_id IS NULL").select(*docs.columns)
+    first = docs.join(ids(repeated), "doc_id", "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    return single.unionAll(first.select(*docs.columns))
