@@ -50,9 +50,8 @@ from qualigate.schemas import (
 
 log = logging.getLogger(__name__)
 
-# Most bindings a plan accepts. Bindings are configuration; a table this
-# large is almost certainly a mistake, and the compiled table is broadcast.
-MAX_BINDINGS = 100_000
+# More bindings than this for one table are reported as a likely mistake.
+MANY_BINDINGS = 100_000
 
 # Most attributes one projection checks. Spark stops generating code for an
 # operator with more than spark.sql.codegen.maxFields (100) fields, so wider
@@ -122,7 +121,6 @@ class CheckPlan:
         rules: RuleSet = DEFAULT_RULES,
         table_label: str | None = None,
         compat: bool = False,
-        max_bindings: int = MAX_BINDINGS,
     ) -> CheckPlan:
         """Compile the bindings that apply to a table with `columns`.
 
@@ -134,26 +132,20 @@ class CheckPlan:
         applicable = project_bindings(bindings)
         if table_label is not None:
             applicable = applicable.where(F.col("Table_Name") == F.lit(table_label))
-        # One narrow stage over a small table: matching column names and
-        # removing exact repeats happen after the collect, without a shuffle.
-        collected = (
-            applicable.select(
+        # Bindings of other tables' columns stay in Spark; what is collected
+        # grows with this table's own configuration alone.
+        rows = (
+            applicable.where(F.col("Attribute_Name").isin(sorted(names)))
+            .distinct()
+            .select(
                 "*",
                 trim_spaces("Action").alias("_dq_severity"),
                 rule_codes(F.col("Rules_Applicable")).alias("_dq_codes"),
             )
-            .limit(max_bindings * 10 + 1)
             .collect()
         )
-        if len(collected) > max_bindings * 10:
-            raise ValueError(f"more than {max_bindings * 10} binding rows; is this configuration?")
-        collected = [r for r in collected if r["Attribute_Name"] in names]
-        unique: dict[tuple, object] = {}
-        for r in collected:
-            unique.setdefault(tuple(r[c] for c in BINDING_COLUMNS), r)
-        rows = list(unique.values())
-        if len(rows) > max_bindings:
-            raise ValueError(f"more than {max_bindings} applicable bindings; is this configuration?")
+        if len(rows) > MANY_BINDINGS:
+            log.warning("%d bindings apply to one table; is this configuration?", len(rows))
         # A fixed order gives the same check ids on every run.
         rows.sort(key=lambda r: tuple((r[c] is None, r[c] or "") for c in BINDING_COLUMNS))
         governed = {r["Attribute_Name"] for r in rows}
@@ -374,7 +366,9 @@ class CheckPlan:
         is still read once and every group runs as generated code.
         """
         if not self.bound:
-            return self.spark.createDataFrame([], VIOLATION_SCHEMA)
+            # Empty, but still a projection of the records, which may be a stream.
+            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in VIOLATION_SCHEMA.fields]
+            return records.where(F.lit(False)).select(*nothing)
         constant = all(self.rules.get(code).constant_error_value is not None for _, code in self.checks.values())
         key_col = quoted(key).cast("long").alias("Primary_key_val")
         parts = []
@@ -411,7 +405,7 @@ class CheckPlan:
                     )
                 )
         failing = functools.reduce(DataFrame.unionAll, parts)
-        # The compiled table has at most MAX_BINDINGS rows (checked in build).
+        # The compiled table holds this table's configuration, not its data.
         table = F.broadcast(self.binding_table(run))
         joined = failing.join(table, "_dq_check")
         if not constant:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualigate.functions.expressions import balanced_or, quoted, trim_spaces
-from qualigate.operators.joins import broadcast_if_small
 from qualigate.operators.keys import with_dense_positions
 
 ORDER = ("extract_ts", "loaded_at", "rec_id")
@@ -172,24 +171,23 @@ def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column
     """Merge accepted rows into the versioned history at `root`, closing the
     previous current version of a key when a new version opens.
 
-    Only keys with new rows are versioned again: their stored opening rows
-    stand in for the rows they opened and are versioned together with the new
-    rows; the versions of other keys are copied unchanged. Merging the same
+    A ledger keeps the narrow form of every accepted row. Keys with new rows are
+    versioned again from all their rows, so a late line may split an earlier
+    version; the versions of other keys are copied unchanged. Merging the same
     input twice gives the same history."""
-    snaps = Snapshots(spark, root)
+    snaps, ledger = Snapshots(spark, f"{root}/history"), Snapshots(spark, f"{root}/rows")
     current_no = snaps.latest()
     rows = keyed_rows(accepted, id_column).select("app_key", "rec_id", "extract_ts", "loaded_at", *TRACKED)
     nxt = (current_no or 0) + 1
     if current_no is None:
+        ledger.write(rows, nxt)
         snaps.write(build_history(rows), nxt)
         return snaps.read(nxt).select(*HISTORY_COLUMNS)
-    stored = snaps.read(current_no)
-    # One row per touched key; broadcast only when a count shows it is small.
-    touched = broadcast_if_small(rows.select("app_key").distinct())
-    untouched = stored.join(touched, "app_key", "left_anti")
-    openers = stored.join(touched, "app_key", "left_semi").select(
-        "app_key", "rec_id", F.col("valid_from").alias("extract_ts"), "loaded_at", *TRACKED
-    )
-    again = build_history(openers.unionByName(rows).dropDuplicates(["rec_id"]))
+    past = spark.read.parquet(f"{root}/rows").where(F.col("snapshot") <= current_no).drop("snapshot")
+    new = rows.join(past.select("rec_id"), "rec_id", "left_anti").select(*rows.columns)
+    touched = new.select("app_key").distinct()
+    again = build_history(past.join(touched, "app_key", "left_semi").unionByName(new))
+    untouched = snaps.read(current_no).join(touched, "app_key", "left_anti")
+    ledger.write(new, nxt)
     snaps.write(untouched.select(*again.columns).unionByName(again), nxt)
     return snaps.read(nxt).select(*HISTORY_COLUMNS)

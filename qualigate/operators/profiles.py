@@ -109,25 +109,15 @@ def duplicate_lines(
     """Groups of two or more records equal in the line keys and every
     attribute (NULL equals NULL): the re-delivered lines.
 
-    A first aggregation over the line keys and a 64-bit hash of the attributes
-    finds candidate groups while shuffling only small columns; the exact
-    grouping then runs over the candidates alone, so hash collisions can
-    never merge different lines.
+    One aggregation over the line keys and a SHA-256 of all attributes, so only
+    keys, digests and record ids are shuffled. The digest covers the names and
+    values of the attributes that are not NULL, which tells NULL from any text.
     """
-    keys = [quoted(c) for c in line_keys]
-    attrs = [quoted(a) for a in attributes]
-    hashed = records.withColumn("_dq_h", F.xxhash64(*attrs))
-    candidates = (
-        hashed.groupBy(*line_keys, "_dq_h")
-        .agg(F.count(F.lit(1)).alias("_dq_n"))
-        .where(F.col("_dq_n") > 1)
-        .drop("_dq_n")
-    )
-    suspects = hashed.join(candidates, [*line_keys, "_dq_h"], "left_semi")
-    groups = suspects.groupBy(*keys, *attrs).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(quoted(key)).alias("first_rec_id"),
-        F.sort_array(F.collect_list(quoted(key))).alias("rec_ids"),
+    digest = F.sha2(F.to_json(F.struct(*[quoted(a).alias(a) for a in attributes]), {"ignoreNullFields": "true"}), 256)
+    groups = (
+        records.select(*[quoted(c) for c in line_keys], digest.alias("_dq_digest"), quoted(key).alias("_dq_key"))
+        .groupBy(*[quoted(c) for c in line_keys], "_dq_digest")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("_dq_key").alias("first_rec_id"), F.sort_array(F.collect_list("_dq_key")).alias("rec_ids"))
     )
     return groups.where(F.col("copies") > 1).select(
         "first_rec_id", *[quoted(c) for c in line_keys if c != "extract_ts"], "copies", "rec_ids"

@@ -78,7 +78,8 @@ def latest_run(runs: DataFrame, table_label: str, status: str = SUCCEEDED) -> Ru
 
 def counted_rows(log: DataFrame, runs: DataFrame, run_ids: list[str] | None = None) -> DataFrame:
     """Distinct stored rows that count: for a RunID in the run history, only
-    rows stamped at or after the start of its highest attempt.
+    rows stamped at or after the start of its highest attempt. A row whose time
+    cannot be read counts, so that it is never lost.
 
     `run_ids` restricts the read to those runs (pushed to the scan)."""
     if run_ids is not None:
@@ -88,7 +89,7 @@ def counted_rows(log: DataFrame, runs: DataFrame, run_ids: list[str] | None = No
     # share of all stored rows, so a shuffle join on RunID would be skewed.
     since = broadcast_if_small(highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since")))
     kept = log.join(since, "RunID", "left").where(
-        F.col("_dq_since").isNull() | (utc_time_of_text("Run_Timestamp") >= F.col("_dq_since"))
+        F.col("_dq_since").isNull() | F.coalesce(utc_time_of_text("Run_Timestamp") >= F.col("_dq_since"), F.lit(True))
     )
     return kept.select(*VIOLATION_COLUMNS).distinct()
 
@@ -193,7 +194,7 @@ def store_reconciliation(log: DataFrame, runs: DataFrame) -> DataFrame:
     since = broadcast_if_small(highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since")))
     flagged = copies.join(since, "RunID", "left").withColumn(
         "_dq_counts",
-        F.col("_dq_since").isNull() | (utc_time_of_text("Run_Timestamp") >= F.col("_dq_since")),
+        F.col("_dq_since").isNull() | F.coalesce(utc_time_of_text("Run_Timestamp") >= F.col("_dq_since"), F.lit(True)),
     )
     return flagged.groupBy("RunID").agg(
         F.sum("_dq_copies").cast("long").alias("stored_rows"),

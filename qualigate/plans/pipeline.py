@@ -23,6 +23,7 @@ from qualigate.operators.checks import CheckPlan, RunStamp
 from qualigate.operators.keys import file_order_keys
 from qualigate.sources.csv_io import read_csv, write_csv, write_single_csv
 from qualigate.sources.store import RunHistory, ViolationStore
+from qualigate.sources.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +136,7 @@ def incremental_check(
         plan = CheckPlan.build(bindings, records.columns)
         store.write_run(plan.violations(fresh, key, run), run.run_id)
     except Exception as exc:
-        history.record(run.run_id, table_label, attempt, started, "FAILED", str(exc)[:200])
+        history.record(run.run_id, table_label, attempt, started, "FAILED", str(exc))
         raise
     history.record(run.run_id, table_label, attempt, started, "SUCCEEDED")
     return store.read([run.run_id])
@@ -167,6 +168,7 @@ def compact(store: ViolationStore, runs: DataFrame) -> DataFrame:
         for r in summary.where((F.col("repeated_rows") > 0) | (F.col("stale_rows") > 0)).select("RunID").collect()
     ]
     if affected:
+        checkpoint_root(store.spark)
         counted = vlog.counted_rows(store.read(affected), runs, affected).checkpoint(eager=True)
         store.replace_runs(counted, affected)
     return store.read()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from qualigate import CheckPlan
@@ -56,11 +55,11 @@ def test_utc_text_ignores_session_zone(spark):
     assert secs == 1738987377
 
 
-def test_binding_cap_is_enforced(spark):
+def test_bindings_of_other_tables_do_not_stop_a_check(spark):
     schema = "Data_Source_Name string, Application_Name string, Table_Name string, Attribute_Name string, Rules_Applicable string, Action string, Priority string"
-    bindings = spark.createDataFrame([("S", "A", "T", "a", "DQ6", "Reject", str(i)) for i in range(5)], schema)
-    with pytest.raises(ValueError):
-        CheckPlan.build(bindings, ["a"], max_bindings=3)
+    own = spark.createDataFrame([("S", "A", "T", "a", "DQ6", "Reject", str(i % 5)) for i in range(10)], schema)
+    others = spark.range(1_100_000).selectExpr("'S'", "'A'", "'U'", "concat('col', id)", "'DQ6'", "'Reject'", "'1'")
+    assert len(CheckPlan.build(own.unionAll(others), ["a"]).bound) == 5
 
 
 def test_column_names_with_backticks(spark):

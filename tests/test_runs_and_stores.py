@@ -77,9 +77,10 @@ def test_master_merge_is_idempotent_and_keeps_the_latest(spark, scratch):
 def test_history_merged_in_two_batches_equals_one_batch(spark, scratch):
     d = data_dir("sf0.01")
     accepted = jobs.accepted_records(spark, d)
-    cut = accepted.agg(F.expr("percentile_approx(unix_seconds(extract_ts), 0.5)")).first()[0]
-    early = accepted.where(F.unix_seconds("extract_ts") < cut)
-    late = accepted.where(F.unix_seconds("extract_ts") >= cut)
+    # By arrival, so the second batch holds lines extracted before the first's.
+    cut = accepted.agg(F.expr("percentile_approx(unix_seconds(loaded_at), 0.5)")).first()[0]
+    early = accepted.where(F.unix_seconds("loaded_at") < cut)
+    late = accepted.where(F.unix_seconds("loaded_at") >= cut)
     master.merge_history(spark, f"{scratch}/h2", early)
     two = sorted(tuple(r) for r in master.merge_history(spark, f"{scratch}/h2", late).collect())
     one = sorted(tuple(r) for r in master.merge_history(spark, f"{scratch}/h1", accepted).collect())
@@ -90,6 +91,19 @@ def test_history_merged_in_two_batches_equals_one_batch(spark, scratch):
     assert current.where(F.col("n") != 1).count() == 0
 
 
+def test_late_line_splits_an_earlier_version(spark, scratch):
+    import datetime as dt
+
+    # Made-up extract lines of one application: owners A, A, B, then a late B between the two A.
+    lines = [(1, 1, "A"), (2, 3, "A"), (3, 4, "B"), (4, 2, "B")]
+    day = lambda n: dt.datetime(2025, 3, n)
+    rows = [("APP-1", i, day(n), day(10 + i), *[owner if c == "AppOwner" else None for c in master.TRACKED]) for i, n, owner in lines]
+    schema = "AppID string, rec_id long, extract_ts timestamp, loaded_at timestamp, " + ", ".join(f"{c} string" for c in master.TRACKED)
+    master.merge_history(spark, f"{scratch}/late", spark.createDataFrame(rows[:3], schema))
+    merged = master.merge_history(spark, f"{scratch}/late", spark.createDataFrame(rows[3:], schema))
+    assert [r.AppOwner for r in merged.orderBy("valid_from").collect()] == ["A", "B", "A", "B"]
+
+
 def test_exported_report_is_one_ordered_file(spark):
     d = data_dir("sf0.001")
     back = jobs.export_violation_report_csv(spark, d)
