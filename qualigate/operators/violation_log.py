@@ -207,19 +207,20 @@ def store_reconciliation(log: DataFrame, runs: DataFrame) -> DataFrame:
 def violation_age(counted: DataFrame, runs: DataFrame) -> DataFrame:
     """For each violation identity (label, record, attribute, severity) seen
     in a successful run: first and last time seen, in how many runs, and
-    whether the latest successful run of its label still has it.
+    whether the latest successful run of the same table still has it. The run
+    history says which table a run checked; a binding may carry another label.
 
     Counted rows of runs whose highest attempt succeeded are grouped by
     identity (a record carries few identities, so no group is large); the
     latest run per label is a run-history lookup, broadcast after a count."""
     last = highest_attempts(runs)
-    succeeded = broadcast_if_small(last.where(F.col("last_status") == SUCCEEDED).select("RunID"))
+    succeeded = broadcast_if_small(last.where(F.col("last_status") == SUCCEEDED).select("RunID", F.col("Table_Name").alias("_dq_label")))
     latest = broadcast_if_small(
         last.where(F.col("last_status") == SUCCEEDED)
-        .groupBy("Table_Name")
+        .groupBy(F.col("Table_Name").alias("_dq_label"))
         .agg(F.max_by("RunID", "started_at").alias("_dq_latest"))
     )
-    rows = counted.join(succeeded, "RunID", "left_semi").join(latest, "Table_Name", "left")
+    rows = counted.join(succeeded, "RunID").join(latest, "_dq_label", "left")
     seen = utc_time_of_text("Run_Timestamp")
     return rows.groupBy(
         "Table_Name", "Primary_key_val", "Attribute_Name", trim_spaces("Action").alias("severity")
