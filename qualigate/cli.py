@@ -26,7 +26,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--records", required=True, help="CSV extract(s) with a header")
     p.add_argument("--bindings", required=True, help="CSV bindings with a header")
     p.add_argument("--rules", help="CSV rule catalog (read, not used by any check)")
-    p.add_argument("--out", required=True, help="output folder for this run")
+    p.add_argument("--out", required=True, help="output folder, shared by all runs")
     p.add_argument("--key", default="rec_id", help="record key column (read as a long)")
     p.add_argument("--run-id", help="run id (default: the Spark application id)")
     p.add_argument("--run-time", help="run time text yyyy-MM-dd HH:mm:ss (default: now, UTC)")
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.run_time:
         run = RunStamp(run.run_id, args.run_time)
     report = run_check(
-        spark, args.records, args.bindings, RunOutputs.under(args.out), run, args.key, args.rules,
+        spark, args.records, args.bindings, RunOutputs.under(args.out, run.run_id), run, args.key, args.rules,
         multi_line=not args.single_line,
     )
     print(f"run {run.run_id}: {report.count()} violations written under {args.out}")

@@ -191,3 +191,23 @@ def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column
     ledger.write(new, nxt)
     snaps.write(untouched.select(*again.columns).unionByName(again), nxt)
     return snaps.read(nxt).select(*HISTORY_COLUMNS)
+
+
+def load(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID") -> tuple[int, int, int, int, int]:
+    """Merge accepted rows into the master and the history at `root`.
+
+    Returns how many of their applications were new to the master, got another
+    row or kept theirs, and the rows of the master and of the history."""
+    snaps = Snapshots(spark, f"{root}/master")
+    last = snaps.latest()
+    after = merge_master(spark, root, accepted, id_column)
+    before = after.where(F.lit(False)) if last is None else snaps.read(last)
+    rows = before.select("app_key", F.col("rec_id").alias("_dq_old"))
+    touched = keyed_rows(accepted, id_column).select("app_key").distinct()
+    merged = touched.join(after.select("app_key", "rec_id"), "app_key").join(rows, "app_key", "left")
+    changes = merged.agg(
+        F.count(F.when(F.col("_dq_old").isNull(), 1)),
+        F.count(F.when(F.col("_dq_old") != F.col("rec_id"), 1)),
+        F.count(F.when(F.col("_dq_old") == F.col("rec_id"), 1)),
+    ).first()
+    return (*changes, after.count(), merge_history(spark, root, accepted, id_column).count())

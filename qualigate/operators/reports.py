@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from qualigate.functions.expressions import priority_number, quoted, trim_spaces
 from qualigate.operators.checks import CheckPlan, RunStamp
-from qualigate.schemas import AUDIT_COLUMNS, REJECT, REPORT_COLUMNS, WARNING
+from qualigate.schemas import REJECT, REPORT_COLUMNS, WARNING
 
 
 def report_order(priority: str = "Priority", key: str = "Primary_key_val"):
@@ -42,16 +42,6 @@ def violation_report(violations: DataFrame, compat: bool = False) -> DataFrame:
     return violations.orderBy(*order).select(*REPORT_COLUMNS)
 
 
-def violations_of_severity(violations: DataFrame, severity: str) -> DataFrame:
-    """Violations whose action, trimmed of spaces, is `severity`."""
-    return violations.where(trim_spaces("Action") == F.lit(severity))
-
-
-def unrejected_audit(audit: DataFrame) -> DataFrame:
-    """Audit rows without a rejected attribute."""
-    return audit.where(F.col("Rejected_attributes").isNull())
-
-
 def count_violations(violations: DataFrame) -> DataFrame:
     """Violations and distinct records per attribute and trimmed severity, over
     a violation table (such as a stored run)."""
@@ -111,13 +101,6 @@ def audit_report(
     return audit
 
 
-def ordered_audit(audit: DataFrame) -> DataFrame:
-    """Audit rows by record key, then label (NULL first)."""
-    return audit.orderBy(F.col("primary_key_val").asc(), F.col("table_name").asc_nulls_first()).select(
-        *AUDIT_COLUMNS
-    )
-
-
 def accepted_records(plan: CheckPlan, records: DataFrame, compat: bool = False) -> DataFrame:
     """Records without a Reject violation, in their source schema.
 
@@ -137,16 +120,6 @@ def rejected_records(plan: CheckPlan, records: DataFrame) -> DataFrame:
     )
 
 
-def record_flags(plan: CheckPlan, records: DataFrame, *keep: str) -> DataFrame:
-    """Per record: violation counts by severity, kept columns alongside."""
-    return records.select(
-        *[quoted(c) for c in keep],
-        plan.violation_count().alias("_dq_violations"),
-        plan.violation_count(REJECT).alias("_dq_rejects"),
-        plan.violation_count(WARNING).alias("_dq_warnings"),
-    )
-
-
 def record_quality_score(plan: CheckPlan, records: DataFrame, key: str = "rec_id") -> DataFrame:
     """Share of governed attributes holding a value, with violation counts."""
     governed = plan.governed_count()

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualigate.functions.expressions import (
+    quoted,
     render_list,
     trim_spaces,
     utc_time_of_text,
 )
 from qualigate.operators.checks import CheckPlan
-from qualigate.operators.joins import broadcast_if_small
 from qualigate.operators.reports import report_order
 from qualigate.schemas import AUDIT_COLUMNS, REJECT, REPORT_COLUMNS, VIOLATION_COLUMNS, WARNING
 
@@ -76,6 +76,13 @@ def latest_run(runs: DataFrame, table_label: str, status: str = SUCCEEDED) -> Ru
     return found[0] if found else None
 
 
+def latest_run_of_each_label(runs: DataFrame) -> DataFrame:
+    """`Table_Name` and `RunID` of each label's most recent run with a
+    successful attempt."""
+    starts = runs.where(F.col("status") == SUCCEEDED).groupBy("Table_Name", "RunID").agg(F.max("started_at").alias("_dq_at"))
+    return starts.groupBy("Table_Name").agg(F.max(F.struct("_dq_at", "RunID")).alias("_dq_last")).select("Table_Name", F.col("_dq_last.RunID").alias("RunID"))
+
+
 def counted_rows(log: DataFrame, runs: DataFrame, run_ids: list[str] | None = None) -> DataFrame:
     """Distinct stored rows that count: for a RunID in the run history, only
     rows stamped at or after the start of its highest attempt. A row whose time
@@ -85,9 +92,9 @@ def counted_rows(log: DataFrame, runs: DataFrame, run_ids: list[str] | None = No
     if run_ids is not None:
         log = log.where(F.col("RunID").isin(run_ids))
         runs = runs.where(F.col("RunID").isin(run_ids))
-    # One row per run id, broadcast after a count: a run can hold a large
-    # share of all stored rows, so a shuffle join on RunID would be skewed.
-    since = broadcast_if_small(highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since")))
+    # One row per run id, which Spark broadcasts while it is small; in a shuffle
+    # join, adaptive execution splits a run that holds many of the rows.
+    since = highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since"))
     kept = log.join(since, "RunID", "left").where(
         F.col("_dq_since").isNull() | F.coalesce(utc_time_of_text("Run_Timestamp") >= F.col("_dq_since"), F.lit(True))
     )
@@ -162,14 +169,16 @@ def stored_audit(counted: DataFrame, run_id: str, plan: CheckPlan, records: Data
         F.sort_array(F.collect_set(F.when(sev == WARNING, token))).alias("_dq_warn"),
         F.sort_array(F.collect_set(F.when(sev == WARNING, F.col("inComingRule")))).alias("_dq_rules"),
     )
-    passed = records.select(
-        F.col(key).cast("long").alias("Primary_key_val"), plan.passed_tokens().alias("_dq_pass")
-    )
-    joined = groups.join(passed, "Primary_key_val", "left")
+    # The tokens are built after the join, so only for offending records.
+    values = records.select(F.col(key).cast("long").alias("_dq_key"), *[quoted(a) for a in plan.governed if a != key])
+    if key in plan.governed:
+        values = values.withColumn(key, F.col("_dq_key"))
+    named = groups.select(F.col("Primary_key_val").alias("_dq_record"), F.col("Table_Name").alias("_dq_label"), "_dq_rej", "_dq_warn", "_dq_rules")
+    joined = named.join(values, F.col("_dq_record") == F.col("_dq_key"), "left").withColumn("_dq_pass", plan.passed_tokens())
     return joined.select(
         F.lit(run_id).alias("RunId"),
-        F.col("Table_Name").alias("table_name"),
-        F.col("Primary_key_val").alias("primary_key_val"),
+        F.col("_dq_label").alias("table_name"),
+        F.col("_dq_record").alias("primary_key_val"),
         render_list(F.col("_dq_rej")).alias("Rejected_attributes"),
         render_list(F.coalesce("_dq_pass", F.array().cast("array<string>"))).alias("Pass_attribute"),
         render_list(F.col("_dq_warn")).alias("Warning_attributes"),
@@ -191,7 +200,7 @@ def store_reconciliation(log: DataFrame, runs: DataFrame) -> DataFrame:
     One aggregation over distinct rows with their copy counts; the run
     history is small and joined by run id."""
     copies = log.groupBy(*VIOLATION_COLUMNS).agg(F.count(F.lit(1)).alias("_dq_copies"))
-    since = broadcast_if_small(highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since")))
+    since = highest_attempts(runs).select("RunID", F.col("started_at").alias("_dq_since"))
     flagged = copies.join(since, "RunID", "left").withColumn(
         "_dq_counts",
         F.col("_dq_since").isNull() | F.coalesce(utc_time_of_text("Run_Timestamp") >= F.col("_dq_since"), F.lit(True)),
@@ -212,10 +221,10 @@ def violation_age(counted: DataFrame, runs: DataFrame) -> DataFrame:
 
     Counted rows of runs whose highest attempt succeeded are grouped by
     identity (a record carries few identities, so no group is large); the
-    latest run per label is a run-history lookup, broadcast after a count."""
+    latest run per label is a run-history lookup."""
     last = highest_attempts(runs)
-    succeeded = broadcast_if_small(last.where(F.col("last_status") == SUCCEEDED).select("RunID", F.col("Table_Name").alias("_dq_label")))
-    latest = broadcast_if_small(
+    succeeded = last.where(F.col("last_status") == SUCCEEDED).select("RunID", F.col("Table_Name").alias("_dq_label"))
+    latest = (
         last.where(F.col("last_status") == SUCCEEDED)
         .groupBy(F.col("Table_Name").alias("_dq_label"))
         .agg(F.max_by("RunID", "started_at").alias("_dq_latest"))

@@ -459,3 +459,103 @@ SELECT Table_Name, Primary_key_val, Attribute_Name, trim(Action, ' ') AS severit
   min((Run_Timestamp || '+00')::TIMESTAMPTZ) AS first_seen, max((Run_Timestamp || '+00')::TIMESTAMPTZ) AS last_seen,
   count(DISTINCT RunID)::BIGINT AS runs, bool_or(RunID = latest) IS TRUE AS open
 FROM rows GROUP BY 1, 2, 3, 4"""
+
+# ------------------------------------------------------------ host inventory
+def _own_label(table: str, attrs, label: str) -> str:
+    """CTEs of one inventory under its own label: v, governed and passed."""
+    return _BINDINGS_CTE + f""",
+v AS ({_violations(table, attrs, label)}),
+governed AS (SELECT DISTINCT Attribute_Name AS attr FROM bind WHERE Table_Name = '{label}' AND Attribute_Name IN {_in_list(attrs)}),
+passed AS (SELECT c.rec_id, list_sort(list(c.attr || ':' || c.val)) AS toks
+           FROM ({_cells(table, attrs)}) c JOIN governed g ON g.attr = c.attr WHERE c.val IS NOT NULL GROUP BY c.rec_id)"""
+
+
+_HOSTS = _own_label("infra_records", INFRA_ATTRIBUTES, "INFRA_INV_T2")
+
+INFRA_AUDIT_SQL = _with(_HOSTS, _AUDIT_CTE) + "SELECT * FROM audit"
+
+BOTH_INVENTORIES_AUDIT_SQL = (
+    f"SELECT * FROM ({_with(_own_label('app_records', APP_ATTRIBUTES, 'APP_INV_T1'), _AUDIT_CTE)} SELECT * FROM audit)"
+    f" UNION ALL SELECT * FROM ({INFRA_AUDIT_SQL})"
+)
+
+INFRA_RECORDS_WITHOUT_REJECT_SQL = _with(_HOSTS) + f"""
+SELECT r.* FROM infra_records r WHERE r.rec_id NOT IN (SELECT Primary_key_val FROM {_REJECTS})"""
+
+INFRA_RECORDS_WITH_REJECT_SQL = _with(_HOSTS) + f"""
+SELECT r.*, x.reject_attributes FROM infra_records r JOIN {_REJECTS} x ON x.Primary_key_val = r.rec_id"""
+
+HOSTS_WITHOUT_ACCEPTED_APP_SQL = f"""
+WITH hosts AS (SELECT rec_id, HostName, trim(AppID, ' ') AS app_key FROM ({INFRA_RECORDS_WITHOUT_REJECT_SQL})),
+ok AS (SELECT DISTINCT trim(AppID, ' ') AS app_key FROM ({RECORDS_WITHOUT_REJECT_SQL})),
+known AS (SELECT DISTINCT trim(AppID, ' ') AS app_key FROM app_records)
+SELECT *, CASE WHEN coalesce(app_key, '') = '' THEN 'no_id'
+               WHEN app_key IN (SELECT app_key FROM known WHERE app_key IS NOT NULL) THEN 'app_rejected' ELSE 'app_unknown' END AS reason
+FROM hosts WHERE coalesce(app_key, '') = '' OR app_key NOT IN (SELECT app_key FROM ok WHERE app_key IS NOT NULL)"""
+
+# ------------------------------------------------------------ repairs and monthly loads
+REJECTED_RECORD_REPAIRS_SQL = _ACCEPTED_KEYED + f"""
+, bad AS (SELECT rec_id, trim(AppID, ' ') AS app_key, extract_ts FROM app_records
+          WHERE rec_id IN (SELECT Primary_key_val FROM {_REJECTS})),
+fixes AS (SELECT b.rec_id, a.rec_id AS repaired_by, (epoch_us(a.extract_ts) - epoch_us(b.extract_ts)) // 1000000 AS repair_seconds,
+            row_number() OVER (PARTITION BY b.rec_id ORDER BY a.extract_ts, a.loaded_at, a.rec_id) AS rn
+          FROM bad b JOIN acc a ON a.app_key = b.app_key AND a.extract_ts > b.extract_ts)
+SELECT b.*, f.repaired_by, f.repair_seconds FROM bad b LEFT JOIN fixes f ON f.rec_id = b.rec_id AND f.rn = 1"""
+
+MONTHLY_LOADS_SQL = _ACCEPTED_KEYED + f"""
+, loads AS (SELECT date_trunc('month', loaded_at) AS m, count(*) AS lines,
+              count(*) FILTER (WHERE rec_id NOT IN (SELECT Primary_key_val FROM {_REJECTS})) AS accepted FROM app_records GROUP BY 1),
+seen AS (SELECT l.m, a.*, date_trunc('month', a.loaded_at) = l.m AS is_new FROM loads l JOIN acc a ON date_trunc('month', a.loaded_at) <= l.m),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY m, app_key ORDER BY extract_ts DESC, loaded_at DESC, rec_id DESC) AS rn,
+             bool_or(is_new) OVER (PARTITION BY m, app_key) AS touched, bool_and(is_new) OVER (PARTITION BY m, app_key) AS first_seen FROM seen),
+masters AS (SELECT m, count(*) FILTER (WHERE first_seen) AS inserted,
+              count(*) FILTER (WHERE NOT first_seen AND is_new) AS replaced,
+              count(*) FILTER (WHERE touched AND NOT is_new) AS kept, count(*) AS master_rows FROM ranked WHERE rn = 1 GROUP BY m),
+steps AS (SELECT m, row_number() OVER w AS rn, """ + ", ".join(
+    f'"{t}" IS DISTINCT FROM lag("{t}") OVER w AS "c_{t}"' for t in _TRACKED
+) + """ FROM seen WINDOW w AS (PARTITION BY m, app_key ORDER BY extract_ts, loaded_at, rec_id)),
+histories AS (SELECT m, count(*) AS history_rows FROM steps WHERE rn = 1 OR """ + " OR ".join(f'"c_{t}"' for t in _TRACKED) + """ GROUP BY m)
+SELECT l.m::DATE AS load_month, l.lines, l.accepted, coalesce(inserted, 0) AS inserted, coalesce(replaced, 0) AS replaced,
+  coalesce(kept, 0) AS kept, coalesce(master_rows, 0) AS master_rows, coalesce(history_rows, 0) AS history_rows
+FROM loads l LEFT JOIN masters USING (m) LEFT JOIN histories USING (m)"""
+
+# ------------------------------------------------------------ configuration over time
+_BINDING = "Data_Source_Name, Application_Name, Table_Name, Attribute_Name, Rules_Applicable, Action, Priority"
+
+_VERSIONS_CTE = f"""
+pubs AS (SELECT published_at, row_number() OVER (ORDER BY published_at DESC) AS age FROM (SELECT DISTINCT published_at FROM dq_binding_versions)),
+vbind AS (SELECT DISTINCT published_at, {_BINDING} FROM dq_binding_versions),
+vusable AS (SELECT * FROM vbind WHERE trim(Action, ' ') IN ('Reject', 'Warning')
+            AND list_contains(list_transform(string_split(Rules_Applicable, '|'), lambda x: trim(x, ' ')), 'DQ6'))
+"""
+
+BINDING_CHANGES_SQL = _with(_VERSIONS_CTE) + f"""
+, newer AS (SELECT {_BINDING} FROM vbind WHERE published_at = (SELECT published_at FROM pubs WHERE age = 1)),
+older AS (SELECT {_BINDING} FROM vbind WHERE published_at = (SELECT published_at FROM pubs WHERE age = 2)),
+single AS (SELECT *, true AS in_new FROM (SELECT * FROM newer EXCEPT SELECT * FROM older)
+           UNION ALL SELECT *, false FROM (SELECT * FROM older EXCEPT SELECT * FROM newer))
+SELECT *, CASE WHEN bool_or(in_new) OVER w AND NOT bool_and(in_new) OVER w THEN 'changed' WHEN in_new THEN 'added' ELSE 'removed' END AS change
+FROM single WINDOW w AS (PARTITION BY Data_Source_Name, Application_Name, Table_Name, Attribute_Name)"""
+
+BINDING_CHANGE_IMPACT_SQL = _with(_VERSIONS_CTE) + f"""
+, broken AS (SELECT c.rec_id, p.age, u.Attribute_Name, trim(u.Action, ' ') AS severity
+             FROM {_APP_CELLS} c JOIN vusable u ON u.Attribute_Name = c.attr JOIN pubs p USING (published_at) WHERE c.val IS NULL AND p.age <= 2),
+judged AS (SELECT r.rec_id, a.age, count(b.rec_id) AS n,
+             coalesce(list_sort(list(DISTINCT b.Attribute_Name) FILTER (WHERE b.severity = 'Reject')), []) AS rej
+           FROM app_records r CROSS JOIN (VALUES (1), (2)) a(age) LEFT JOIN broken b ON b.rec_id = r.rec_id AND b.age = a.age GROUP BY 1, 2),
+outcomes AS (SELECT *, CASE WHEN len(rej) > 0 THEN 'rejected' WHEN n > 0 THEN 'warned' ELSE 'clean' END AS outcome FROM judged)
+SELECT o.rec_id, o.outcome AS old_outcome, n.outcome AS new_outcome, o.rej AS old_reject_attributes, n.rej AS new_reject_attributes
+FROM outcomes o JOIN outcomes n ON n.rec_id = o.rec_id AND n.age = 1 AND o.age = 2 WHERE o.outcome <> n.outcome"""
+
+VIOLATIONS_IN_FORCE_SQL = _with(_VERSIONS_CTE) + f"""
+, placed AS (SELECT r.rec_id, max(p.published_at) AS published_at FROM app_records r JOIN pubs p ON p.published_at <= r.loaded_at GROUP BY 1)
+SELECT 'run-0001' AS RunID, u.Data_Source_Name, u.Application_Name, u.Table_Name, u.Attribute_Name, 'DQ6' AS inComingRule,
+  c.rec_id AS Primary_key_val, 'null' AS ErrVal, 'ER6' AS ErrCd, u.Action, u.Attribute_Name || ' column has null value' AS ErrMsg,
+  '2025-07-01 00:00:00' AS Run_Timestamp, u.Priority, u.published_at
+FROM {_APP_CELLS} c JOIN placed p ON p.rec_id = c.rec_id
+JOIN vusable u ON u.Attribute_Name = c.attr AND u.published_at = p.published_at WHERE c.val IS NULL"""
+
+STORED_RUN_REPORT_SQL = _with(_COUNTED_CTE) + """
+SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule,
+  Primary_key_val, ErrVal, ErrCd, Action, ErrMsg, Run_Timestamp
+FROM counted WHERE RunID = (SELECT RunID FROM dq_runs GROUP BY RunID ORDER BY count(*) DESC, RunID LIMIT 1)"""

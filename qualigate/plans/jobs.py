@@ -9,13 +9,16 @@ callers pass their own stamp to the operators directly.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from qualigate.functions.rules import DEFAULT_RULES, Rule
 from qualigate.operators import bindings as bnd
-from qualigate.operators import keys, master
+from qualigate.operators import binding_versions as history
+from qualigate.operators import follow_up, keys, master
 from qualigate.operators import profiles as prof
 from qualigate.operators import quality as qual
 from qualigate.operators import reports as rep
@@ -28,6 +31,7 @@ from qualigate.sources.store import RunHistory, ViolationStore
 from qualigate.sources.tables import (
     APP_LABEL,
     APP_RECORDS,
+    BINDING_VERSIONS,
     BINDINGS,
     INFRA_LABEL,
     INFRA_RECORDS,
@@ -186,10 +190,15 @@ def audit_report_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audit_report_all_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit rows of both inventories, each against its own label's bindings."""
     parts = [rep.audit_report(plan, r, REPORT_RUN, RECORD_KEY) for r, plan in _own_label_plans(spark, sf_dir)]
-    # Unordered: a writer that needs record order applies `ordered_audit`.
     return parts[0].unionByName(parts[1])
 
 
+def audit_infra_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Audit of the host records under their own label's bindings, ordered by record."""
+    records, plan = _own_label_plan(spark, sf_dir, INFRA_RECORDS, INFRA_LABEL)
+    return rep.audit_report(plan, records, REPORT_RUN, RECORD_KEY, ordered=True)
+
+
 def accepted_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Application records without a Reject violation, unchanged: the downstream feed."""
     records, plan = app_plan(spark, sf_dir)
@@ -366,17 +375,8 @@ def new_and_resolved_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def latest_run_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored violations of the latest successful run of each label."""
     log, runs = _log(spark, sf_dir)
-    labels = [r["Table_Name"] for r in runs.select("Table_Name").distinct().collect()]
-    pairs = [(label, vlog.latest_run(runs, label)) for label in labels]
-    pairs = [(label, r.run_id) for label, r in pairs if r is not None]
-    if not pairs:
-        return log.where(F.lit(False)).select(*VIOLATION_COLUMNS)
-    counted = vlog.counted_rows(log, runs, sorted({rid for _, rid in pairs}))
-    keep = None
-    for label, rid in pairs:
-        cond = (F.col("Table_Name") == label) & (F.col("RunID") == rid)
-        keep = cond if keep is None else keep | cond
-    return counted.where(keep)
+    latest = vlog.latest_run_of_each_label(runs)
+    return vlog.counted_rows(log.join(latest, ["Table_Name", "RunID"], "left_semi"), runs)
 
 
 def restart_failed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -398,11 +398,20 @@ def stored_violation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vlog.stored_report(counted)
 
 
+def stored_run_report(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+    """Violation report of any stored run, in report order; without `run_id`,
+    of the run that took the most attempts."""
+    log, runs = _log(spark, sf_dir)
+    if run_id is None:
+        most = runs.groupBy("RunID").count().orderBy(F.desc("count"), "RunID").first()
+        run_id = most["RunID"] if most else None
+    return vlog.stored_report(vlog.counted_rows(log, runs, [run_id] if run_id else []))
+
+
 def stored_audit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit of the latest successful application run, from the store and the current records."""
     run_id, counted = _stored_app_run(spark, sf_dir)
     records, plan = app_plan(spark, sf_dir)
-    # Unordered: a writer that needs record order applies `ordered_audit`.
     return vlog.stored_audit(counted, run_id or "", plan, records, RECORD_KEY)
 
 
@@ -464,16 +473,71 @@ def incremental_validate_new_lines(spark: SparkSession, sf_dir: str) -> DataFram
     )
 
 
+def _arrivals(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """Accepted records loaded before the last successful run, and those since."""
+    accepted = accepted_records(spark, sf_dir)
+    last = vlog.latest_run(read_table(spark, sf_dir, RUNS), APP_LABEL)
+    if last is None:
+        return [accepted]
+    since = F.col("loaded_at") >= last.started_at()
+    return [accepted.where(~since), accepted.where(since)]
+
+
 def merge_accepted_into_app_master(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the accepted records into a master kept in the shared work folder."""
+    """Merge the accepted records, as they arrived, into a master kept in the
+    shared work folder."""
     root = fresh_work_path(spark, "app_master")
-    return master.merge_master(spark, root, accepted_records(spark, sf_dir))
+    return [master.merge_master(spark, root, rows) for rows in _arrivals(spark, sf_dir)][-1]
 
 
 def app_master_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the accepted records into a versioned history in the work folder."""
+    """Merge the accepted records, as they arrived, into a versioned history in
+    the work folder."""
     root = fresh_work_path(spark, "app_history")
-    return master.merge_history(spark, root, accepted_records(spark, sf_dir))
+    return [master.merge_history(spark, root, rows) for rows in _arrivals(spark, sf_dir)][-1]
+
+
+def monthly_app_master_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the master and its history month by month, and report what each
+    load changed."""
+    records, plan = app_plan(spark, sf_dir)
+    return pipeline.load_master_by_month(spark, records, plan, fresh_work_path(spark, "monthly_master"))
+
+
+# ------------------------------------------------------------ configuration over time
+def binding_changes(spark: SparkSession, sf_dir: str, new: datetime | None = None, old: datetime | None = None) -> DataFrame:
+    """Bindings added, removed or changed between two published versions, the
+    two latest unless their times are given."""
+    versions = read_table(spark, sf_dir, BINDING_VERSIONS)
+    if new is None and old is None:
+        return history.binding_changes(*history.latest_two(versions))
+    return history.binding_changes(history.version(versions, new), history.version(versions, old))
+
+
+def binding_change_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Application records whose outcome the latest configuration change alters."""
+    new, old = history.latest_two(read_table(spark, sf_dir, BINDING_VERSIONS))
+    return history.change_impact(read_table(spark, sf_dir, APP_RECORDS), new, old, RECORD_KEY)
+
+
+def validate_with_bindings_in_force(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Violations of each application line under the configuration that was in
+    force when it arrived."""
+    versions = read_table(spark, sf_dir, BINDING_VERSIONS)
+    return history.violations_in_force(read_table(spark, sf_dir, APP_RECORDS), versions, REPORT_RUN, RECORD_KEY)
+
+
+# ------------------------------------------------------------ follow-up
+def hosts_without_accepted_app(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted host records whose application has no accepted record."""
+    apps, plan = app_plan(spark, sf_dir)
+    return follow_up.hosts_without_accepted_app(accepted_infra_records(spark, sf_dir), plan, apps)
+
+
+def rejected_record_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected application records with the accepted line that later repaired them."""
+    records, plan = app_plan(spark, sf_dir)
+    return follow_up.rejected_record_repairs(plan, records)
 
 
 # ------------------------------------------------------------ custom rules
@@ -481,8 +545,8 @@ def _outer_spaces(c):
     return c.isNotNull() & (c != F.trim(c))
 
 
-# A caller's rule set: the built-in not-null rule plus `DQ1`, the catalog's
-# format check, defined by this caller as "no leading or trailing spaces".
+# A caller's rule set: the built-in not-null rule plus a predicate of the
+# caller's own, "no leading or trailing spaces", for bindings that list `DQ1`.
 CALLER_RULES = DEFAULT_RULES.with_rule(
     Rule(
         code="DQ1",
@@ -533,7 +597,7 @@ def streaming_hourly_violation_counts(spark: SparkSession, sf_dir: str) -> DataF
     _, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_hourly")
     streams.run_to_end(streams.maintain_table(streams.hourly_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return streams.current_counts(spark, f"{root}/table", streams.HOURLY_KEYS)
 
 
 def streaming_violation_counts_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -541,7 +605,7 @@ def streaming_violation_counts_by_file(spark: SparkSession, sf_dir: str) -> Data
     _, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_files")
     streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return streams.current_counts(spark, f"{root}/table", streams.FILE_KEYS)
 
 
 def violation_store_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,49 +8,54 @@ store and run history.
 
 from __future__ import annotations
 
+import calendar
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualigate.functions.expressions import quoted
 from qualigate.functions.rules import DEFAULT_RULES, RuleSet
+from qualigate.operators import master
 from qualigate.operators import reports as rep
 from qualigate.operators import violation_log as vlog
+from qualigate.operators.bindings import bindings_for_attribute
 from qualigate.operators.checks import CheckPlan, RunStamp
 from qualigate.operators.keys import file_order_keys
+from qualigate.schemas import REJECT
 from qualigate.sources.csv_io import read_csv, write_csv, write_single_csv
-from qualigate.sources.store import RunHistory, ViolationStore
-from qualigate.sources.workspace import checkpoint_root
+from qualigate.sources.store import RunHistory, ViolationStore, partition_dir
+from qualigate.sources.workspace import checkpoint_root, temporary_work_path
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """Where one run writes: the store root, three report folders, the
-    quarantine and the run's columnar copy of its input."""
+    """Where one run writes: the store shared by all runs, its own three
+    reports and its quarantine."""
 
     store: str
     violation_report: str
     audit_report: str
     accepted_records: str
-    staged_records: str
     quarantine: str
 
     @staticmethod
-    def under(root: str) -> RunOutputs:
-        """The standard layout under one run folder."""
+    def under(root: str, run_id: str) -> RunOutputs:
+        """The standard layout: one store for all runs, and a folder for the
+        reports of each run."""
         root = root.rstrip("/")
+        own = f"{root}/reports/{partition_dir(run_id)}"
         return RunOutputs(
             f"{root}/violations",
-            f"{root}/violation_report.csv",
-            f"{root}/audit_report.csv",
-            f"{root}/accepted_records.csv",
-            f"{root}/staged_records",
-            f"{root}/quarantine",
+            f"{own}/violation_report.csv",
+            f"{own}/audit_report.csv",
+            f"{own}/accepted_records.csv",
+            f"{own}/quarantine",
         )
 
 
@@ -73,20 +78,40 @@ def run_check(
 
     Every CSV column is read as text; `key` is read back as a long, and when
     the extract has no such column the lines are numbered 1..N in file and
-    line order (the generated key is not written to the accepted records). The rule
+    line order (the generated key is not written to the accepted records). A key
+    that is not a whole number stops the run before it writes anything. The rule
     catalog, when given, is read but changes no result. Rerunning the same run
     id replaces that run's stored rows and the reports. Returns the stored
     violation report of the run.
     """
-    # The extract is parsed once into a columnar copy in the run folder; the
-    # store and the three reports read that copy, each only the columns it needs.
+    # The extract is parsed once into a columnar copy; the store and the
+    # reports read that copy, each only the columns it needs.
     extract = read_csv(spark, records_path, multi_line=multi_line)
     source_columns = list(extract.columns)
     if key not in source_columns:
         # No key in the extract: number the lines 1..N in file and line order.
         extract = file_order_keys(extract, key)
-    extract.write.mode("overwrite").parquet(outputs.staged_records)
-    records = spark.read.parquet(outputs.staged_records)
+    else:
+        bad = quoted(key).isNotNull() & quoted(key).try_cast("long").isNull()
+        message = F.concat(F.lit(f"record key {key} is not a whole number: "), quoted(key))
+        extract = extract.withColumn(key, F.when(bad, F.raise_error(message)).otherwise(quoted(key)))
+    with temporary_work_path(spark, "extract") as copy:
+        extract.write.parquet(copy)
+        return _write_outputs(spark, spark.read.parquet(copy), source_columns, bindings_path, outputs, run, key, rules_path, rules)
+
+
+def _write_outputs(
+    spark: SparkSession,
+    records: DataFrame,
+    source_columns: list[str],
+    bindings_path: str,
+    outputs: RunOutputs,
+    run: RunStamp,
+    key: str,
+    rules_path: str | None,
+    rules: RuleSet,
+) -> DataFrame:
+    """Check the records of a run, store its violations and write its reports."""
     bindings = read_csv(spark, bindings_path)
     if rules_path is not None:
         catalog = read_csv(spark, rules_path)
@@ -157,6 +182,42 @@ def rerun(
     return store.read()
 
 
+def recheck_attribute(records: DataFrame, bindings: DataFrame, store: ViolationStore, run: RunStamp, attribute: str, key: str = "rec_id") -> DataFrame:
+    """Check one attribute again and replace only its stored violations of
+    `run`. Returns the whole store afterwards; a second call changes nothing."""
+    plan = CheckPlan.build(bindings_for_attribute(bindings, attribute), records.columns)
+    others = store.read([run.run_id]).where(~F.col("Attribute_Name").eqNullSafe(attribute))
+    checkpoint_root(store.spark)
+    # The rows to keep are read before their folder is replaced.
+    rows = others.unionByName(plan.violations(records, key, run)).checkpoint(eager=True)
+    store.write_run(rows, run.run_id)
+    return store.read()
+
+
+def load_master_by_month(spark: SparkSession, records: DataFrame, plan: CheckPlan, root: str) -> DataFrame:
+    """Merge the accepted records into the master and the history under `root`,
+    one calendar month (UTC) of arrival after the other.
+
+    Returns one row for each month: its lines and accepted lines, the
+    applications it inserted, replaced or kept, and the rows of both tables
+    after it."""
+    month = F.trunc(F.to_utc_timestamp("loaded_at", F.current_timezone()), "month")
+    accepted = F.count(F.when(~plan.any_failure(REJECT), 1))
+    months = records.groupBy(month.alias("load_month")).agg(F.count("*").alias("lines"), accepted.alias("accepted"))
+    report = []
+    # One row for each calendar month reaches the driver.
+    for load in months.where("load_month IS NOT NULL").orderBy("load_month").collect():
+        first = load["load_month"]
+        after = (first + timedelta(days=31)).replace(day=1)
+        start, end = (F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple()))) for day in (first, after))
+        loaded = records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        arrived = rep.accepted_records(plan, loaded)
+        report.append((*load, *master.load(spark, root, arrived)))
+    return spark.createDataFrame(
+        report, "load_month date, lines long, accepted long, inserted long, replaced long, kept long, master_rows long, history_rows long"
+    )
+
+
 def compact(store: ViolationStore, runs: DataFrame) -> DataFrame:
     """Reduce the store to its counted rows: no exact repeats, no rows of
     stopped attempts. Only runs that hold such rows are rewritten; their

@@ -26,8 +26,6 @@ BINDING_COLUMNS = LABEL_COLUMNS + (
     "Priority",
 )
 
-BINDING_SCHEMA = StructType([StructField(c, StringType(), True) for c in BINDING_COLUMNS])
-
 # Severities a binding may carry, after its action is trimmed of spaces.
 REJECT = "Reject"
 WARNING = "Warning"
@@ -76,14 +74,6 @@ AUDIT_SCHEMA = StructType(
     ]
 )
 
-PASSED_SCHEMA = StructType(
-    [
-        StructField("ID", LongType(), True),
-        StructField("pass_attribute", ArrayType(StringType()), True),
-        StructField("Primary_key_val", LongType(), True),
-    ]
-)
-
 # Columns every inventory extract carries in front of its attributes.
 RECORD_META_COLUMNS = ("rec_id", "src_file", "src_line", "extract_ts", "loaded_at")
 

@@ -31,7 +31,8 @@ RUN_SCHEMA = StructType(
 )
 
 
-def _partition_dir(run_id: str) -> str:
+def partition_dir(run_id: str) -> str:
+    """The folder name of one run."""
     # Same escaping as Spark's partition folders, so discovery reads it back.
     return "RunID=" + url_quote(run_id, safe="-_.~ ")
 
@@ -63,7 +64,7 @@ class ViolationStore:
         # Violations are produced per scan task; a rebalance lets adaptive
         # execution write files of a useful size instead of one small file per
         # task (it shuffles only the narrow violation rows).
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.root}/{_partition_dir(run_id)}")
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.root}/{partition_dir(run_id)}")
 
     def replace_runs(self, rows: DataFrame, run_ids: list[str]) -> None:
         """Replace the stored rows of exactly `run_ids` with `rows` (which
@@ -74,6 +75,7 @@ class ViolationStore:
         (
             rows.where(F.col("RunID").isin(run_ids))
             .select(*VIOLATION_COLUMNS)
+            .hint("rebalance", "RunID")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("RunID")
@@ -88,7 +90,9 @@ class ViolationStore:
     def replace_all(self, rows: DataFrame) -> None:
         """Rewrite the whole store from `rows`, which must not depend on the
         store's own files (checkpoint them first)."""
-        rows.select(*VIOLATION_COLUMNS).write.mode("overwrite").partitionBy("RunID").parquet(self.root)
+        # Rows of one run come together, so each run gets few files.
+        rows = rows.select(*VIOLATION_COLUMNS).hint("rebalance", "RunID")
+        rows.write.mode("overwrite").partitionBy("RunID").parquet(self.root)
 
 
 class RunHistory:
@@ -121,5 +125,5 @@ class RunHistory:
         ended = None if status == "RUNNING" else datetime.now(timezone.utc)
         row = [(table_name, started_at, ended, status, note)]
         schema = StructType([f for f in RUN_SCHEMA.fields if f.name not in ("RunID", "attempt")])
-        folder = f"{self.path}/{_partition_dir(run_id)}/attempt={attempt}"
+        folder = f"{self.path}/{partition_dir(run_id)}/attempt={attempt}"
         self.spark.createDataFrame(row, schema).write.mode("overwrite").parquet(folder)

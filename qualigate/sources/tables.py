@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 APP_RECORDS = "app_records"
 INFRA_RECORDS = "infra_records"
 BINDINGS = "dq_bindings"
+BINDING_VERSIONS = "dq_binding_versions"
 RULE_CATALOG = "dq_rule_catalog"
 RUNS = "dq_runs"
 VIOLATION_LOG = "violation_log"

@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def temporary_work_path(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new path for data that only this block needs; removed at its end."""
+    path = fresh_work_path(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -16,6 +16,8 @@ checkpoint folder so that a restart neither repeats nor loses rows:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,13 +28,15 @@ from qualigate.operators.checks import CheckPlan, RunStamp
 from qualigate.schemas import REJECT, WARNING
 
 
-def record_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files of one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
+def record_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files under `path` as a stream of records."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
@@ -72,12 +76,9 @@ def route_records(plan: CheckPlan, stream: DataFrame, accepted_sink: str, quaran
     sinks, so a replay after a failure rewrites rather than duplicates."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rep.accepted_records(plan, batch).write.mode("overwrite").parquet(f"{accepted_sink}/batch={batch_id}")
-            rep.rejected_records(plan, batch).write.mode("overwrite").parquet(f"{quarantine_sink}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        # Reading the batch's files twice is cheaper than keeping whole records.
+        rep.accepted_records(plan, batch).write.mode("overwrite").parquet(f"{accepted_sink}/batch={batch_id}")
+        rep.rejected_records(plan, batch).write.mode("overwrite").parquet(f"{quarantine_sink}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -115,6 +116,10 @@ def hourly_counts(plan: CheckPlan, stream: DataFrame, watermark: str | None = No
     ).select(F.col("_dq_w.start").alias("window_start"), "Attribute_Name", "severity", "violations", "records")
 
 
+HOURLY_KEYS = ("window_start", "Attribute_Name", "severity")
+FILE_KEYS = ("src_file",)
+
+
 def file_counts(plan: CheckPlan, stream: DataFrame) -> DataFrame:
     """Running lines, rejected, warning-only and clean lines per source file."""
     rej = plan.any_failure(REJECT)
@@ -128,15 +133,25 @@ def file_counts(plan: CheckPlan, stream: DataFrame) -> DataFrame:
 
 
 def maintain_table(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the complete current counts in a Parquet folder, rewritten after
-    every batch from the aggregation state."""
+    """Keep running counts in a Parquet table that `current_counts` reads.
+
+    Each batch adds a folder with the counts that it changed, so earlier ones
+    stay readable, and a batch replayed after a failure replaces its own."""
+    # A table without counts yet is empty, not missing.
+    empty = counts.sparkSession.createDataFrame([], counts.schema)
+    empty.write.mode("ignore").parquet(f"{table}/batch=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch replayed after a failure rewrites the whole table again.
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def current_counts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest counts of each key of a table kept by `maintain_table`."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_dq_v"))
+    return newest.select(*keys, *[F.col(f"_dq_v.{c}").alias(c) for c in values])

@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("app_records", "infra_records", "dq_bindings", "dq_rule_catalog", "dq_runs", "violation_log")
+TABLES = ("app_records", "infra_records", "dq_bindings", "dq_binding_versions", "dq_rule_catalog", "dq_runs", "violation_log")
 
 
 def data_dir(name: str) -> str:

@@ -68,6 +68,17 @@ CASES = {
     "streaming_accepted_records": (jobs.streaming_accepted_records, ref.RECORDS_WITHOUT_REJECT_SQL),
     "streaming_hourly_violation_counts": (jobs.streaming_hourly_violation_counts, ref.HOURLY_VIOLATION_COUNTS_SQL),
     "streaming_violation_counts_by_file": (jobs.streaming_violation_counts_by_file, ref.VIOLATION_COUNTS_BY_FILE_SQL),
+    "audit_infra_report": (jobs.audit_infra_report, ref.INFRA_AUDIT_SQL),
+    "audit_report_all_tables": (jobs.audit_report_all_tables, ref.BOTH_INVENTORIES_AUDIT_SQL),
+    "accepted_infra_records": (jobs.accepted_infra_records, ref.INFRA_RECORDS_WITHOUT_REJECT_SQL),
+    "rejected_infra_records": (jobs.rejected_infra_records, ref.INFRA_RECORDS_WITH_REJECT_SQL),
+    "hosts_without_accepted_app": (jobs.hosts_without_accepted_app, ref.HOSTS_WITHOUT_ACCEPTED_APP_SQL),
+    "rejected_record_repairs": (jobs.rejected_record_repairs, ref.REJECTED_RECORD_REPAIRS_SQL),
+    "monthly_app_master_load": (jobs.monthly_app_master_load, ref.MONTHLY_LOADS_SQL),
+    "binding_changes": (jobs.binding_changes, ref.BINDING_CHANGES_SQL),
+    "binding_change_impact": (jobs.binding_change_impact, ref.BINDING_CHANGE_IMPACT_SQL),
+    "validate_with_bindings_in_force": (jobs.validate_with_bindings_in_force, ref.VIOLATIONS_IN_FORCE_SQL),
+    "stored_run_report": (jobs.stored_run_report, ref.STORED_RUN_REPORT_SQL),
 }
 
 

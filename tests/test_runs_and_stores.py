@@ -6,6 +6,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from qualigate import CheckPlan, RunStamp
@@ -170,7 +172,7 @@ def test_stream_routing_and_counts_match_batch(spark, scratch):
     assert quar.count() == rep.rejected_records(plan, records).count()
     stream = streams.record_stream(spark, src, records.schema, max_files_per_trigger=1)
     streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{scratch}/t", f"{scratch}/ck2"))
-    got = {r.src_file: (r.lines, r.rejected, r.warned_only, r.clean) for r in spark.read.parquet(f"{scratch}/t").collect()}
+    got = {r.src_file: (r.lines, r.rejected, r.warned_only, r.clean) for r in streams.current_counts(spark, f"{scratch}/t", streams.FILE_KEYS).collect()}
     assert sum(v[0] for v in got.values()) == records.count()
     assert all(v[0] == v[1] + v[2] + v[3] for v in got.values())
 
@@ -192,7 +194,7 @@ def test_hourly_counts_survive_a_restart(spark, scratch):
     run()
     late.write.parquet(f"{src}/part2")
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/table").collect())
+    got = sorted(tuple(r) for r in streams.current_counts(spark, f"{scratch}/table", streams.HOURLY_KEYS).collect())
     want = sorted(tuple(r) for r in streams.hourly_counts(plan, records).collect())
     assert got == want
 
@@ -226,7 +228,7 @@ def test_command_line_run(spark, scratch, capsys):
     code = main(["--records", f"{scratch}/rec.csv", "--bindings", f"{scratch}/bind.csv", "--out", f"{scratch}/out",
                  "--run-id", "cli-1", "--run-time", "2025-07-01 00:00:00", "--single-line"], spark)
     assert code == 0 and "2 violations" in capsys.readouterr().out
-    accepted = csv_io.read_csv(spark, f"{scratch}/out/accepted_records.csv").collect()
+    accepted = csv_io.read_csv(spark, f"{scratch}/out/reports/RunID=cli-1/accepted_records.csv").collect()
     assert sorted(r.rec_id for r in accepted) == ["2", "3"]
 
 
@@ -265,7 +267,7 @@ def test_keyless_extract_is_numbered_in_file_order(spark, scratch):
     with open(f"{scratch}/bind.csv", "w") as fh:
         fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\n")
         fh.write("S,A,T,a,DQ6,Reject,1\nS,A,T,b,DQ6,Warning,2\n")
-    out = pipeline.RunOutputs.under(f"{scratch}/out")
+    out = pipeline.RunOutputs.under(f"{scratch}/out", "k")
     report = pipeline.run_check(spark, f"{scratch}/in", f"{scratch}/bind.csv", out, RunStamp("k", "2025-07-01 00:00:00"), key="ID")
     got = sorted((r.Primary_key_val, r.Attribute_Name) for r in report.collect())
     assert got == [(1, "b"), (2, "b"), (3, "a"), (4, "a"), (4, "b")]
@@ -320,3 +322,53 @@ def test_table_stream_reads_a_file_or_a_folder(spark, scratch):
         ).trigger(availableNow=True).start()
         streams.run_to_end(query)
         assert spark.read.parquet(f"{scratch}/out{i}").count() == records.count()
+
+
+def _write_extract(folder, records):
+    """A made-up extract and bindings that reject a missing `a`."""
+    with open(f"{folder}/rec.csv", "w") as fh:
+        fh.write("rec_id,a\n" + records)
+    with open(f"{folder}/bind.csv", "w") as fh:
+        fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\nS,A,T,a,DQ6,Reject,1\n")
+    return f"{folder}/rec.csv", f"{folder}/bind.csv"
+
+
+def test_two_runs_under_one_root_keep_both_reports(spark, scratch):
+    kept = {}
+    for run_id, records in (("r1", "1,\n"), ("r2", "1,x\n2,\n"), ("r2", "3,\n")):
+        out = pipeline.RunOutputs.under(f"{scratch}/out", run_id)
+        pipeline.run_check(spark, *_write_extract(scratch, records), out, RunStamp(run_id, "2025-07-01 00:00:00"))
+        kept[run_id] = out
+    keys = {run: [r.Primary_key_val for r in csv_io.read_csv(spark, out.violation_report).collect()] for run, out in kept.items()}
+    assert keys == {"r1": ["1"], "r2": ["3"]}
+
+
+def test_key_that_is_no_number_stops_a_run_before_it_writes(spark, scratch):
+    out = pipeline.RunOutputs.under(f"{scratch}/out", "r1")
+    with pytest.raises(Exception, match="record key rec_id is not a whole number: K-1"):
+        pipeline.run_check(spark, *_write_extract(scratch, "1,x\nK-1,\n"), out, RunStamp("r1", "2025-07-01 00:00:00"))
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_violation_under_another_label_is_open_while_its_run_is_the_latest(spark):
+    from qualigate.operators.violation_log import violation_age
+    from qualigate.schemas import VIOLATION_SCHEMA
+
+    # Made-up history: both runs checked table T; the binding carries label X.
+    runs = spark.sql(
+        "SELECT * FROM VALUES ('r1', 'T', 1, TIMESTAMP '2025-01-01', 'SUCCEEDED'), ('r2', 'T', 1, TIMESTAMP '2025-02-01', 'SUCCEEDED')"
+        " AS t(RunID, Table_Name, attempt, started_at, status)"
+    )
+    row = lambda run, key: (run, "S", "A", "X", "a", "DQ6", key, "null", "ER6", "Reject", "m", "2025-02-01 00:00:10", "1")
+    ages = violation_age(spark.createDataFrame([row("r1", 1), row("r1", 2), row("r2", 2)], VIOLATION_SCHEMA), runs)
+    assert {r.Primary_key_val: r.open for r in ages.collect()} == {1: False, 2: True}
+
+
+def test_repeating_a_monthly_load_changes_nothing(spark, scratch):
+    d = data_dir("sf0.001")
+    records = spark.read.parquet(f"{d}/app_records.parquet").where("loaded_at < '2025-03-01'")
+    plan = CheckPlan.build(spark.read.parquet(f"{d}/dq_bindings.parquet"), records.columns)
+    first = pipeline.load_master_by_month(spark, records, plan, scratch).collect()
+    again = pipeline.load_master_by_month(spark, records, plan, scratch).collect()
+    assert all((r.inserted, r.replaced) == (0, 0) for r in again)
+    assert {(r.master_rows, r.history_rows) for r in again} == {(first[-1].master_rows, first[-1].history_rows)}
