@@ -76,17 +76,19 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words, which are kept while there is room."""
-        parts = []
+        stems, tails = [], []
         for word in words:
             # Up to U+00FF every letter has one small letter; "<|" may open a
             # special token, whose case counts.
-            small = word.lower() if word and max(word) <= "\xff" and "<|" not in word else ""
+            small = word.lower() if (word.isascii() or max(word) <= "\xff") and "<|" not in word else ""
             stem = small.rstrip(_PUNCTUATION)
             plain = stem and stem[-1].isascii() and stem[-1].isalnum()
-            parts.append((stem, small[len(stem) :]) if plain else (small or word, ""))
-        ids = {w: self.known[w] for pair in parts for w in pair if w in self.known}
-        ids.update(self._encode_words(list({w for pair in parts for w in pair} - ids.keys())))
-        new = {word: ids[stem] + ids[tail] for word, (stem, tail) in zip(words, parts)}
+            stems.append(stem if plain else small or word)
+            tails.append(small[len(stem) :] if plain else "")
+        wanted = {*stems, *tails}
+        ids = {w: self.known[w] for w in wanted if w in self.known}
+        ids.update(self._encode_words(list(wanted - ids.keys())))
+        new = {word: ids[stem] + ids[tail] for word, stem, tail in zip(words, stems, tails)}
         if len(self.known) < _CACHED_WORDS:
             self.known.update(ids)
             self.known.update(new)
@@ -112,13 +114,9 @@ class WordEncoder:
         # The end id is one more word, put after the words of each text.
         table.append(np.array([END_ID], np.int32).tobytes())
         order = np.insert(of_word, np.cumsum(per_text), len(table) - 1)
-        sizes = np.array([len(x) // 4 for x in table], np.int64)
-        first = np.r_[0, np.cumsum(sizes)]
-        n = sizes[order]
-        upto = np.cumsum(n)
-        shift = (first[order] - upto + n).astype(np.int32)
-        ids = np.frombuffer(b"".join(table), np.int32)[np.repeat(shift, n) + np.arange(upto[-1], dtype=np.int32)]
-        return ids, np.diff(np.r_[0, upto[np.cumsum(per_text + 1) - 1]])
+        _, offsets, data = pa.array(table, pa.large_binary()).take(pa.array(order)).buffers()
+        upto = np.frombuffer(offsets, np.int64)[np.cumsum(per_text + 1)] // 4
+        return np.frombuffer(data, np.int32)[: upto[-1]], np.diff(np.r_[0, upto])
 
 
 @lru_cache(maxsize=2)
