@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from qualigate.llm.common import checkpointed
 from qualigate.llm.components import connected_components
 from qualigate.llm.shingles import mixed, shingle_sets
 from qualigate.llm.text_bytes import pieces
+from qualigate.sources.workspace import temporary_work_path
 
 WORDS = 5
 SIMILARITY = 0.75
@@ -124,25 +126,35 @@ def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sized.mapInArrow(run, "a long, b long, text_a long, text_b long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs `a`, `b` whose full sets reach the wanted similarity."""
-    side = lambda s: docs.select(F.col("doc_id").alias(s), F.xxhash64("text").alias(f"text_{s}"), F.col("text").alias(f"full_{s}"))
-    both = pairs.join(side("b"), ["b", "text_b"]).join(side("a"), ["a", "text_a"]).select("a", "b", "text_a", "full_a", "full_b")
+def _texts_in_bands(members: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """`id`, `text_hash` and `text` of the texts that share a band."""
+    wanted = members.select("id").distinct().join(texts.select("id", "text_hash"), "id")
+    whole = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    return whole.join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+
+
+def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` whose full sets reach the wanted similarity.
+
+    `full` holds the texts. Each `a` meets its partners in groups of bounded
+    size, so one text with very many partners spreads over tasks."""
+    groups = pairs.groupBy("a", "text_a").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("groups"))
+    partners = pairs.join(groups, ["a", "text_a"]).select("a", F.pmod(F.xxhash64("b"), "groups").alias("group"), F.col("b").alias("id"), F.col("text_b").alias("text_hash"))
+    firsts = groups.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"), F.col("a").alias("id"), F.col("text_a").alias("text_hash"))
+    met = partners.unionAll(firsts).join(full, ["id", "text_hash"]).select("a", "group", "id", "text").repartition("a", "group").sortWithinPartitions("a", "group", F.col("id") != F.col("a"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "full_b"):
-            # Pairs of one `a` come together, so its set is made once.
-            runs = batch.column("text_a").to_numpy()
-            new = np.r_[True, runs[1:] != runs[:-1]]
-            first = shingle_sets(batch.column("full_a").filter(pa.array(new)), WORDS)
+        x = np.empty(0, np.uint64)
+        for batch in pieces(batches):
             keep = []
-            for i, y in zip(np.cumsum(new) - 1, shingle_sets(batch.column("full_b"), WORDS)):
-                x = first[i]
+            for first, y in zip(pc.equal(batch.column("a"), batch.column("id")).to_pylist(), shingle_sets(batch.column("text"), WORDS)):
+                if first:
+                    x = y
                 shared = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * shared >= round(100 * SIMILARITY) * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+                keep.append(not first and 100 * shared >= round(100 * SIMILARITY) * (len(x) + len(y) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("id")], ["a", "b"]).filter(pa.array(keep))
 
-    return both.mapInArrow(run, "a long, b long")
+    return met.mapInArrow(run, "a long, b long")
 
 
 def _families(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -171,7 +183,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links_in_families(families: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_in_families(families: DataFrame, full: DataFrame) -> DataFrame:
     """Links `a`, `b` between the components of each family.
 
     All texts of a family are compared, in blocks of bounded size: a task gets
@@ -179,9 +191,9 @@ def _links_in_families(families: DataFrame, texts: DataFrame, docs: DataFrame) -
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
     placed = families.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    # Two blocks together are compared within each as well.
+    paired = paired.where((F.col("blocks") == 1) | (F.col("own") != F.col("with")))
     keyed = paired.select("family", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "id", "part")
-    wanted = families.select("id").distinct().join(texts.select("id", "text_hash"), "id")
-    full = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text").join(wanted, ["id", "text_hash"])
 
     def run(group: pa.Table) -> pa.Table:
         ids, first = np.unique(group.column("id").to_numpy(), return_index=True)
@@ -195,7 +207,7 @@ def _links_in_families(families: DataFrame, texts: DataFrame, docs: DataFrame) -
         _, one = np.unique(np.column_stack([part[a], part[b]]), axis=0, return_index=True)
         return pa.table({"a": pa.array(ids[a[one]]), "b": pa.array(ids[b[one]])})
 
-    return keyed.join(full, "id").groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
+    return keyed.join(full.select("id", "text"), "id").groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -220,9 +232,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     # Each text is compared with the first one of its bands. That joins almost
     # every group; what could still join two groups is compared in full.
     pairs = members.where("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    components = connected_components(confirmed(checkpointed(_likely(pairs, texts)), docs))
-    more = _links_in_families(checkpointed(_families(members, components)), texts, docs)
-    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
+    with temporary_work_path(docs.sparkSession, "similar-texts") as path:
+        # Only these texts are moved again, so the corpus is shuffled once.
+        _texts_in_bands(members, texts, docs).write.parquet(path)
+        full = docs.sparkSession.read.schema("id long, text_hash long, text string").parquet(path)
+        components = connected_components(confirmed(checkpointed(_likely(pairs, texts)), full))
+        more = _links_in_families(checkpointed(_families(members, components)), full)
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     named = texts.join(components, texts["id"] == components["node"], "left")
     classes = named.select("n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     result = sketched.drop("sketch").join(classes, ["n_shingles", "set_a", "set_b"], "left")
