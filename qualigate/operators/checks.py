@@ -9,8 +9,8 @@ columns.
 
 Violations carry the lineage labels of their binding. Each failing cell
 yields a small (check id, error value) pair inside the scan; the labels are
-attached by a broadcast join with the compiled binding table, whose row count
-is known from the collect and capped.
+attached by a broadcast join with the compiled binding table, which holds
+only the bindings of the checked table's columns.
 """
 
 from __future__ import annotations
