@@ -31,9 +31,9 @@ PATTERN = re.compile(
     r"|(?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})"
+    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}|[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4})"
     r")(?![\w])"
-    r"|(?P<plus>\+1[ .-]?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-]?)[2-9]\d\d[ .-]?\d{4})(?!\w)",
+    r"|(?P<plus>\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4})(?!\w)",
     re.ASCII,
 )
 
@@ -151,11 +151,13 @@ class Pseudonymiser:
     def phone(self, value: str) -> str:
         digits = re.sub(r"\D", "", value)
         head, number = digits[:-10], digits[-10:]
-        area, exchange, line = int(number[:3]) - 200, int(number[3:6]) - 200, int(number[6:])
-        x = self.permute((area * 800 + exchange) * 10_000 + line, 800 * 800 * 10_000, "phone")
+        area, exchange, line = int(number[:3]), int(number[3:6]), int(number[6:])
+        # Codes under 200 stay under 200, so the pseudonym is found as well.
+        (low_a, size_a), (low_e, size_e) = ((200, 800) if code >= 200 else (0, 200) for code in (area, exchange))
+        x = self.permute(((area - low_a) * size_e + exchange - low_e) * 10_000 + line, size_a * size_e * 10_000, "phone")
         x, line = divmod(x, 10_000)
-        area, exchange = divmod(x, 800)
-        return _refill(value, f"{head}{area + 200}{exchange + 200}{line:04}")
+        area, exchange = divmod(x, size_e)
+        return _refill(value, f"{head}{area + low_a:03}{exchange + low_e:03}{line:04}")
 
     def __call__(self, text: str) -> tuple[str, Counter]:
         """The new text, and how many values of each kind were replaced."""
@@ -182,7 +184,9 @@ def pseudonymise(docs: DataFrame, key: str, backwards: bool = False) -> DataFram
 
     Numbers and dates are replaced only if they are valid: cards by their check
     digit, dates by the calendar, addresses and social security numbers by
-    their ranges. `backwards` restores the values with the same key.
+    their ranges. Phone numbers may have any area code after +1 or in brackets;
+    elsewhere area code and exchange must start with 2 to 9. `backwards`
+    restores the values with the same key.
 
     - A missing text stays missing, an empty one empty.
     - Repeated rows stay; each row is handled by itself.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 
-from qualigate.llm.pseudonyms import Permutation, luhn_digit, pseudonymise
+from qualigate.llm.pseudonyms import Permutation, Pseudonymiser, luhn_digit, pseudonymise
 
 VALUES = {
     "card": "4539 1488 0343 6467",
@@ -44,6 +44,16 @@ def test_values_change_within_their_format(documents):
     assert back == dict(rows)
 
 
+def test_phone_numbers_with_any_area_code():
+    there, back = Pseudonymiser(b"k"), Pseudonymiser(b"k", backwards=True)
+    for value in ("+1 (017) 555-7713", "(132) 555-1352", "+1 171 555 2028", "+10175557713", "(555) 123-4567", "+1 (000) 000-0000"):
+        new, found = there(f"call {value}.")
+        assert found == {"phone": 1} and value not in new
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"call {value}.")
+        assert back(new)[0] == f"call {value}."
+    assert there("rows 017 555 7713")[0] == "rows 017 555 7713"
+
+
 def test_invalid_values_and_odd_rows_stay(documents):
     rows = [(1, "4539 1488 0343 6468 2021-02-30 999.1.1.1 000-12-3456 version 2.0.1 a@b"), (2, None), (3, ""), (4, "x" * 300_000), (4, "x" * 300_000), (None, "n")]
     got = [(r.doc_id, r.text) for r in pseudonymise(documents(rows), "k").collect()]
