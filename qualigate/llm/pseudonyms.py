@@ -23,15 +23,22 @@ _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _CACHE_SIZE = 100_000
 
+_EMAIL = r"[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])"
+_IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"
+_DATE = r"(?:(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})"
+_SSN = r"\d{3}-\d\d-\d{4}"
+_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}|[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4}"
+_GROUPED_CARD = r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5})(?!\w)"
+# A card may run on into short numbers behind it, but not into other data. A
+# short number in front of a card is no part of it.
+_GAP = rf"[ -](?!(?:{_IP}|{_DATE}|{_SSN}|{_PHONE})(?!\w)|{_EMAIL})"
+_CARD = rf"(?=\d[\d -]{{12}})(?!\d{{1,3}}[ -](?:{_GROUPED_CARD}|\d{{13,19}}(?!\w)))\d(?:(?:{_GAP})?\d){{12}}(?:(?:{_GAP}(?!{_GROUPED_CARD}))?\d){{0,6}}"
+
 PATTERN = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
+    rf"(?P<email>(?<![\w.+-]){_EMAIL})"
     r"|(?<![\w.])(?:"
     r"(?P<key>(?=[0-9a-f]*\d)(?=[0-9a-f]*[a-f])[0-9a-f]{32,128})"
-    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.\d)"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})"
-    r"|(?P<ssn>\d{3}-\d\d-\d{4})"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}|[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4})"
+    rf"|(?P<ip>{_IP})|(?P<date>{_DATE})|(?P<ssn>{_SSN})|(?P<phone>{_PHONE})|(?P<card>{_CARD})"
     r")(?![\w])"
     r"|(?P<plus>\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4})(?!\w)",
     re.ASCII,
@@ -141,12 +148,25 @@ class Pseudonymiser:
         return f"{areas[area]:03}-{group + 1:02}-{serial + 1:04}"
 
     def card(self, value: str) -> str | None:
-        digits = re.sub(r"\D", "", value)
-        if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-            return None
-        size = len(digits) - 2  # the first digit names the network
-        new = digits[0] + f"{self.permute(int(digits[1:-1]), 10**size, 'card'):0{size}}"
-        return _refill(value, new + luhn_digit(new))
+        """Replaces the longest part with a right check digit that ends before a
+        separator; what follows it, such as an expiry date, stays."""
+        for end in [len(value), *(m.start() for m in reversed(list(re.finditer("[ -]", value))))]:
+            digits = re.sub(r"\D", "", value[:end])
+            if len(digits) < 13:
+                return None
+            if luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
+                return _refill(value[:end], self.card_number(digits)) + value[end:]
+        return None
+
+    def card_number(self, digits: str) -> str:
+        size, new = len(digits) - 2, digits  # the first digit names the network
+        while True:
+            new = digits[0] + f"{self.permute(int(new[1:-1]), 10**size, 'card'):0{size}}"
+            new += luhn_digit(new)
+            # With this digit kept as well, longer parts that failed still fail,
+            # so the same part is found on the way back.
+            if luhn_digit(new) == luhn_digit(digits):
+                return new
 
     def phone(self, value: str) -> str:
         digits = re.sub(r"\D", "", value)

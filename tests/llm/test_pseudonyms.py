@@ -5,6 +5,7 @@ All personal data here is made up.
 
 from __future__ import annotations
 
+import random
 import re
 
 from qualigate.llm.pseudonyms import Permutation, Pseudonymiser, luhn_digit, pseudonymise
@@ -54,6 +55,24 @@ def test_phone_numbers_with_any_area_code():
     assert there("rows 017 555 7713")[0] == "rows 017 555 7713"
 
 
+def test_cards_beside_other_numbers():
+    there, back = Pseudonymiser(b"k"), Pseudonymiser(b"k", backwards=True)
+    rng = random.Random(5)
+    behind = {"": 0, " 12/27": 0, " 123": 0, " 12-27": 0, " 192.0.2.17": 1, " 26.02.2021": 1, " 555 555 0142": 1, " 18@example.com": 1, " 4111 1111 1111 1111": 1}
+    for i in range(900):
+        payload = f"{rng.randrange(10**15):015}"
+        number = payload + luhn_digit(payload)
+        card = rng.choice([number, " ".join(re.findall("....", number)), "3782 822463 10005"])
+        tail, more = list(behind.items())[i % len(behind)]
+        text = f"{rng.choice(['', 'card ', '12:30:05 '])}{card}{tail}"
+        new, found = there(text)
+        assert card not in new and sum(found.values()) == 1 + more, text
+        assert not more or tail not in new, text
+        assert back(new)[0] == text
+    assert there("4539 1488 0343 6468 192.0.2.17")[1] == {"ip": 1}
+    assert there("555 555 0142 555 555 0143")[1] == {"phone": 2}
+
+
 def test_invalid_values_and_odd_rows_stay(documents):
     rows = [(1, "4539 1488 0343 6468 2021-02-30 999.1.1.1 000-12-3456 version 2.0.1 a@b"), (2, None), (3, ""), (4, "x" * 300_000), (4, "x" * 300_000), (None, "n")]
     got = [(r.doc_id, r.text) for r in pseudonymise(documents(rows), "k").collect()]
