@@ -37,7 +37,7 @@ _CARD = rf"(?=\d[\d -]{{12}})(?!\d{{1,3}}[ -](?:{_GROUPED_CARD}|\d{{13,19}}(?!\w
 PATTERN = re.compile(
     rf"(?P<email>(?<![\w.+-]){_EMAIL})"
     r"|(?<![\w.])(?:"
-    r"(?P<key>(?=[0-9a-f]*\d)(?=[0-9a-f]*[a-f])[0-9a-f]{32,128})"
+    r"(?P<key>(?=[0-9a-f]*\d)(?=[0-9a-f]*[a-f])[0-9a-f]{32,128}|(?=[0-9A-F]*\d)(?=[0-9A-F]*[A-F])[0-9A-F]{32,128})"
     rf"|(?P<ip>{_IP})|(?P<date>{_DATE})|(?P<ssn>{_SSN})|(?P<phone>{_PHONE})|(?P<card>{_CARD})"
     r")(?![\w])"
     r"|(?P<plus>\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4})(?!\w)",
@@ -115,7 +115,8 @@ class Pseudonymiser:
         return f"{self.letters(user, 'user')}@{self.letters(name, 'host')}.{top}"
 
     def hexadecimal(self, value: str) -> str:
-        return f"{self.permute(int(value, 16), 16 ** len(value), 'key'):0{len(value)}x}"
+        new = f"{self.permute(int(value, 16), 16 ** len(value), 'key'):0{len(value)}x}"
+        return new.upper() if value.isupper() else new
 
     def ip(self, value: str) -> str | None:
         parts = [int(p) for p in value.split(".")]

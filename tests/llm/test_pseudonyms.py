@@ -73,6 +73,13 @@ def test_cards_beside_other_numbers():
     assert there("555 555 0142 555 555 0143")[1] == {"phone": 2}
 
 
+def test_keys_in_capitals():
+    there, back = Pseudonymiser(b"k"), Pseudonymiser(b"k", backwards=True)
+    small, capital = (there(f'TOKEN = "{v}"')[0] for v in (VALUES["key"], VALUES["key"].upper()))
+    assert VALUES["key"].upper() not in capital and capital == f'TOKEN = "{small[9:-1].upper()}"'
+    assert back(capital)[0] == f'TOKEN = "{VALUES["key"].upper()}"'
+
+
 def test_invalid_values_and_odd_rows_stay(documents):
     rows = [(1, "4539 1488 0343 6468 2021-02-30 999.1.1.1 000-12-3456 version 2.0.1 a@b"), (2, None), (3, ""), (4, "x" * 300_000), (4, "x" * 300_000), (None, "n")]
     got = [(r.doc_id, r.text) for r in pseudonymise(documents(rows), "k").collect()]
