@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,31 +143,42 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
       under each `item_id`.
     - Empty tables give an empty result; other columns are ignored.
     """
+    found = None
+    for index in _indexes(benchmark):
+        passages = docs.select("doc_id", "text").mapInArrow(_search(index), "doc_id long, item_id long, passage string, edits int")
+        found = passages if found is None else found.unionAll(passages)
+    return found
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast[ItemIndex]]:
+    """The benchmark in blocks of bounded size."""
     items = benchmark.where(F.length("text") >= Q).select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.build([tuple(r) for r in part.collect()]))
-        passages = docs.select("doc_id", "text").mapInArrow(_search(index), "doc_id long, item_id long, passage string, edits int")
-        found = passages if found is None else found.unionAll(passages)
-    return found
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex.build([tuple(r) for r in part.collect()]))
+
+
+def _best_hits(texts: pa.Array, index: ItemIndex) -> tuple[np.ndarray, np.ndarray, dict]:
+    """The bytes of `texts` with single spaces, their offsets, and the edits,
+    start and end of the best copy for each row and item found in it."""
+    data, ends = joined_bytes(pa.array([" ".join(t.split()) if t else "" for t in texts.to_pylist()], pa.large_string()))
+    folded, best = _FOLD[data], {}
+    for d, i, start, stop in _regions(folded, ends, index):
+        if best.get((d, i), (1,))[0] == 0:
+            continue
+        hit = align(index.items[i], folded[ends[d] + start : ends[d] + stop].tobytes(), int(index.budgets[i]))
+        if hit:
+            best[d, i] = min(best.get((d, i), (1 << 30,)), (hit[0], start + hit[1], start + hit[2]))
+    return data, ends, best
 
 
-def _search(shared):
+def _search(shared: Broadcast[ItemIndex]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for batch in pieces(batches):
-            ids = batch.column("doc_id")
-            data, ends = joined_bytes(pa.array([" ".join(t.split()) if t else "" for t in batch.column("text").to_pylist()], pa.large_string()))
-            folded, best = _FOLD[data], {}
-            for d, i, start, stop in _regions(folded, ends, index):
-                if best.get((d, i), (1,))[0] == 0:
-                    continue
-                hit = align(index.items[i], folded[ends[d] + start : ends[d] + stop].tobytes(), int(index.budgets[i]))
-                if hit:
-                    best[d, i] = min(best.get((d, i), (1 << 30,)), (hit[0], start + hit[1], start + hit[2]))
+            index, ids = shared.value, batch.column("doc_id")
+            data, ends, best = _best_hits(batch.column("text"), index)
             if best:
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -181,7 +193,19 @@ def _search(shared):
     return run
 
 
+def _without_hits(shared: Broadcast[ItemIndex]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            clean = np.ones(batch.num_rows, bool)
+            clean[[d for d, _ in _best_hits(batch.column("text"), shared.value)[2]]] = False
+            yield batch.filter(pa.array(clean))
+
+    return run
+
+
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` holds no benchmark item."""
-    leaks = find_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs` whose text holds no benchmark item, with or without a
+    `doc_id`."""
+    for index in _indexes(benchmark):
+        docs = docs.mapInArrow(_without_hits(index), docs.schema)
+    return docs

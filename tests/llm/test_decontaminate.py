@@ -56,3 +56,11 @@ def test_odd_rows(spark, documents):
     assert got == [(-1, 1), (-1, 5), (1, 1), (1, 1), (1, 5), (1, 5), (4, 1), (4, 5)]
     assert find_passages(documents([]), tests).collect() == []
     assert find_passages(documents(rows), benchmark(spark, [])).collect() == []
+
+
+def test_each_row_is_cleaned_by_its_own_text(spark, documents):
+    item = "A benchmark question that stands in the corpus, word for word."
+    docs = documents([(None, "see " + item), (None, "clean"), (1, item), (1, "clean too"), (2, None)])
+    clean = clean_documents(docs, benchmark(spark, [(1, item)]))
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in clean.collect()) == [(0, "clean"), (1, "clean too"), (2, "")]
