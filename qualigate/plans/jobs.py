@@ -474,12 +474,13 @@ def incremental_validate_new_lines(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def _arrivals(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
-    """Accepted records loaded before the last successful run, and those since."""
+    """Accepted records loaded before the last successful run, and those since;
+    records without a load time count as loaded before."""
     accepted = accepted_records(spark, sf_dir)
     last = vlog.latest_run(read_table(spark, sf_dir, RUNS), APP_LABEL)
     if last is None:
         return [accepted]
-    since = F.col("loaded_at") >= last.started_at()
+    since = F.coalesce(F.col("loaded_at") >= last.started_at(), F.lit(False))
     return [accepted.where(~since), accepted.where(since)]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 
@@ -372,3 +373,15 @@ def test_repeating_a_monthly_load_changes_nothing(spark, scratch):
     again = pipeline.load_master_by_month(spark, records, plan, scratch).collect()
     assert all((r.inserted, r.replaced) == (0, 0) for r in again)
     assert {(r.master_rows, r.history_rows) for r in again} == {(first[-1].master_rows, first[-1].history_rows)}
+
+
+def test_records_without_load_time_reach_master_and_history(spark, scratch):
+    source = data_dir("sf0.001")
+    for table in ("dq_bindings", "dq_runs"):
+        shutil.copy(f"{source}/{table}.parquet", scratch)
+    records = spark.read.parquet(f"{source}/app_records.parquet")
+    records.withColumn("loaded_at", F.lit(None).cast(records.schema["loaded_at"].dataType)).write.parquet(f"{scratch}/app_records.parquet")
+    apps = master.keyed_rows(jobs.accepted_records(spark, scratch)).select("app_key").distinct().count()
+    assert apps > 0
+    assert jobs.merge_accepted_into_app_master(spark, scratch).count() == apps
+    assert jobs.app_master_history(spark, scratch).where("is_current").count() == apps
