@@ -1,8 +1,9 @@
 """Find near-duplicate documents with SetSketch registers.
 
-A register keeps the smallest of a document's hashes on a scale of powers, in
-one byte. Registers merge by their maximum, and they agree about as often as
-two sets of shingles overlap. Documents that agree on a whole band of registers
+A register keeps the smallest of a document's hashes on a scale of powers.
+Registers merge by their maximum, and they agree about as often as two sets of
+shingles overlap. Their low bytes are stored: sets of similar size have registers
+so close to each other that these tell which one is larger. Documents that agree on a whole band of registers
 are compared: first by the likelihood of all their registers, then on their
 full sets. Copies with equal sets count as one text throughout.
 """
@@ -28,7 +29,7 @@ SIMILARITY = 0.75
 # 32 bands of 4 registers miss a pair of similarity 0.75 once in 190,000.
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
-# Registers hold powers of this base, the lowest 256 of them.
+# Registers hold powers of this base.
 BASE = 1.05
 # Pairs estimated this far below the wanted similarity are not compared in
 # full; the estimate is off by less than 0.05 in two of three cases.
@@ -46,20 +47,21 @@ _SALTS = mixed(np.arange(1, 1 + ROWS, dtype=np.uint64))
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The `REGISTERS` bytes of a set of hashes."""
+    """The `REGISTERS` registers of a set of hashes."""
     low = np.full(REGISTERS, 2**32 - 1, np.uint32)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 2048):
         np.minimum(low, (short[i : i + 2048] * _FACTORS + _SHIFTS).min(axis=1), out=low)
     rate = -np.log1p(-(low.astype(float) + 0.5) / 2**32)
-    return np.clip(np.floor(1 - np.log(rate) / np.log(BASE)) + 60, 0, 255).astype(np.uint8)
+    return np.clip(np.floor(1 - np.log(rate) / np.log(BASE)) + 60, 0, None).astype(np.uint16)
 
 
 def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """The likeliest similarity of pairs of sets, from their registers (one row
-    for each pair) and sizes."""
+    """The likeliest similarity of pairs of sets, from their registers or the low
+    bytes of these (one row for each pair) and sizes."""
     grid = np.linspace(0, 1, 101)[None, :]
-    above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
+    apart = (a - b).astype(np.int8)
+    above, below = (apart > 0).sum(axis=1)[:, None], (apart < 0).sum(axis=1)[:, None]
     share = (n_a / (n_a + n_b))[:, None]
 
     def chance(x: np.ndarray) -> np.ndarray:
@@ -85,7 +87,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     batch.column("text_hash"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     *map(pa.array, sums),
-                    pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([registers(s).astype(np.uint8).tobytes() if len(s) else None for s in sets], pa.binary()),
                 ],
                 ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "sketch"],
             )

@@ -64,6 +64,17 @@ def test_registers_merge_and_estimate():
     assert abs(guess - 2500 / 4000) < 0.15
 
 
+def test_registers_tell_long_texts_apart():
+    rng = np.random.default_rng(4)
+    for n in (20_000, 1_000_000):
+        x = rng.integers(0, 2**64, 2 * n, np.uint64, endpoint=False)
+        a, b, near = (registers(s).astype(np.uint8) for s in (x[:n], x[n:], x[n // 10 : n + n // 10]))
+        assert (a == b).mean() < 0.1
+        sizes = np.full(1, float(n))
+        assert estimate(a[None], b[None], sizes, sizes)[0] < 0.1
+        assert abs(estimate(a[None], near[None], sizes, sizes)[0] - 9 / 11) < 0.15
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 95), (7, 7), (200, 150), (200, 151)]
     rng = random.Random(1)
