@@ -248,16 +248,32 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _repeated(docs: DataFrame, key: str) -> DataFrame:
+    return checkpointed(docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key))
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that `find_near_duplicates` keeps, one for each
-    `doc_id`; rows without a `doc_id` all stay."""
-    gone = checkpointed(find_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct())
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = checkpointed(repeated.join(gone, "doc_id", "left_anti"))
+    `doc_id` and text; rows without a `doc_id` all stay.
+
+    Different texts under one `doc_id` count as different documents."""
     # While the ids are few, the texts need not be shuffled to drop some.
-    few = gone.count() + repeated.count() <= BROADCAST_IDS
-    ids = F.broadcast if few else (lambda df: df)
-    single = docs.join(ids(gone.unionAll(repeated)), "doc_id", "left_anti").select(*docs.columns)
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    first = docs.join(ids(repeated), "doc_id", "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    ids = lambda df, n: F.broadcast(df) if n <= BROADCAST_IDS else df
+    keyed, repeated = docs.withColumn("_key", F.col("doc_id")), _repeated(docs, "doc_id")
+    if n := repeated.count():
+        text = F.xxhash64("text")
+        shared = docs.join(ids(repeated, n), "doc_id", "left_semi").groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("_shared"))
+        shared = checkpointed(shared.where("_shared"))
+        if n := shared.count():
+            key = F.when(F.col("_shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+            keyed = docs.join(ids(shared, n), "doc_id", "left").withColumn("_key", key)
+            repeated = _repeated(keyed, "_key")
+    repeated = repeated.toDF("_key")
+    found = find_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    gone = checkpointed(found.where(~F.col("kept")).select(F.col("doc_id").alias("_key")).distinct())
+    repeated = checkpointed(repeated.join(gone, "_key", "left_anti"))
+    n = gone.count() + repeated.count()
+    single = keyed.join(ids(gone.unionAll(repeated), n), "_key", "left_anti").select(*docs.columns)
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
+    first = keyed.join(ids(repeated, n), "_key", "left_semi").withColumn("_copy", copy).where("_copy = 1")
     return single.unionAll(first.select(*docs.columns))

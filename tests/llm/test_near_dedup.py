@@ -55,6 +55,12 @@ def test_repeated_rows_and_missing_ids(documents):
     assert find_near_duplicates(documents([])).collect() == []
 
 
+def test_different_texts_under_one_id_all_stay(documents):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (1, "u v w x y z"), (1, None), (2, "a b c d e f"), (3, "k l m n o p"), (3, "k l m n o p")]
+    got = sorted(r.text or "" for r in without_near_duplicates(documents(rows)).collect())
+    assert got == ["", "a b c d e f", "k l m n o p", "u v w x y z"]
+
+
 def test_registers_merge_and_estimate():
     rng = np.random.default_rng(3)
     x = rng.integers(0, 2**64, 4000, np.uint64, endpoint=False)
