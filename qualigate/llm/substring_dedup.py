@@ -5,9 +5,10 @@ hash of `ANCHOR` bytes. Equal strings have equal anchors, so it is enough to
 index the suffixes at anchors, about one in twenty-two, each with the few bytes
 around it that its strings cover.
 
-The index is a family of levels. A new batch of documents gets its own sorted
-suffixes, which are matched in one scan with themselves and with all levels.
-Then the batch becomes a level, and levels of equal size merge, so a suffix is
+Suffixes are grouped by anchor and compared by hashes of their strings, not
+sorted as a whole. Documents that fit one batch are matched in one scan. With
+more batches the index is a family of levels: each new batch is matched with
+itself and with all levels. Then it becomes a level, and levels of equal size merge, so a suffix is
 rewritten only as often as the index doubles.
 """
 
