@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from qualigate.llm.chat_format import render_chats
 from qualigate.llm.decontaminate import find_passages
+from qualigate.llm.fill_middle import fill_in_middle, restored_text
+from qualigate.llm.hard_negatives import mine_negatives
 from qualigate.llm.line_dedup import dedupe_lines
 from qualigate.llm.mixing import mix_sources
 from qualigate.llm.near_dedup import find_near_duplicates
@@ -16,12 +18,22 @@ from qualigate.llm.pseudonyms import pseudonymise
 from qualigate.llm.quality import score_quality
 from qualigate.llm.substring_dedup import remove_repeats
 from qualigate.llm.tokens import read_tokens, token_digests, write_tokens
+from qualigate.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from qualigate.llm.vector_search import nearest_neighbours
 from qualigate.sources.tables import read_table
 from qualigate.sources.workspace import fresh_work_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Hosts and paths with a set verdict.
+URL_RULES = (
+    UrlRule("org", "/", ALLOW),
+    UrlRule("example.org", "/es/", BLOCK),
+    UrlRule("example.org", "/en/1", BLOCK),
+    UrlRule("com", "/fr/", ALLOW),
+    UrlRule("com", "/de/", BLOCK),
+)
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The tokenizer file in `folder`, by default the one that the environment
@@ -86,3 +98,25 @@ def pseudonymised_texts(spark: SparkSession, base_dir: str, key: str = "change t
     """All documents with pseudonyms for personal data. Keep the key of a real
     release secret: it restores the values."""
     return pseudonymise(read_table(spark, base_dir, "documents"), key)
+
+
+def middles_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the
+    rearranged text and of the text restored from it."""
+    cut = fill_in_middle(read_table(spark, base_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages may enter the corpus, judged by their addresses."""
+    return judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of other labels that come close to the positives of every hundredth
+    vector. A seventh of the labels are moved on by one: the table's own labels
+    follow the vectors too closely to leave hard negatives."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base_dir, "embeddings").withColumn("label", moved)
+    return mine_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
