@@ -31,9 +31,9 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--run-id", help="run id (default: the Spark application id)")
     p.add_argument("--run-time", help="run time text yyyy-MM-dd HH:mm:ss (default: now, UTC)")
     p.add_argument(
-        "--single-line",
+        "--line-breaks",
         action="store_true",
-        help="no field holds a line break: split large extract files across tasks",
+        help="fields may hold line breaks: read each extract file in one task instead of splitting large ones",
     )
     return p.parse_args(argv)
 
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         run = RunStamp(run.run_id, args.run_time)
     report = run_check(
         spark, args.records, args.bindings, RunOutputs.under(args.out, run.run_id), run, args.key, args.rules,
-        multi_line=not args.single_line,
+        multi_line=args.line_breaks,
     )
     print(f"run {run.run_id}: {report.count()} violations written under {args.out}")
     return 0

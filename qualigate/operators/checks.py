@@ -53,10 +53,8 @@ log = logging.getLogger(__name__)
 # More bindings than this for one table are reported as a likely mistake.
 MANY_BINDINGS = 100_000
 
-# Most attributes one projection checks. Spark stops generating code for an
-# operator with more than spark.sql.codegen.maxFields (100) fields, so wider
-# tables are checked in groups of this many columns.
-CHECK_GROUP_COLUMNS = 90
+# Checks packed into one 64-bit number.
+WORD_BITS = 60
 
 
 @dataclass(frozen=True)
@@ -338,32 +336,54 @@ class CheckPlan:
         )
         return self.spark.createDataFrame(rows, schema)
 
-    def _check_groups(self) -> list[list[tuple[int, tuple[str, str]]]]:
-        """Checks split into groups reading at most CHECK_GROUP_COLUMNS
-        attributes each (all checks of an attribute stay together)."""
-        groups: list[list[tuple[int, tuple[str, str]]]] = []
-        columns: set[str] = set()
-        for cid, (attribute, code) in sorted(self.checks.items()):
-            if attribute not in columns and len(columns) >= CHECK_GROUP_COLUMNS:
-                groups.append([])
-                columns = set()
-            if not groups:
-                groups.append([])
-            groups[-1].append((cid, (attribute, code)))
-            columns.add(attribute)
-        return groups
+    def _failure_words(self) -> list[Column]:
+        """The failed checks of a record as numbers of `WORD_BITS` bits each;
+        bit b of number w stands for check w * `WORD_BITS` + b."""
+        words = []
+        for start in range(0, len(self.checks), WORD_BITS):
+            group = [(i, *self.checks[i]) for i in range(start, min(start + WORD_BITS, len(self.checks)))]
+            as_sql = [self.rules.get(code).fails_sql for _, _, code in group]
+            if all(as_sql):
+                # One expression for the whole number: building it costs one
+                # call into the JVM instead of several per check.
+                bits = [f"IF({fails(sql_name(a))}, {1 << (i - start)}L, 0L)" for fails, (i, a, _) in zip(as_sql, group)]
+                words.append(F.expr(" | ".join(bits)))
+            else:
+                bits = [F.when(self.fails(i), F.lit(1 << (i - start))).otherwise(F.lit(0)).cast("long") for i, _, _ in group]
+                words.append(functools.reduce(Column.bitwiseOR, bits))
+        return words
+
+    def _failed_checks(self, records: DataFrame, key: Column) -> DataFrame:
+        """`Primary_key_val` and `_dq_check` of each failed check, in one scan.
+
+        Few columns leave the scan however wide the table is, and records
+        without a failure are dropped before any row is multiplied."""
+        words = self._failure_words()
+        # Each number is used twice, so Spark computes it in a method of its
+        # own; a single method for all checks would be too long to compile.
+        pairs = [F.struct((w != 0).alias("some"), w.alias("bits")).alias(f"_dq_w{i}") for i, w in enumerate(words)]
+        packed = records.select(key, *pairs)
+        some = packed.select("Primary_key_val", F.posexplode(F.array(*packed.columns[1:])).alias("_dq_w", "_dq_p")).where("_dq_p.some")
+        each = F.expr("explode(array(" + ", ".join(f"IF(_dq_p.bits & {1 << b}L <> 0, {b}, NULL)" for b in range(min(WORD_BITS, len(self.checks)))) + "))")
+        failed = some.select("Primary_key_val", "_dq_w", each.alias("_dq_b")).where("_dq_b IS NOT NULL")
+        return failed.select("Primary_key_val", (F.col("_dq_w") * WORD_BITS + F.col("_dq_b")).alias("_dq_check"))
+
+    def _failed_checks_with_values(self, records: DataFrame, key: Column) -> DataFrame:
+        """The same with `_dq_value`, the error value taken from the record."""
+        cells = []
+        for i, (attribute, code) in sorted(self.checks.items()):
+            value = self.rules.get(code).error_value(quoted(attribute)).cast("string")
+            cells.append(F.when(self.fails(i), F.struct(F.lit(i).alias("c"), value.alias("v"))))
+        failed = records.select(key, F.explode(F.array(*cells)).alias("_dq_f")).where("_dq_f IS NOT NULL")
+        return failed.select("Primary_key_val", F.col("_dq_f.c").alias("_dq_check"), F.col("_dq_f.v").alias("_dq_value"))
 
     def violations(self, records: DataFrame, key: str, run: RunStamp) -> DataFrame:
         """One row per (record, distinct usable binding, rule) that fails.
 
-        Inside the scan each failing cell yields its check id (and its error
-        value when the rule's value depends on the data); the compiled binding
-        table, broadcast, then fans each check out to its bindings.
-
-        A table with more checked columns than whole-stage code generation
-        takes in one operator is checked in column groups whose results are
-        unioned; each group's scan reads only its own columns, so every cell
-        is still read once and every group runs as generated code.
+        One scan of the records yields the id of each failed check (and its
+        error value when that depends on the data), whatever the number of
+        columns; the compiled binding table, broadcast, then fans each check out
+        to its bindings.
         """
         if not self.bound:
             # Empty, but still a projection of the records, which may be a stream.
@@ -371,40 +391,7 @@ class CheckPlan:
             return records.where(F.lit(False)).select(*nothing)
         constant = all(self.rules.get(code).constant_error_value is not None for _, code in self.checks.values())
         key_col = quoted(key).cast("long").alias("Primary_key_val")
-        parts = []
-        for group in self._check_groups():
-            if constant and all(self.rules.get(code).fails_sql for _, (_, code) in group):
-                # One expression for the whole group: building it costs one
-                # call into the JVM instead of several per check.
-                arr = F.expr(
-                    "array("
-                    + ", ".join(
-                        f"CASE WHEN {self.rules.get(code).fails_sql(sql_name(attribute))} THEN {cid} END"
-                        for cid, (attribute, code) in group
-                    )
-                    + ")"
-                )
-            else:
-                cells = []
-                for cid, (attribute, code) in group:
-                    if constant:
-                        cells.append(F.when(self.fails(cid), F.lit(cid)))
-                    else:
-                        value = self.rules.get(code).error_value(quoted(attribute)).cast("string")
-                        cells.append(F.when(self.fails(cid), F.struct(F.lit(cid).alias("c"), value.alias("v"))))
-                arr = F.array(*cells)
-            exploded = records.select(key_col, F.explode(arr).alias("_dq_f")).where(
-                F.col("_dq_f").isNotNull()
-            )
-            if constant:
-                parts.append(exploded.select("Primary_key_val", F.col("_dq_f").alias("_dq_check")))
-            else:
-                parts.append(
-                    exploded.select(
-                        "Primary_key_val", F.col("_dq_f.c").alias("_dq_check"), F.col("_dq_f.v").alias("_dq_value")
-                    )
-                )
-        failing = functools.reduce(DataFrame.unionAll, parts)
+        failing = self._failed_checks(records, key_col) if constant else self._failed_checks_with_values(records, key_col)
         # The compiled table holds this table's configuration, not its data.
         table = F.broadcast(self.binding_table(run))
         joined = failing.join(table, "_dq_check")

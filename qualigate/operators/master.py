@@ -1,9 +1,10 @@
 """Master data built from accepted records: the latest row per application
 and a versioned history of each application's tracked attributes.
 
-Both tables are kept as numbered snapshots under a root folder
-(`snapshot=<n>`); a merge reads the newest snapshot and writes the next one,
-so a failed merge leaves the previous snapshot current.
+Both tables are split into parts by a hash of the application key. A merge
+reads and rewrites only the parts of the applications that it brings rows for,
+then names the current files of every part in a small manifest. A failed merge
+leaves the earlier manifest current.
 
 The placeholder id carries a tenth of all lines, so nothing here gathers one
 application's rows into one task: the master uses partial aggregation
@@ -15,13 +16,13 @@ equi-join on position.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from qualigate.functions.expressions import balanced_or, quoted, trim_spaces
-from qualigate.operators.keys import with_dense_positions
+from qualigate.operators.keys import partitions_for, with_dense_positions
 
 ORDER = ("extract_ts", "loaded_at", "rec_id")
 TRACKED = ("AppStatus", "ApplicationType", "AppFullName", "AppShortName", "AppOwner", "BusinessUnit", "Criticality")
@@ -38,36 +39,78 @@ def keyed_rows(accepted: DataFrame, id_column: str = "AppID") -> DataFrame:
     return accepted.where(k.isNotNull() & (k != "")).withColumn("app_key", k)
 
 
-class Snapshots:
-    """Numbered snapshots of one table under a root folder."""
+# Parts of a new table. A table of many terabytes should get more.
+PARTS = 32
 
-    def __init__(self, spark: SparkSession, root: str):
+
+class PartedTable:
+    """A table in parts by `app_key`, changed by numbered merges.
+
+    Merge n writes `merge=<n>/part=<p>` for the parts that it changes, then
+    `manifest/merge=<n>` with one row for each part: the merge that wrote its
+    current files. Rows that merges have taken in are kept beside it in
+    `merged/merge=<n>/part=<p>`, so that none counts twice."""
+
+    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.number = self._last_merge()
+        named = self._manifest(self.number)
+        self.parts = named[0]["parts"] if named else parts
+        self.current = {r["part"]: r["written_by"] for r in named}
 
-    def latest(self) -> int | None:
-        """Number of the newest snapshot, or None when there is none.
-
-        Read from the listed file paths (no job), so an empty snapshot, which
-        still holds a schema-only file, counts too."""
+    def _last_merge(self) -> int:
+        """Number of the last complete merge, from the names of the manifests."""
         try:
-            files = self.spark.read.parquet(self.root).inputFiles()
+            files = self.spark.read.parquet(f"{self.root}/manifest").inputFiles()
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
+            return 0
+        return max(int(m.group(1)) for f in files if (m := re.search(r"/merge=(\d+)/", f)))
+
+    def _manifest(self, number: int) -> list[Row]:
+        return self.spark.read.parquet(f"{self.root}/manifest/merge={number}").collect() if number else []
+
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """`rows` with `part`, the part that their `app_key` belongs to."""
+        return rows.withColumn("part", F.pmod(F.xxhash64("app_key"), F.lit(self.parts)).cast("int"))
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Parts that `rows` belong to."""
+        return sorted(r["part"] for r in self.with_part(rows).select("part").distinct().collect())
+
+    def read(self, parts: Collection[int] | None = None, number: int | None = None) -> DataFrame | None:
+        """The rows (of some parts only) now or after merge `number`; None if
+        those parts have none."""
+        current = self.current if number is None else {r["part"]: r["written_by"] for r in self._manifest(number)}
+        paths = [f"{self.root}/merge={n}/part={p}" for p, n in sorted(current.items()) if parts is None or p in parts]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merged_rows(self, parts: Collection[int]) -> DataFrame | None:
+        """Rows of some parts that earlier merges have taken in."""
+        if not self.number:
             return None
-        numbers = [int(m.group(1)) for f in files if (m := re.search(r"/snapshot=(\d+)/", f))]
-        return max(numbers) if numbers else None
-
-    def read(self, number: int) -> DataFrame:
-        """Rows of one snapshot."""
-        return self.spark.read.parquet(f"{self.root}/snapshot={number}")
-
-    def write(self, df: DataFrame, number: int) -> None:
-        """Write `df` as snapshot `number`."""
-        # A failed earlier attempt at this number may have left an
-        # uncommitted folder; it is not a snapshot yet, so it is replaced.
-        df.write.mode("overwrite").parquet(f"{self.root}/snapshot={number}")
+        rows = self.spark.read.parquet(f"{self.root}/merged")
+        return rows.where((F.col("merge") <= self.number) & F.col("part").isin(parts)).drop("merge", "part")
+
+    def write(self, rows: DataFrame, parts: Collection[int], taken_in: DataFrame) -> None:
+        """Replace `parts` with `rows`, and add `taken_in` to the merged rows.
+        Files that a failed merge left under this number are replaced."""
+        number = self.number + 1
+        for some, path in ((taken_in, f"{self.root}/merged/merge={number}"), (rows, f"{self.root}/merge={number}")):
+            # Rows of one part come together, so each part gets few files.
+            self.with_part(some).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+        self.current |= dict.fromkeys(parts, number)
+        manifest = self.spark.createDataFrame([(p, n, self.parts) for p, n in self.current.items()], "part int, written_by int, parts int")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/merge={number}")
+        self.number = number
+
+    def superseded(self) -> list[str]:
+        """Folders that only earlier states of the table read. They can be
+        removed once nobody needs those."""
+        written = {(r["written_by"], r["part"]) for n in range(1, self.number) for r in self._manifest(n)}
+        return [f"{self.root}/merge={n}/part={p}" for n, p in sorted(written) if self.current[p] != n]
 
 
 # ------------------------------------------------------------------ master
@@ -82,49 +125,34 @@ def _order_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER])
 
 
-def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID") -> DataFrame:
+def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int = PARTS) -> DataFrame:
     """Upsert accepted rows into the master at `root`: per app_key the row
     with the latest (extract_ts, loaded_at, rec_id), and `versions`, the
     number of distinct accepted rows merged for that key.
 
-    A ledger of merged rec_ids makes the merge idempotent: rows merged before
-    are skipped, so merging the same input again changes nothing, and an
-    earlier extract never replaces a later one.
+    Only the parts of the arriving applications are read and written. Rows
+    merged before are skipped, so merging the same input again changes no row,
+    and an earlier extract never replaces a later one. `parts` counts for a new
+    master only.
     """
-    master_snaps = Snapshots(spark, f"{root}/master")
-    ledger_snaps = Snapshots(spark, f"{root}/ledger")
-    current_no = master_snaps.latest()
+    table = PartedTable(spark, f"{root}/master", parts)
     rows = keyed_rows(accepted, id_column)
+    touched = table.touched(rows)
     attrs = [c for c in MASTER_COLUMNS if c not in ("app_key", "versions")]
     body = F.struct(*[quoted(c).alias(c) for c in attrs], F.col("loaded_at"))
-    if current_no is not None:
-        ledger = spark.read.parquet(f"{root}/ledger").where(F.col("snapshot") <= current_no).select("rec_id")
-        rows = rows.join(ledger, "rec_id", "left_anti")
-    new = rows.groupBy("app_key").agg(
-        F.max_by(body, _order_struct()).alias("_dq_new"), F.count(F.lit(1)).alias("_dq_n")
-    )
-    if current_no is None:
-        merged = new.select(
-            "app_key", *[F.col("_dq_new." + c).alias(c) for c in attrs], "_dq_new.loaded_at",
-            F.col("_dq_n").alias("versions"),
-        )
-    else:
-        cur = master_snaps.read(current_no).select(
-            "app_key", F.struct(*[F.col(c) for c in attrs], F.col("loaded_at")).alias("_dq_cur"), "versions"
-        )
-        both = cur.join(new, "app_key", "full")
-        cur_order = F.struct(*[F.col("_dq_cur." + c).alias(c) for c in ORDER])
-        new_order = F.struct(*[F.col("_dq_new." + c).alias(c) for c in ORDER])
-        take_new = F.col("_dq_cur").isNull() | (F.col("_dq_new").isNotNull() & (new_order > cur_order))
-        win = F.when(take_new, F.col("_dq_new")).otherwise(F.col("_dq_cur"))
-        merged = both.select(
-            "app_key", win.alias("_dq_w"),
-            (F.coalesce("versions", F.lit(0)) + F.coalesce("_dq_n", F.lit(0))).cast("long").alias("versions"),
-        ).select("app_key", *[F.col("_dq_w." + c).alias(c) for c in attrs], "_dq_w.loaded_at", "versions")
-    nxt = (current_no or 0) + 1
-    ledger_snaps.write(rows.select("rec_id", "app_key"), nxt)
-    master_snaps.write(merged, nxt)
-    return master_snaps.read(nxt).select(*MASTER_COLUMNS)
+    past, current = table.merged_rows(touched), table.read(touched)
+    if past is not None:
+        rows = rows.join(past.select("rec_id"), "rec_id", "left_anti")
+    best = rows.select("app_key", body.alias("_dq_row"), _order_struct().alias("_dq_order"), F.lit(1).cast("long").alias("_dq_n"))
+    if current is not None:
+        # Each application's row so far stands for all that it was chosen from.
+        best = best.unionAll(current.select("app_key", body, _order_struct(), "versions"))
+    merged = best.groupBy("app_key").agg(F.max_by("_dq_row", "_dq_order").alias("_dq_row"), F.sum("_dq_n").alias("versions"))
+    merged = merged.select("app_key", *[F.col(f"_dq_row.{c}").alias(c) for c in (*attrs, "loaded_at")], "versions")
+    if touched:
+        table.write(merged, touched, rows.select("rec_id", "app_key"))
+    whole = table.read()
+    return (merged if whole is None else whole).select(*MASTER_COLUMNS)
 
 
 # ----------------------------------------------------------------- history
@@ -136,9 +164,9 @@ def build_history(rows: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFram
     first or any tracked value differs from the previous row's (NULL equals
     NULL). `rows` needs app_key, rec_id, extract_ts, loaded_at and the tracked
     columns; the result keeps loaded_at for later merges."""
-    order = ["app_key", *ORDER]
+    order, n = ["app_key", *ORDER], partitions_for(rows)
     base = rows.select("app_key", "rec_id", "extract_ts", "loaded_at", *[quoted(c) for c in tracked])
-    pos = with_dense_positions(base, order, "_dq_pos")
+    pos = with_dense_positions(base, order, "_dq_pos", num_partitions=n)
     prev = pos.select(
         (F.col("_dq_pos") + 1).alias("_dq_pos"),
         F.col("app_key").alias("_dq_prev_key"),
@@ -149,7 +177,7 @@ def build_history(rows: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFram
     opens = paired.where(
         F.col("_dq_prev_key").isNull() | (F.col("_dq_prev_key") != F.col("app_key")) | changed
     ).select("app_key", "rec_id", "extract_ts", "loaded_at", *[quoted(c) for c in tracked])
-    vpos = with_dense_positions(opens, order, "_dq_v")
+    vpos = with_dense_positions(opens, order, "_dq_v", num_partitions=n)
     nxt = vpos.select(
         (F.col("_dq_v") - 1).alias("_dq_v"),
         F.col("app_key").alias("_dq_next_key"),
@@ -167,30 +195,31 @@ def build_history(rows: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFram
     )
 
 
-def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID") -> DataFrame:
+def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int = PARTS) -> DataFrame:
     """Merge accepted rows into the versioned history at `root`, closing the
     previous current version of a key when a new version opens.
 
-    A ledger keeps the narrow form of every accepted row. Keys with new rows are
-    versioned again from all their rows, so a late line may split an earlier
-    version; the versions of other keys are copied unchanged. Merging the same
-    input twice gives the same history."""
-    snaps, ledger = Snapshots(spark, f"{root}/history"), Snapshots(spark, f"{root}/rows")
-    current_no = snaps.latest()
-    rows = keyed_rows(accepted, id_column).select("app_key", "rec_id", "extract_ts", "loaded_at", *TRACKED)
-    nxt = (current_no or 0) + 1
-    if current_no is None:
-        ledger.write(rows, nxt)
-        snaps.write(build_history(rows), nxt)
-        return snaps.read(nxt).select(*HISTORY_COLUMNS)
-    past = spark.read.parquet(f"{root}/rows").where(F.col("snapshot") <= current_no).drop("snapshot")
-    new = rows.join(past.select("rec_id"), "rec_id", "left_anti").select(*rows.columns)
-    touched = new.select("app_key").distinct()
-    again = build_history(past.join(touched, "app_key", "left_semi").unionByName(new))
-    untouched = snaps.read(current_no).join(touched, "app_key", "left_anti")
-    ledger.write(new, nxt)
-    snaps.write(untouched.select(*again.columns).unionByName(again), nxt)
-    return snaps.read(nxt).select(*HISTORY_COLUMNS)
+    The narrow form of every accepted row is kept. Applications with new rows
+    are versioned again from all their rows, so a late line may split an earlier
+    version; the other applications in the same parts are copied, and other
+    parts are not touched. Merging the same input twice gives the same history.
+    `parts` counts for a new history only."""
+    table = PartedTable(spark, f"{root}/history", parts)
+    new = keyed_rows(accepted, id_column).select("app_key", "rec_id", "extract_ts", "loaded_at", *TRACKED)
+    touched = table.touched(new)
+    past, current = table.merged_rows(touched), table.read(touched)
+    if past is not None:
+        new = new.join(past.select("rec_id"), "rec_id", "left_anti").select(*new.columns)
+    apps, rows = new.select("app_key").distinct(), new
+    if past is not None:
+        rows = past.join(apps, "app_key", "left_semi").unionByName(new)
+    versions = build_history(rows)
+    if current is not None:
+        versions = current.join(apps, "app_key", "left_anti").select(*versions.columns).unionByName(versions)
+    if touched:
+        table.write(versions, touched, new)
+    whole = table.read()
+    return (versions if whole is None else whole).select(*HISTORY_COLUMNS)
 
 
 def load(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID") -> tuple[int, int, int, int, int]:
@@ -198,13 +227,11 @@ def load(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "
 
     Returns how many of their applications were new to the master, got another
     row or kept theirs, and the rows of the master and of the history."""
-    snaps = Snapshots(spark, f"{root}/master")
-    last = snaps.latest()
+    before = PartedTable(spark, f"{root}/master").read()
     after = merge_master(spark, root, accepted, id_column)
-    before = after.where(F.lit(False)) if last is None else snaps.read(last)
-    rows = before.select("app_key", F.col("rec_id").alias("_dq_old"))
-    touched = keyed_rows(accepted, id_column).select("app_key").distinct()
-    merged = touched.join(after.select("app_key", "rec_id"), "app_key").join(rows, "app_key", "left")
+    old = (after.where(F.lit(False)) if before is None else before).select("app_key", F.col("rec_id").alias("_dq_old"))
+    arrived = keyed_rows(accepted, id_column).select("app_key").distinct()
+    merged = arrived.join(after.select("app_key", "rec_id"), "app_key").join(old, "app_key", "left")
     changes = merged.agg(
         F.count(F.when(F.col("_dq_old").isNull(), 1)),
         F.count(F.when(F.col("_dq_old") != F.col("rec_id"), 1)),

@@ -68,13 +68,12 @@ def run_check(
     key: str = "rec_id",
     rules_path: str | None = None,
     rules: RuleSet = DEFAULT_RULES,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Check CSV records against CSV bindings and write the run's outputs.
 
-    multi_line: fields may hold line breaks, so each extract file is read by
-    one task; pass False for extracts without them, so that large files are
-    split across tasks.
+    multi_line: declares that fields of the extract may hold line breaks. Each
+    file is then read by one task; otherwise large files are split across tasks.
 
     Every CSV column is read as text; `key` is read back as a long, and when
     the extract has no such column the lines are numbered 1..N in file and

@@ -8,8 +8,8 @@ The run history is a separate Parquet table of attempts.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
-from urllib.parse import quote as url_quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +31,16 @@ RUN_SCHEMA = StructType(
 )
 
 
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
 def partition_dir(run_id: str) -> str:
-    """The folder name of one run."""
-    # Same escaping as Spark's partition folders, so discovery reads it back.
-    return "RunID=" + url_quote(run_id, safe="-_.~ ")
+    """The folder of one run, named as Spark names it when it partitions by
+    run id, so that both ways of writing reach the same folder."""
+    if not run_id:
+        raise ValueError("a run id must not be empty")
+    return "RunID=" + ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", run_id)
 
 
 class ViolationStore:

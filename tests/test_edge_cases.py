@@ -235,3 +235,23 @@ def test_dense_keys_range_partition_the_rows(spark):
     # The rows were range-partitioned and checkpointed; only the per-partition
     # counts meet in one partition.
     assert "Window" in text and "BroadcastHashJoin" in text, text
+
+
+def test_wide_table_is_checked_in_one_scan(spark, tmp_path):
+    from qualigate import DEFAULT_RULES, Rule
+
+    width, rows = 203, 40
+    value = lambda key, k: None if (key + k) % 7 == 0 else " x" if (key * k) % 11 == 0 else "x"
+    records = spark.createDataFrame([(key, *(value(key, k) for k in range(width))) for key in range(rows)], "rec_id long, " + ", ".join(f"c{k} string" for k in range(width)))
+    records.write.parquet(f"{tmp_path}/wide")
+    records = spark.read.parquet(f"{tmp_path}/wide")
+    bindings = spark.createDataFrame([("S", "A", "T", f"c{k}", "DQ6|DQ1", "Warning", "1") for k in range(width)], BIND_SCHEMA)
+    spaced = lambda constant: Rule("DQ1", "ER1", lambda c: c != F.trim(c), lambda c: c, lambda a: a, constant)
+    missing = {(key, f"c{k}", "DQ6", "null") for key in range(rows) for k in range(width) if value(key, k) is None}
+    for rules, text in ((DEFAULT_RULES, ""), (DEFAULT_RULES.with_rule(spaced("spaces")), "spaces"), (DEFAULT_RULES.with_rule(spaced(None)), " x")):
+        found = CheckPlan.build(bindings, records.columns, rules).violations(records, "rec_id", RUN)
+        want = missing | {(key, f"c{k}", "DQ1", text) for key in range(rows) for k in range(width) if text and value(key, k) == " x"}
+        got = [(r.Primary_key_val, r.Attribute_Name, r.inComingRule, r.ErrVal) for r in found.collect()]
+        assert len(got) == len(want) and set(got) == want
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan parquet") == 1

@@ -45,6 +45,64 @@ def test_file_order_keys_over_split_csv_files(spark, scratch):
     assert sorted(r.line_no for r in df.collect()) == list(range(1, len(want) + 1))
 
 
+RUN_IDS = ("prüfung", "nightly+1", "a@b", "x(2)", "a/b=c", "007", "100% [sure]? {x}^~\\", "tab\tand 'quotes\"", "*:#")
+
+
+def test_any_run_id_reads_back_and_keeps_one_folder(spark, scratch):
+    store = ViolationStore(spark, f"{scratch}/store")
+    bindings = spark.createDataFrame([("S", "A", "T", "a", "DQ6", "Reject", "1")], BIND_SCHEMA)
+    records = spark.createDataFrame([(1, None), (2, None)], "rec_id long, a string")
+    no_runs = spark.createDataFrame([], "RunID string, Table_Name string, attempt int, started_at timestamp, ended_at timestamp, status string, note string")
+    for run_id in RUN_IDS:
+        for _ in range(2):
+            pipeline.rerun(records, bindings, store, RunStamp(run_id, "2025-01-01 00:00:00"))
+        assert store.read([run_id]).count() == 2
+    want = sorted((run_id, key) for run_id in RUN_IDS for key in (1, 2))
+    found = lambda: sorted((r.RunID, r.Primary_key_val) for r in store.read().collect())
+    assert found() == want
+    # Repeats of every run, as a faulty copy of the store would leave them.
+    store.replace_all(store.read().unionAll(store.read()).checkpoint())
+    assert len(found()) == 2 * len(want)
+    pipeline.compact(store, no_runs)
+    assert found() == want
+    pipeline.rerun(records.limit(0), bindings, store, RunStamp("a/b=c", "2025-01-02 00:00:00"))
+    assert found() == [w for w in want if w[0] != "a/b=c"]
+
+
+def test_attribute_recheck_replaces_only_that_attribute(spark, scratch):
+    store, run = ViolationStore(spark, f"{scratch}/store"), RunStamp("r1", "2025-01-01 00:00:00")
+    bindings = spark.createDataFrame([("S", "A", "T", c, "DQ6", "Reject", "1") for c in ("a", "b")], BIND_SCHEMA)
+    pipeline.rerun(spark.createDataFrame([(1, None, None), (2, None, "x")], "rec_id long, a string, b string"), bindings, store, run)
+    repaired = spark.createDataFrame([(1, "now", "now"), (2, None, None)], "rec_id long, a string, b string")
+    for _ in range(2):
+        after = pipeline.recheck_attribute(repaired, bindings, store, run, "a")
+        assert sorted((r.Attribute_Name, r.Primary_key_val) for r in after.collect()) == [("a", 2), ("b", 1)]
+
+
+def test_large_extract_is_split_unless_line_breaks_are_declared(spark, scratch):
+    # Made-up extract of a few hundred kilobytes, read in small splits.
+    with open(f"{scratch}/rec.csv", "w") as fh:
+        fh.write("rec_id,a\n" + "".join(f"{i},{'x' * 50}\n" for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        files = lambda **how: csv_io.read_csv(spark, f"{scratch}/rec.csv", **how).select(F.spark_partition_id()).distinct().count()
+        assert files(multi_line=False) > 1 and files(multi_line=True) == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with open(f"{scratch}/rec.csv", "w") as fh:
+        fh.write('rec_id,a\n1,"two\nlines"\n2,\n')
+    paths = f"{scratch}/rec.csv", _write_bindings(scratch)
+    out = pipeline.RunOutputs.under(f"{scratch}/out", "r1")
+    pipeline.run_check(spark, *paths, out, RunStamp("r1", "2025-07-01 00:00:00"), multi_line=True)
+    assert [r.a for r in csv_io.read_csv(spark, out.accepted_records).collect()] == ["two\nlines"]
+
+
+def test_partitions_for_keys_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_PARTITION", 100)
+    assert keys.partitions_for(spark.range(20_000)) == 200
+    assert keys.partitions_for(spark.range(0)) == spark.sparkContext.defaultParallelism
+
+
 def test_rerun_replaces_only_its_own_run(spark, scratch):
     store = ViolationStore(spark, f"{scratch}/store")
     records = spark.createDataFrame([(1, None), (2, None)], "rec_id long, a string")
@@ -94,6 +152,32 @@ def test_history_merged_in_two_batches_equals_one_batch(spark, scratch):
     assert current.where(F.col("n") != 1).count() == 0
 
 
+@pytest.mark.parametrize("merge, name", [(master.merge_master, "master"), (master.merge_history, "history")])
+def test_merge_leaves_other_parts_as_they_were(spark, scratch, merge, name):
+    accepted = jobs.accepted_records(spark, data_dir("sf0.001"))
+    merge(spark, scratch, accepted, parts=8)
+    files = lambda: {p: set(glob.glob(f"{scratch}/{name}/merge={n}/part={p}/*.parquet")) for p, n in master.PartedTable(spark, f"{scratch}/{name}").current.items()}
+    before = files()
+    assert len(before) == 8
+    # One later line of one application.
+    line = accepted.where("AppID IS NOT NULL").limit(1).withColumn("rec_id", F.lit(10**15)).withColumn("AppStatus", F.lit("Later"))
+    after_merge = sorted(map(tuple, merge(spark, scratch, line.withColumn("extract_ts", F.col("extract_ts") + F.expr("INTERVAL 3650 DAYS"))).collect()))
+    changed = [p for p, kept in files().items() if kept != before[p]]
+    assert len(changed) == 1
+    table = master.PartedTable(spark, f"{scratch}/{name}")
+    old = table.superseded()
+    assert old == [f"{scratch}/{name}/merge=1/part={changed[0]}"]
+    shutil.rmtree(old[0])
+    assert sorted(map(tuple, table.read().select(*(master.MASTER_COLUMNS if name == "master" else master.HISTORY_COLUMNS)).collect())) == after_merge
+    assert sorted(map(tuple, merge(spark, scratch, accepted.limit(0)).collect())) == after_merge
+
+
+def test_first_merge_without_rows_is_empty(spark, scratch):
+    accepted = jobs.accepted_records(spark, data_dir("sf0.001")).limit(0)
+    assert master.merge_master(spark, scratch, accepted).collect() == []
+    assert master.merge_history(spark, scratch, accepted).collect() == []
+
+
 def test_late_line_splits_an_earlier_version(spark, scratch):
     import datetime as dt
 
@@ -227,7 +311,7 @@ def test_command_line_run(spark, scratch, capsys):
         fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\n")
         fh.write("S,A,T,a,DQ6,Reject,1\nS,A,T,b,DQ6,Warning,2\n")
     code = main(["--records", f"{scratch}/rec.csv", "--bindings", f"{scratch}/bind.csv", "--out", f"{scratch}/out",
-                 "--run-id", "cli-1", "--run-time", "2025-07-01 00:00:00", "--single-line"], spark)
+                 "--run-id", "cli-1", "--run-time", "2025-07-01 00:00:00"], spark)
     assert code == 0 and "2 violations" in capsys.readouterr().out
     accepted = csv_io.read_csv(spark, f"{scratch}/out/reports/RunID=cli-1/accepted_records.csv").collect()
     assert sorted(r.rec_id for r in accepted) == ["2", "3"]
@@ -329,9 +413,13 @@ def _write_extract(folder, records):
     """A made-up extract and bindings that reject a missing `a`."""
     with open(f"{folder}/rec.csv", "w") as fh:
         fh.write("rec_id,a\n" + records)
+    return f"{folder}/rec.csv", _write_bindings(folder)
+
+
+def _write_bindings(folder):
     with open(f"{folder}/bind.csv", "w") as fh:
         fh.write("Data_Source_Name,Application_Name,Table_Name,Attribute_Name,Rules_Applicable,Action,Priority\nS,A,T,a,DQ6,Reject,1\n")
-    return f"{folder}/rec.csv", f"{folder}/bind.csv"
+    return f"{folder}/bind.csv"
 
 
 def test_two_runs_under_one_root_keep_both_reports(spark, scratch):
