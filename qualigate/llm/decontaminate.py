@@ -24,6 +24,12 @@ Q = 12
 EDIT_RATE = 0.05
 # Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 4_000_000
+# Text searched at once.
+PIECE_BYTES = 1_000_000
+# Shared q-grams counted at once; each falls into about a dozen bands at most.
+COUNTED = 200_000
+# Most diagonals that one alignment covers.
+MOST_DIAGONALS = 1 << 20
 _TABLE_BITS = 23
 
 # A-Z count as a-z and white space as a space.
@@ -51,79 +57,116 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """The q-grams of some benchmark items, sorted by hash."""
+    """The q-grams of some benchmark items, sorted by hash.
+
+    Where an item repeats a q-gram within the width of a band, the places count
+    as one run from `first` to `last`, so a rule of dashes takes one row."""
 
     ids: list
     items: list[bytes]
     budgets: np.ndarray
+    sizes: np.ndarray
+    width: int
     hashes: np.ndarray
     item_of: np.ndarray
-    place: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     table: np.ndarray
 
     @classmethod
     def build(cls, rows: list[tuple]) -> ItemIndex:
         items = [_FOLD[np.frombuffer(" ".join(t.split()).encode(), np.uint8)] for _, t in rows]
+        sizes = np.array([len(x) for x in items], np.int64)
+        # At least one whole q-gram must survive the edits.
+        budgets = np.maximum(0, np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - Q) // Q))
+        width = 2 * int(budgets.max(initial=0)) + 2
         grams = [gram_hashes(x) for x in items]
         hashes = np.concatenate([*grams, np.empty(0, np.uint64)])
-        order = np.argsort(hashes, kind="stable")
         owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, int)]).astype(np.int64)
+        order = np.lexsort((place, owner, hashes))
+        hashes, owner, place = hashes[order], owner[order], place[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]) | (np.diff(place) > width)
         table = np.zeros(1 << _TABLE_BITS, bool)
         table[_slot(hashes)] = True
-        # At least one whole q-gram must survive the edits.
-        budgets = np.array([max(0, min(int(len(x) * EDIT_RATE), (len(x) - Q) // Q)) for x in items], np.int64)
-        return cls([i for i, _ in rows], [x.tobytes() for x in items], budgets, hashes[order], owner[order], place[order], table)
+        return cls([i for i, _ in rows], [x.tobytes() for x in items], budgets, sizes, width, hashes[new], owner[new], place[new], place[np.r_[new[1:], True][: len(new)]], table)
 
 
 def align(item: bytes, region: bytes, budget: int) -> tuple[int, int, int] | None:
     """Edits, start and end of the part of `region` nearest to `item`, if at
-    most `budget` edits lead to it."""
+    most `budget` edits lead to it.
+
+    Row i of the table holds only the cells i to i + len(region) - len(item),
+    the band of diagonals that `region` was cut for."""
     at = region.find(item)
     if at >= 0:
         return 0, at, at + len(item)
     text = np.frombuffer(region, np.uint8)
-    cols = np.arange(len(text) + 1)
     # Each cell holds edits and, in the low half, the start of the alignment.
-    best = cols.astype(np.int64)
+    best = np.arange(len(text) - len(item) + 1, dtype=np.int64)
     step = np.int64(1) << 32
-    ramp = cols * step
-    for i, c in enumerate(item, 1):
-        new = best + step
-        np.minimum(new[1:], best[:-1] + (text != c) * step, out=new[1:])
+    ramp = best * step
+    for i, c in enumerate(item):
+        new = best + (text[i : i + len(best)] != c) * step
+        np.minimum(new[:-1], best[1:] + step, out=new[:-1])
         best = np.minimum.accumulate(new - ramp) + ramp
         if (best.min() >> 32) > budget:
             return None
-    end = int(np.argmin(best >> 32))
-    return int(best[end] >> 32), int(best[end] & (step - 1)), end
+    end = int(np.argmin(best))
+    return int(best[end] >> 32), int(best[end] & (step - 1)), len(item) + end
+
+
+def _before(index: ItemIndex) -> int:
+    """Bands that may lie before the start of a document."""
+    return int(index.sizes.max()) // index.width + 2
+
+
+def _band_counts(at: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarray, index: ItemIndex, shape: tuple) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bands with shared q-grams and their number, in slices of bounded size.
+
+    A band is its document, item and number, as one index into `shape`; numbers
+    start one item before the document. `at` counts from the start of the
+    document, and a position counts once in each band."""
+    n = high - low
+    while len(at):
+        some = max(1, int(np.searchsorted(np.cumsum(n), COUNTED)))
+        run = np.repeat(low[:some] - np.cumsum(n[:some]) + n[:some], n[:some]) + np.arange(n[:some].sum())
+        where, of, item = np.repeat(at[:some], n[:some]), np.repeat(doc[:some], n[:some]), index.item_of[run]
+        # The bands that reach the diagonals of the run; each takes in the
+        # first ones of the next band, up to the edit budget.
+        start = (where - index.last[run] - index.budgets[item]) // index.width
+        reach = (where - index.first[run]) // index.width - start + 1
+        band = np.repeat(start - np.cumsum(reach) + reach, reach) + np.arange(reach.sum())
+        yield np.unique(np.ravel_multi_index((np.repeat(of, reach), np.repeat(item, reach), band + _before(index)), shape), return_counts=True)
+        at, doc, low, n = at[some:], doc[some:], low[some:], n[some:]
 
 
 def _regions(data: np.ndarray, ends: np.ndarray, index: ItemIndex) -> Iterator[tuple[int, int, int, int]]:
-    """Document, item and the byte range of each band with enough q-grams."""
+    """Document, item, first diagonal and number of diagonals wherever a band
+    holds enough q-grams; neighbouring bands come as one."""
     hashes = gram_hashes(data)
     at = np.flatnonzero(index.table[_slot(hashes)])
     low, high = (np.searchsorted(index.hashes, hashes[at], side) for side in ("left", "right"))
     doc = np.searchsorted(ends, at, "right") - 1
     real = (high > low) & (at + Q <= ends[doc + 1])
     at, low, high, doc = at[real], low[real], high[real], doc[real]
-    n = high - low
-    entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-    at, doc, item = np.repeat(at, n), np.repeat(doc, n), index.item_of[entry]
-    width = 2 * int(index.budgets.max(initial=0)) + 2
-    diagonal = at - index.place[entry] - ends[doc] + (1 << 20) * width
-    band, inner = np.divmod(diagonal, width)
-    also = inner < index.budgets[item]  # the band before reaches into this one
-    doc, item, band = (np.concatenate([x, y]) for x, y in ((doc, doc[also]), (item, item[also]), (band, band[also] - 1)))
-    order = np.lexsort((band, item, doc))
-    doc, item, band = doc[order], item[order], band[order]
-    first = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(band) != 0)]) if len(doc) else np.empty(0, int)
-    count = np.diff(np.r_[first, len(doc)])
-    sizes = np.array([len(x) for x in index.items], np.int64)
-    for f in first[count >= (sizes - Q + 1 - Q * index.budgets)[item[first]]]:
-        d, i = int(doc[f]), int(item[f])
-        start, spare = (int(band[f]) - (1 << 20)) * width, int(index.budgets[i])
-        size = int(ends[d + 1] - ends[d])
-        yield d, i, max(0, start - spare), min(size, start + width + 2 * spare + int(sizes[i]))
+    if not len(at):
+        return
+    at -= ends[doc]
+    shape = len(ends), len(index.items), int(at.max()) // index.width + _before(index) + 1
+    found = list(_band_counts(at, doc, low, high, index, shape))
+    bands, which = np.unique(np.concatenate([b for b, _ in found]), return_inverse=True)
+    count = np.bincount(which, np.concatenate([n for _, n in found]))
+    doc, item, band = np.unravel_index(bands, shape)
+    enough = count >= (index.sizes - Q + 1 - Q * index.budgets)[item]
+    doc, item, band = doc[enough], item[enough], band[enough] - _before(index)
+    most = max(1, MOST_DIAGONALS // index.width)
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(band) != 1) | (band[1:] % most == 0)
+    starts = np.flatnonzero(new)
+    for f, g in zip(starts, starts[1:]):
+        yield int(doc[f]), int(item[f]), int(band[f]) * index.width, int(g - f) * index.width + int(index.budgets[item[f]])
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -165,18 +208,24 @@ def _best_hits(texts: pa.Array, index: ItemIndex) -> tuple[np.ndarray, np.ndarra
     start and end of the best copy for each row and item found in it."""
     data, ends = joined_bytes(pa.array([" ".join(t.split()) if t else "" for t in texts.to_pylist()], pa.large_string()))
     folded, best = _FOLD[data], {}
-    for d, i, start, stop in _regions(folded, ends, index):
+    for d, i, first, diagonals in _regions(folded, ends, index):
         if best.get((d, i), (1,))[0] == 0:
             continue
-        hit = align(index.items[i], folded[ends[d] + start : ends[d] + stop].tobytes(), int(index.budgets[i]))
+        # Beyond the ends of the document stands a byte that no text holds.
+        size, length = int(ends[d + 1] - ends[d]), diagonals + int(index.sizes[i]) - 1
+        a, b = max(0, first), min(size, first + length)
+        region = np.full(length, 255, np.uint8)
+        region[a - first : b - first] = folded[ends[d] + a : ends[d] + b]
+        hit = align(index.items[i], region.tobytes(), int(index.budgets[i]))
         if hit:
-            best[d, i] = min(best.get((d, i), (1 << 30,)), (hit[0], start + hit[1], start + hit[2]))
+            found = hit[0], max(0, first + hit[1]), min(size, first + hit[2])
+            best[d, i] = min(best.get((d, i), (1 << 30,)), found)
     return data, ends, best
 
 
 def _search(shared: Broadcast[ItemIndex]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             index, ids = shared.value, batch.column("doc_id")
             data, ends, best = _best_hits(batch.column("text"), index)
             if best:
@@ -195,7 +244,7 @@ def _search(shared: Broadcast[ItemIndex]):
 
 def _without_hits(shared: Broadcast[ItemIndex]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             clean = np.ones(batch.num_rows, bool)
             clean[[d for d, _ in _best_hits(batch.column("text"), shared.value)[2]]] = False
             yield batch.filter(pa.array(clean))

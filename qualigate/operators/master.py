@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,6 @@ def keyed_rows(accepted: DataFrame, id_column: str = "AppID") -> DataFrame:
     return accepted.where(k.isNotNull() & (k != "")).withColumn("app_key", k)
 
 
-# Parts of a new table. A table of many terabytes should get more.
-PARTS = 32
-
-
 class PartedTable:
     """A table in parts by `app_key`, changed by numbered merges.
 
@@ -51,12 +48,12 @@ class PartedTable:
     current files. Rows that merges have taken in are kept beside it in
     `merged/merge=<n>/part=<p>`, so that none counts twice."""
 
-    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.number = self._last_merge()
         named = self._manifest(self.number)
-        self.parts = named[0]["parts"] if named else parts
+        self.parts = named[0]["parts"] if named else None
         self.current = {r["part"]: r["written_by"] for r in named}
 
     def _last_merge(self) -> int:
@@ -76,8 +73,10 @@ class PartedTable:
         """`rows` with `part`, the part that their `app_key` belongs to."""
         return rows.withColumn("part", F.pmod(F.xxhash64("app_key"), F.lit(self.parts)).cast("int"))
 
-    def touched(self, rows: DataFrame) -> list[int]:
-        """Parts that `rows` belong to."""
+    def touched(self, rows: DataFrame, parts: int | None) -> list[int]:
+        """Parts that `rows` belong to. The first rows decide how many parts the
+        table has, unless `parts` does."""
+        self.parts = self.parts or parts or partitions_for(rows)
         return sorted(r["part"] for r in self.with_part(rows).select("part").distinct().collect())
 
     def read(self, parts: Collection[int] | None = None, number: int | None = None) -> DataFrame | None:
@@ -98,9 +97,15 @@ class PartedTable:
         """Replace `parts` with `rows`, and add `taken_in` to the merged rows.
         Files that a failed merge left under this number are replaced."""
         number = self.number + 1
-        for some, path in ((taken_in, f"{self.root}/merged/merge={number}"), (rows, f"{self.root}/merge={number}")):
+
+        def save(some: DataFrame, path: str) -> None:
             # Rows of one part come together, so each part gets few files.
             self.with_part(some).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(save, taken_in, f"{self.root}/merged/merge={number}"), pool.submit(save, rows, f"{self.root}/merge={number}")]
+            for job in jobs:
+                job.result()
         self.current |= dict.fromkeys(parts, number)
         manifest = self.spark.createDataFrame([(p, n, self.parts) for p, n in self.current.items()], "part int, written_by int, parts int")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/merge={number}")
@@ -125,7 +130,7 @@ def _order_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER])
 
 
-def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int = PARTS) -> DataFrame:
+def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int | None = None) -> DataFrame:
     """Upsert accepted rows into the master at `root`: per app_key the row
     with the latest (extract_ts, loaded_at, rec_id), and `versions`, the
     number of distinct accepted rows merged for that key.
@@ -133,11 +138,11 @@ def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column:
     Only the parts of the arriving applications are read and written. Rows
     merged before are skipped, so merging the same input again changes no row,
     and an earlier extract never replaces a later one. `parts` counts for a new
-    master only.
+    master only; by default its first rows decide.
     """
-    table = PartedTable(spark, f"{root}/master", parts)
+    table = PartedTable(spark, f"{root}/master")
     rows = keyed_rows(accepted, id_column)
-    touched = table.touched(rows)
+    touched = table.touched(rows, parts)
     attrs = [c for c in MASTER_COLUMNS if c not in ("app_key", "versions")]
     body = F.struct(*[quoted(c).alias(c) for c in attrs], F.col("loaded_at"))
     past, current = table.merged_rows(touched), table.read(touched)
@@ -195,7 +200,7 @@ def build_history(rows: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFram
     )
 
 
-def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int = PARTS) -> DataFrame:
+def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int | None = None) -> DataFrame:
     """Merge accepted rows into the versioned history at `root`, closing the
     previous current version of a key when a new version opens.
 
@@ -203,10 +208,10 @@ def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column
     are versioned again from all their rows, so a late line may split an earlier
     version; the other applications in the same parts are copied, and other
     parts are not touched. Merging the same input twice gives the same history.
-    `parts` counts for a new history only."""
-    table = PartedTable(spark, f"{root}/history", parts)
+    `parts` counts for a new history only; by default its first rows decide."""
+    table = PartedTable(spark, f"{root}/history")
     new = keyed_rows(accepted, id_column).select("app_key", "rec_id", "extract_ts", "loaded_at", *TRACKED)
-    touched = table.touched(new)
+    touched = table.touched(new, parts)
     past, current = table.merged_rows(touched), table.read(touched)
     if past is not None:
         new = new.join(past.select("rec_id"), "rec_id", "left_anti").select(*new.columns)

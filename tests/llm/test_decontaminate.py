@@ -48,6 +48,43 @@ def test_alignment_counts_edits():
     assert align(b"kitten sits", b"something else", 3) is None
 
 
+def least_edits(item, text):
+    """Edits between `item` and the part of `text` nearest to it."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_equals_the_edit_distance_to_every_part(spark, documents):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("ab ") for _ in range(n)).strip() + "x"
+    items = [(i, t) for i, t in enumerate([words(rng, 12), letters(90), "-" * 70, "-=" * 40, "ab" * 30 + words(rng, 5)])]
+    rows = []
+    for n in range(60):
+        text = rng.choice(items)[1]
+        text = edited(rng, text, rng.randint(0, 2 + len(text) // 12))
+        rows.append((n, rng.choice(["", words(rng, 8) + " ", "-" * 30, "ab" * 9]) + text + rng.choice(["", " " + words(rng, 8), "-" * 30])))
+    clean = lambda t: " ".join(t.lower().split())
+    want = {}
+    for n, text in rows:
+        for i, item in items:
+            budget, edits = min(int(len(clean(item)) * EDIT_RATE), (len(clean(item)) - 12) // 12), least_edits(clean(item), clean(text))
+            if edits <= budget:
+                want[n, i] = edits
+    got = {(r.doc_id, r.item_id): r.edits for r in find_passages(documents(rows), benchmark(spark, items)).collect()}
+    assert got == want and len(want) > 20
+
+
+def test_rules_of_dashes(spark, documents):
+    tests = benchmark(spark, [(1, "-" * 300), (2, "-=" * 150), (3, "-" * 299 + "x")])
+    rows = [(1, "-" * 1_000_000), (2, ("-" * 70 + "\n") * 5000), (3, "-=" * 200_000)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in find_passages(documents(rows), tests).collect()) == [(1, 1, 0), (1, 3, 1), (2, 1, 4), (2, 3, 5), (3, 2, 0)]
+
+
 def test_odd_rows(spark, documents):
     item = "A benchmark question that stands in the corpus, word for word."
     rows = [(1, item), (1, item), (2, None), (3, ""), (None, item), (4, "x " * 200_000 + item)]
