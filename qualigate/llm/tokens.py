@@ -32,12 +32,19 @@ FILE_OPTIONS = {
 }
 SCHEMA = "shard int, doc_id long, shard_start long, n_tokens int, tokens array<int>"
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 # Text encoded at once; the more, the fewer distinct words for its size.
 _PIECE_BYTES = 14_000_000
 # A control character between words that are encoded together.
 _MARK = "\x02"
-_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# Up to U+00FF every letter has one small letter.
+_PLAIN = r"(?s)^[\x{00}-\x{ff}]*$"
+_WITH_PUNCTUATION = r"(?s)^(?P<stem>.*[0-9a-z])(?P<tail>[!-/:-@\[-`{-~]+)$"
+
+
+def _id_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The ids between neighbouring `ends`, as binary values."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends.astype(np.int64)), pa.py_buffer(ids.astype(np.int32))])
 
 
 class WordEncoder:
@@ -57,47 +64,51 @@ class WordEncoder:
         tail = self.encode([",,", "é"])
         self.by_word = whole == [*a, *b, *b, *comma, *a, *tail[0], *tail[1]] and len(mark) == 1
         self.mark = mark[0] if mark else -1
-        self.known: dict[str, bytes] = {}
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids, many words in one call."""
-        for i in range(0, len(words), 2000):
-            some = words[i : i + 2000]
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """The ids of each word, many words in one call."""
+        found = [pa.array([], pa.large_binary())]
+        for i in range(0, len(words), 200):
+            some = words[i : i + 200]
             ids = np.array(self.encode([f" {_MARK} ".join(some)])[0], np.int32)
             marks = np.flatnonzero(ids == self.mark)
             if len(marks) == len(some) - 1:
-                data, ends = ids.tobytes(), [-4, *(4 * marks).tolist(), 4 * len(ids)]
-                yield from ((w, data[a + 4 : b]) for w, a, b in zip(some, ends, ends[1:]))
+                found.append(_id_lists(ids[ids != self.mark], np.r_[0, marks - np.arange(len(marks)), len(ids) - len(marks)]))
             else:  # a word holds the mark itself
-                yield from ((w, np.array(x, np.int32).tobytes()) for w, x in zip(some, self.encode(some)))
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words, which are kept while there is room."""
-        stems, tails = [], []
-        for word in words:
-            # Up to U+00FF every letter has one small letter; "<|" may open a
-            # special token, whose case counts.
-            small = word.lower() if (word.isascii() or max(word) <= "\xff") and "<|" not in word else ""
-            stem = small.rstrip(_PUNCTUATION)
-            plain = stem and stem[-1].isascii() and stem[-1].isalnum()
-            stems.append(stem if plain else small or word)
-            tails.append(small[len(stem) :] if plain else "")
-        wanted = {*stems, *tails}
-        ids = {w: self.known[w] for w in wanted if w in self.known}
-        ids.update(self._encode_words(list(wanted - ids.keys())))
-        new = {word: ids[stem] + ids[tail] for word, stem, tail in zip(words, stems, tails)}
-        if len(self.known) < _CACHED_WORDS:
-            self.known.update(ids)
-            self.known.update(new)
-        return new
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = [self.known.get(w) for w in words]
-        new = self._learn([w for w, x in zip(words, found) if x is None])
-        return [new[w] if x is None else x for w, x in zip(words, found)]
+                found.append(self._encode_each(some))
+        return pa.concat_arrays(found)
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        lists = self.encode(texts)
+        return _id_lists(np.array([i for x in lists for i in x], np.int32), np.cumsum([0, *map(len, lists)]))
+
+    def _known(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words; new ones are kept while there is room."""
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        ids = pa.concat_arrays([self.ids, self._encode_words(new.to_pylist())])
+        place = at.fill_null(0).to_numpy().astype(np.int64)
+        place[at.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        if len(self.words) < _CACHED_WORDS:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        return ids.take(pa.array(place))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of `words`, each as its stem and its closing punctuation."""
+        # "<|" may open a special token, whose case counts.
+        plain = pc.and_not(pc.match_substring_regex(words, _PLAIN), pc.match_substring(words, "<|"))
+        small = pc.if_else(plain, pc.utf8_lower(words), words)
+        parts = pc.extract_regex(small, _WITH_PUNCTUATION)
+        split = pc.and_(plain, parts.is_valid())
+        stems = pc.if_else(split, pc.struct_field(parts, "stem"), small)
+        tails = pc.if_else(split, pc.struct_field(parts, "tail"), "")
+        both = pa.concat_arrays([stems, tails]).dictionary_encode()
+        ids = self._known(both.dictionary).take(both.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", pa.large_binary()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of `texts`, the end id after each text, and the number of
@@ -106,15 +117,15 @@ class WordEncoder:
         if self.by_word:
             lists = pc.ascii_split_whitespace(texts)
             words = lists.flatten().dictionary_encode()
-            table = self._ids_of(words.dictionary.to_pylist())
+            table = self._ids_of(words.dictionary)
             of_word, per_text = words.indices.to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
         else:
-            table = [np.array(x, np.int32).tobytes() for x in self.encode(texts.to_pylist())]
+            table = self._encode_each(texts.to_pylist())
             of_word, per_text = np.arange(len(table)), np.ones(len(table), np.int64)
         # The end id is one more word, put after the words of each text.
-        table.append(np.array([END_ID], np.int32).tobytes())
+        table = pa.concat_arrays([table, _id_lists(np.array([END_ID]), np.array([0, 1]))])
         order = np.insert(of_word, np.cumsum(per_text), len(table) - 1)
-        _, offsets, data = pa.array(table, pa.large_binary()).take(pa.array(order)).buffers()
+        _, offsets, data = table.take(pa.array(order)).buffers()
         upto = np.frombuffer(offsets, np.int64)[np.cumsum(per_text + 1)] // 4
         return np.frombuffer(data, np.int32)[: upto[-1]], np.diff(np.r_[0, upto])
 
