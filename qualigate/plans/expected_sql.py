@@ -559,3 +559,57 @@ STORED_RUN_REPORT_SQL = _with(_COUNTED_CTE) + """
 SELECT RunID, Data_Source_Name, Application_Name, Table_Name, Attribute_Name, inComingRule,
   Primary_key_val, ErrVal, ErrCd, Action, ErrMsg, Run_Timestamp
 FROM counted WHERE RunID = (SELECT RunID FROM dq_runs GROUP BY RunID ORDER BY count(*) DESC, RunID LIMIT 1)"""
+
+# ------------------------------------------------------------ repairs, published hosts, new tables
+_OWN_KEY = "CASE WHEN trim(AppID, ' ') <> '' AND upper(trim(AppID, ' ')) <> 'APP-9999999' THEN trim(AppID, ' ') END"
+_FILLS = {a: f"""(list_contains(x.reject_attributes, '{a}') AND e."{a}" IS NOT NULL)""" for a in APP_ATTRIBUTES}
+
+REPAIRED_RECORDS_SQL = _with(APP_VIOLATIONS_CTE) + f"""
+, e AS (SELECT rec_id, """ + ", ".join(
+    f"""CASE WHEN {_OWN_KEY} IS NOT NULL THEN last_value("{a}" IGNORE NULLS) OVER w END AS "{a}" """ for a in APP_ATTRIBUTES
+) + f""" FROM app_records WINDOW w AS (PARTITION BY {_OWN_KEY} ORDER BY extract_ts, loaded_at, rec_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+done AS (SELECT {", ".join(f"r.{c}" for c in META)}, """ + ", ".join(
+    f"""CASE WHEN {_FILLS[a]} THEN e."{a}" ELSE r."{a}" END AS "{a}" """ for a in APP_ATTRIBUTES
+) + """, list_sort(list_filter([""" + ", ".join(f"CASE WHEN {_FILLS[a]} THEN '{a}' END" for a in APP_ATTRIBUTES) + f"""], lambda a: a IS NOT NULL)) AS filled, x.reject_attributes
+  FROM app_records r JOIN {_REJECTS} x ON x.Primary_key_val = r.rec_id JOIN e ON e.rec_id = r.rec_id)
+SELECT * EXCLUDE (reject_attributes), filled = reject_attributes AS accepted FROM done"""
+
+HOST_INVENTORY_SQL = f"""
+WITH hosts AS (SELECT *, trim(HostName, ' ') AS host_key FROM ({INFRA_RECORDS_WITHOUT_REJECT_SQL}) WHERE trim(HostName, ' ') <> ''),
+latest AS (SELECT *, trim(AppID, ' ') AS app_key, {_OWN_KEY} AS own FROM hosts
+           QUALIFY row_number() OVER (PARTITION BY host_key ORDER BY extract_ts DESC, loaded_at DESC, rec_id DESC) = 1),
+apps AS (SELECT * FROM ({APP_MASTER_SQL}))
+SELECT h.host_key, h.rec_id, h.extract_ts, h.Environment, h.OSName, h.DataCenter, h.SupportGroup, h.app_key,
+  a.rec_id AS app_rec_id, a.AppFullName, a.AppOwner, a.AppStatus, a.BusinessUnit, a.Criticality
+FROM latest h LEFT JOIN apps a ON a.app_key = h.own"""
+
+
+def _judged_files(table: str, attrs) -> str:
+    return f"""
+SELECT '{table}' AS table_name, f.src_file, f.day AS extract_day, f.lines, len(f.gone)::BIGINT AS missing_lines,
+  coalesce((SELECT list({{'first': lo, 'last': hi}} ORDER BY lo) FROM
+    (SELECT min(l) AS lo, max(l) AS hi FROM (SELECT l, l - row_number() OVER (ORDER BY l) AS g FROM (SELECT unnest(f.gone) AS l)) GROUP BY g)), []) AS gaps,
+  (SELECT coalesce(list_sort(list(c.attr)), []) FROM (SELECT attr, m FROM {table}_nulls n WHERE n.src_file = f.src_file) c
+   JOIN (SELECT n.attr, sum(n.m) AS pm, sum(p.lines) AS pn FROM {table}_nulls n JOIN {table}_files p USING (src_file)
+         WHERE p.day BETWEEN f.day - 90 AND f.day - 1 GROUP BY 1) b USING (attr)
+   WHERE c.m > f.lines * (pm / pn) + 3 * sqrt(f.lines * (pm / pn) * (1 - pm / pn))) AS alarms
+FROM {table}_files f"""
+
+
+def _file_ctes(table: str, attrs) -> str:
+    return f"""
+{table}_files AS (SELECT src_file, min(extract_ts)::DATE AS day, count(*) AS lines,
+    list_filter(range(2, max(src_line) + 1), lambda l: NOT list_contains(list(DISTINCT src_line), l)) AS gone FROM {table} GROUP BY 1),
+{table}_nulls AS (SELECT r.src_file, c.attr, count(*) FILTER (WHERE c.val IS NULL) AS m
+    FROM {table} r JOIN ({_cells(table, attrs)}) c USING (rec_id) GROUP BY 1, 2)"""
+
+
+JUDGED_FILES_SQL = _with(_file_ctes("app_records", APP_ATTRIBUTES), _file_ctes("infra_records", INFRA_ATTRIBUTES)) + " UNION ALL ".join(
+    _judged_files(t, a) for t, a in (("app_records", APP_ATTRIBUTES), ("infra_records", INFRA_ATTRIBUTES))
+)
+
+DRAFTED_BINDINGS_SQL = f"""
+WITH cells AS (SELECT c.attr, c.val IS NULL AS gone, r.loaded_at < TIMESTAMP '2025-04-01' AS early FROM app_records r JOIN {_APP_CELLS} c USING (rec_id)),
+counts AS (SELECT attr, count(*) FILTER (WHERE early) AS n, count(*) FILTER (WHERE early AND gone) AS m, count(*) FILTER (WHERE NOT early AND gone) AS late FROM cells GROUP BY 1),
+drafts AS (SELECT *, CASE WHEN n > 0 AND 100 * m <= 5 * n THEN 'Reject' WHEN n > 0 AND 100 * m <= 20 * n THEN 'Warning' END AS action FROM counts)
+SELECT attr AS Attribute_Name, action AS Action, n AS lines_before, m AS missing_before, CASE WHEN action IS NULL THEN 0 ELSE late END AS violations FROM drafts"""

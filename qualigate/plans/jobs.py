@@ -9,7 +9,7 @@ callers pass their own stamp to the operators directly.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType
 from qualigate.functions.rules import DEFAULT_RULES, Rule
 from qualigate.operators import bindings as bnd
 from qualigate.operators import binding_versions as history
-from qualigate.operators import follow_up, keys, master
+from qualigate.operators import extracts, follow_up, keys, master, repairs
 from qualigate.operators import profiles as prof
 from qualigate.operators import quality as qual
 from qualigate.operators import reports as rep
@@ -541,6 +541,42 @@ def rejected_record_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return follow_up.rejected_record_repairs(plan, records)
 
 
+def repair_rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected application records, filled from earlier lines and checked
+    again; those that now pass are written apart from those that still fail."""
+    records, plan = app_plan(spark, sf_dir)
+    repaired = repairs.repair_rejected_records(plan, records)
+    root = fresh_work_path(spark, "repaired")
+    repaired.write.partitionBy("accepted").parquet(root)
+    return spark.read.schema(repaired.schema).parquet(root).select(*repaired.columns)
+
+
+def publish_host_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each host's latest accepted line with the application that it runs."""
+    return repairs.host_inventory(accepted_infra_records(spark, sf_dir), accepted_records(spark, sf_dir))
+
+
+# ------------------------------------------------------------ extracts and new tables
+def check_extract_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Missing lines and unusually empty attributes of every extract file."""
+    tables = {name: read_table(spark, sf_dir, name) for name in (APP_RECORDS, INFRA_RECORDS)}
+    apps, hosts = (extracts.judge_files(t, attribute_columns(t.columns), name) for name, t in tables.items())
+    return apps.unionByName(hosts)
+
+
+def draft_bindings(spark: SparkSession, sf_dir: str, until: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Bindings drafted from the application lines loaded before `until`, and
+    the violations that they find in all other lines."""
+    records = read_table(spark, sf_dir, APP_RECORDS)
+    early = F.coalesce(F.col("loaded_at") < F.timestamp_seconds(F.lit(int(until.timestamp()))), F.lit(False))
+    severities = extracts.draft_severities(records.where(early), attribute_columns(records.columns))
+    path = fresh_work_path(spark, "drafted_bindings")
+    extracts.drafted_bindings(severities, APP_LABEL).write.parquet(path)
+    plan = CheckPlan.build(spark.read.parquet(path), records.columns)
+    found = rep.count_violations_of_records(plan, records.where(~early)).select("Attribute_Name", "violations")
+    return severities.join(found, "Attribute_Name", "left").na.fill(0, ["violations"])
+
+
 # ------------------------------------------------------------ custom rules
 def _outer_spaces(c):
     return c.isNotNull() & (c != F.trim(c))

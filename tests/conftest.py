@@ -73,6 +73,8 @@ def norm(v):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -78,6 +78,10 @@ CASES = {
     "binding_changes": (jobs.binding_changes, ref.BINDING_CHANGES_SQL),
     "binding_change_impact": (jobs.binding_change_impact, ref.BINDING_CHANGE_IMPACT_SQL),
     "validate_with_bindings_in_force": (jobs.validate_with_bindings_in_force, ref.VIOLATIONS_IN_FORCE_SQL),
+    "repair_rejected_records": (jobs.repair_rejected_records, ref.REPAIRED_RECORDS_SQL),
+    "publish_host_inventory": (jobs.publish_host_inventory, ref.HOST_INVENTORY_SQL),
+    "check_extract_files": (jobs.check_extract_files, ref.JUDGED_FILES_SQL),
+    "draft_bindings": (jobs.draft_bindings, ref.DRAFTED_BINDINGS_SQL),
     "stored_run_report": (jobs.stored_run_report, ref.STORED_RUN_REPORT_SQL),
 }
 
