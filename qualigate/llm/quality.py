@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualigate.llm.common import checkpointed
+from qualigate.llm.shingles import mixed
 from qualigate.llm.text_bytes import joined_bytes, pieces
 
 # Labelled rows used at most for training and calibration together.
 TRAINING_ROWS = 100_000
 FOLDS = 5
+# Text judged at once; its word hashes take some fifty times the space.
+PIECE_BYTES = 500_000
 THRESHOLD = 0.3
 _FOURIER, _WIDTH, _RIDGE, _SUMS = 256, 0.15, 1.0, 16
 
@@ -31,7 +34,10 @@ _CLASS_OF = np.full(256, len(_CLASSES) + 1, np.uint8)
 _CLASS_OF[128:] = len(_CLASSES)
 for _i, _chars in enumerate(_CLASSES):
     _CLASS_OF[list(_chars.encode())] = _i
-N_STATISTICS = len(_CLASSES) + 2 + 6
+N_STATISTICS = len(_CLASSES) + 2 + 7
+# A number for each byte of a word; white space counts nothing.
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+_LETTERS[[9, 10, 13, 32]] = 0
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
@@ -47,24 +53,49 @@ def statistics(texts: pa.Array) -> np.ndarray:
     counts = np.stack([per_doc(kinds == k) for k in range(n_kinds)], axis=1) if n_docs else np.empty((0, n_kinds))
     gap = (kinds == 3) | (kinds == 4)
     after_gap = np.r_[True, gap[:-1]] if len(gap) else gap
+    after_gap[ends[:-1][size > 0]] = True
     opens = after_gap & ~gap
     words = per_doc(opens)
-    # Words that repeat the length and first letters of the word before.
-    at = np.flatnonzero(opens)
-    shape = np.diff(at, append=len(data)) * 65_536 + data[at].astype(np.int64) * 256 + data[np.minimum(at + 1, len(data) - 1)] if len(at) else at
-    echoes = np.diff(np.searchsorted(at[1:][shape[1:] == shape[:-1]], ends)).astype(float)
     capitals = per_doc(after_gap & (kinds == 1))
-    marked = per_doc((kinds[:-1] >= 7) & (kinds[:-1] <= 9) & gap[1:]) if len(gap) else np.zeros(n_docs)
     part = np.sqrt(counts / np.maximum(size, 1)[:, None])
-    more = [np.log1p(size), np.log1p(words), np.log1p(size / np.maximum(words, 1)), capitals / np.maximum(words, 1), echoes / np.maximum(words, 1), marked / np.maximum(words, 1)]
-    return np.column_stack([part, *more])
+    more = [np.log1p(size), np.log1p(words), np.log1p(size / np.maximum(words, 1)), capitals / np.maximum(words, 1)]
+    return np.column_stack([part, *more, _distinct_words(data, ends, np.flatnonzero(opens)), _entropy(data, ends), _line_spread(data, ends)])
+
+
+def _distinct_words(data: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Distinct words of each text by all its words, which start at `at`."""
+    if not len(at):
+        return np.zeros(len(ends) - 1)
+    letters = _LETTERS[data]
+    place = np.arange(len(data)) - np.repeat(np.r_[0, at], np.diff(np.r_[0, at, len(data)]))
+    doc = np.searchsorted(ends, at, "right") - 1
+    # White space counts nothing, so a word has one sum wherever it stands.
+    sums = np.add.reduceat(letters * (2 * place.astype(np.uint64) + np.uint64(1)), at)
+    pairs = np.unique(mixed(sums) ^ mixed(doc.astype(np.uint64)), return_index=True)[1]
+    return np.bincount(doc[pairs], minlength=len(ends) - 1) / np.maximum(1, np.bincount(doc, minlength=len(ends) - 1))
+
+
+def _entropy(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bits for each byte of each text."""
+    counts = np.array([np.bincount(data[a:b], minlength=256) for a, b in zip(ends, ends[1:])]).reshape(-1, 256)
+    share = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
+    return -(share * np.log2(np.where(share > 0, share, 1))).sum(axis=1)
+
+
+def _line_spread(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Standard deviation of the line lengths of each text by their mean."""
+    stops = np.union1d(np.flatnonzero(data == 10) + 1, ends)
+    length, doc = np.diff(stops).astype(float), np.searchsorted(ends, stops[:-1], "right") - 1
+    n, total, squares = (np.bincount(doc, w, minlength=len(ends) - 1) for w in (None, length, length**2))
+    mean = total / np.maximum(n, 1)
+    return np.sqrt(np.maximum(0, squares / np.maximum(n, 1) - mean**2)) / np.maximum(mean, 1)
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """`doc_id` and `stats` of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             rows = statistics(batch.column("text")).astype(np.float32)
             lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * N_STATISTICS, rows.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "stats"])
@@ -180,14 +211,18 @@ def fold(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(FOLDS)), F.lit(-1))
 
 
-def quality_model(stats: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Train on at most about `training_rows` labelled documents, chosen by a
-    hash of their id. Missing labels are left out; if a document has several,
-    the majority counts."""
+def training_labels(labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """`doc_id` and `quality` of at most about `training_rows` documents to learn
+    from, chosen by a hash of their id. Missing labels are left out; if a
+    document has several, the majority counts."""
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.round(F.avg("quality")).alias("quality"))
     usable = checkpointed(known.where(fold(F.col("doc_id")) != 0))
     part = min(1.0, training_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(part * 1_000_000))
+    return usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(part * 1_000_000))
+
+
+def quality_model(stats: DataFrame, chosen: DataFrame) -> QualityModel:
+    """Train on the statistics of the documents in `chosen`."""
     one_each = stats.join(chosen, "doc_id").groupBy("doc_id").agg(F.first("stats").alias("stats"), F.first("quality").alias("quality"))
     return train(one_each.select("stats", "quality", (fold(F.col("doc_id")) == 1).alias("calibrate")))
 
@@ -203,17 +238,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     - Without labels every score is 0.5. An empty table gives an empty result.
     """
     stats = checkpointed(document_statistics(docs))
-    scored = apply_model(stats, quality_model(stats, labels, training_rows), "score", "doc_id")
+    scored = apply_model(stats, quality_model(stats, training_labels(labels, training_rows)), "score", "doc_id")
     return scored.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` whose text scores at least `THRESHOLD`."""
-    model = quality_model(checkpointed(document_statistics(docs)), labels)
+    """The rows of `docs` whose text scores at least `THRESHOLD`, with all columns.
+
+    A missing text is judged as an empty one, repeated rows alike, and rows
+    without a `doc_id` as all others. Without labels all rows stay; an empty
+    table stays empty."""
+    chosen = training_labels(labels)
+    # Statistics of the other documents are needed only once, when they are judged.
+    known = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    model = quality_model(document_statistics(known), chosen)
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             yield batch.filter(pa.array(model.score(statistics(batch.column("text"))) >= THRESHOLD))
 
     return docs.mapInArrow(run, docs.schema).select(*columns)

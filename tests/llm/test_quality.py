@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-from qualigate.llm.quality import good_documents, isotonic, score_quality
+from qualigate.llm.quality import N_STATISTICS, good_documents, isotonic, score_quality, statistics, train
 
 LABELS = "doc_id long, quality int, toxic int, stats string"
 
@@ -39,6 +41,31 @@ def test_held_out_rows_are_ranked_right(spark, documents):
     assert kept == {i for i, r in got.items() if r.predicted}
 
 
+def test_statistics_equal_plain_counts():
+    texts = ["one two one\nthree  one", "", None, "漢字 a\n\n\nb", "same " * 50, " lead\tand trail \n"]
+    rows = statistics(pa.array(texts))
+    for text, row in zip(texts, rows):
+        data, words = (text or "").encode(), (text or "").split()
+        share = np.array([data.count(b) for b in set(data)]) / max(1, len(data))
+        lines = np.array([len(x) for x in re.findall(rb"[^\n]*\n|[^\n]+", data)] or [0.0])
+        want = [len(set(words)) / max(1, len(words)), -(share * np.log2(share)).sum(), lines.std() / max(1, lines.mean())]
+        assert np.allclose(row[-3:], want), text
+
+
+def test_partition_sums_fit_as_one_direct_ridge_regression(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, N_STATISTICS)).astype(np.float32)
+    y = (x[:, 0] + x[:, 1] ** 2 + rng.normal(size=400) > 1).astype(float)
+    rows = [(x[i].tolist(), float(y[i]), i % 4 == 0) for i in range(400)]
+    model = train(spark.createDataFrame(rows, "stats array<float>, quality double, calibrate boolean"))
+    used = np.arange(400) % 4 != 0
+    assert np.allclose(model.mean, x.mean(axis=0), atol=1e-5) and np.allclose(model.scale, x.std(axis=0), atol=1e-4)
+    z = model.features(x[used].astype(float))
+    # The same problem as least squares with one more row for each weight.
+    direct = np.linalg.lstsq(np.r_[z, np.eye(z.shape[1])], np.r_[y[used], np.zeros(z.shape[1])], rcond=None)[0]
+    assert np.allclose(model.weights, direct, atol=1e-6)
+
+
 def test_isotonic_steps_never_fall():
     x, level = isotonic(np.arange(6.0), np.array([0, 3, 1, 4, 4, 10.0]), np.full(6, 10.0))
     assert (np.diff(level) >= 0).all() and (np.diff(x) > 0).all()
@@ -52,3 +79,5 @@ def test_odd_rows(spark, documents):
     assert len(got) == len(rows) and all(r.score is not None and r.held_out is not None for r in got)
     assert {r.score for r in score_quality(documents(rows), spark.createDataFrame([], LABELS)).collect()} == {0.5}
     assert score_quality(documents([]), spark.createDataFrame(labels, LABELS)).collect() == []
+    assert good_documents(documents([]), spark.createDataFrame(labels, LABELS)).collect() == []
+    assert good_documents(documents(rows), spark.createDataFrame([], LABELS)).count() == len(rows)
