@@ -6,6 +6,8 @@ to Parquet in between, so a lost executor costs no more than part of a stage.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from qualigate.llm.decontaminate import clean_documents
@@ -15,7 +17,7 @@ from qualigate.llm.near_dedup import without_near_duplicates
 from qualigate.llm.quality import good_documents
 from qualigate.llm.tokens import read_tokens, write_tokens
 from qualigate.sources.tables import read_table
-from qualigate.sources.workspace import fresh_work_path
+from qualigate.sources.workspace import fresh_work_path, temporary_work_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in `sf_dir`; returns the last one's result."""
+    """All stages over the documents in `sf_dir`; returns the last one's result.
+
+    What a stage has written is removed once the next one has read it."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    with ExitStack() as before:
+        for _, stage in STAGES[:-1]:
+            with ExitStack() as own:
+                path = own.enter_context(temporary_work_path(spark, "corpus"))
+                stage(spark, docs, sf_dir).write.parquet(path)
+                before.close()
+                before.push(own.pop_all())
+            docs = spark.read.parquet(path)
         path = fresh_work_path(spark, "corpus")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+        STAGES[-1][1](spark, docs, sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
