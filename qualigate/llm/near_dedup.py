@@ -35,8 +35,9 @@ BASE = 1.05
 # full; the estimate is off by less than 0.05 in two of three cases.
 MARGIN = 0.2
 
-# Texts of one block when a group of similar texts is compared in full.
-FAMILY_BLOCK = 256
+# Texts of one block when a group of similar texts is compared in full, and
+# the bytes that they have together, about.
+FAMILY_BLOCK, BLOCK_BYTES = 256, 4_000_000
 # Ids that are sent to every task rather than joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -188,13 +189,20 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def _links_in_families(families: DataFrame, full: DataFrame) -> DataFrame:
     """Links `a`, `b` between the components of each family.
 
-    All texts of a family are compared, in blocks of bounded size: a task gets
-    two blocks and returns at most one link for each pair of components."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
-    placed = families.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    Texts outside the family's main component are compared with all its texts,
+    those inside with the ones outside alone. They meet in blocks of bounded
+    size: a task gets two blocks and returns at most one link for each pair of
+    components."""
+    sized = families.join(full.select("id", F.octet_length("text").alias("size")), "id").withColumn("outside", F.col("part") != F.col("family"))
+    blocks = F.ceil(F.greatest(F.count("*") / FAMILY_BLOCK, F.sum("size") / BLOCK_BYTES))
+    counts = sized.groupBy("family", "outside").agg(blocks.alias("n"))
+    counts = counts.groupBy("family").agg(F.max(F.when(F.col("outside"), F.col("n"))).alias("_out"), F.max(F.when(~F.col("outside"), F.col("n"))).alias("_in"))
+    # Blocks of the texts outside come first.
+    spread = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    placed = sized.join(counts, "family").withColumn("own", F.when(F.col("outside"), spread("_out")).otherwise(F.col("_out") + spread("_in")))
+    last = F.when(F.col("outside"), F.col("_out") + F.col("_in")).otherwise(F.col("_out")) - 1
     # Two blocks together are compared within each as well.
-    paired = paired.where((F.col("blocks") == 1) | (F.col("own") != F.col("with")))
+    paired = placed.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last))).where(F.col("own") != F.col("with"))
     keyed = paired.select("family", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "id", "part")
 
     def run(group: pa.Table) -> pa.Table:
