@@ -38,6 +38,9 @@ MARGIN = 0.2
 # Texts of one block when a group of similar texts is compared in full, and
 # the bytes that they have together, about.
 FAMILY_BLOCK, BLOCK_BYTES = 256, 4_000_000
+# Text whose shingles are taken at once; their hashes take some sixty times the
+# space.
+PIECE_BYTES = 1_000_000
 # Ids that are sent to every task rather than joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -79,7 +82,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     equal sets) and `sketch` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             sets = shingle_sets(batch.column("text"), WORDS)
             sums = [np.array([s.sum(dtype=np.uint64) for s in x], np.uint64).view(np.int64) for x in (sets, [mixed(s + np.uint64(1)) for s in sets])]
             yield pa.RecordBatch.from_arrays(
@@ -148,7 +151,7 @@ def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = np.empty(0, np.uint64)
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             keep = []
             for first, y in zip(pc.equal(batch.column("a"), batch.column("id")).to_pylist(), shingle_sets(batch.column("text"), WORDS)):
                 if first:
@@ -209,7 +212,7 @@ def _links_in_families(families: DataFrame, full: DataFrame) -> DataFrame:
         ids, first = np.unique(group.column("id").to_numpy(), return_index=True)
         group = group.take(pa.array(first))
         part = group.column("part").to_numpy()
-        sets = [s for piece in pieces(iter(group.combine_chunks().to_batches())) for s in shingle_sets(piece.column("text"), WORDS)]
+        sets = [s for piece in pieces(iter(group.combine_chunks().to_batches()), limit=PIECE_BYTES) for s in shingle_sets(piece.column("text"), WORDS)]
         size = np.array([len(s) for s in sets])
         shared = _overlaps(sets)
         linked = 100 * shared >= round(100 * SIMILARITY) * (size[:, None] + size - shared)
