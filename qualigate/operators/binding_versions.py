@@ -80,6 +80,17 @@ def change_impact(records: DataFrame, new: DataFrame, old: DataFrame, key: str =
     ).where("old_outcome != new_outcome")
 
 
+def newest_by(arrived: Column, times: list[int]) -> Column:
+    """The newest of `times` (ascending microseconds) that is not after
+    `arrived`, or NULL. The list is halved, so thousands of times cost a dozen
+    comparisons for each record."""
+    known = F.lit(times).cast("array<bigint>")
+    steps = F.lit([1 << b for b in reversed(range(len(times).bit_length()))]).cast("array<int>")
+    micros = F.unix_micros(arrived)
+    passed = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(known, n + step - 1) <= micros, n + step).otherwise(n))
+    return F.timestamp_micros(F.get(known, passed - 1))
+
+
 def violations_in_force(
     records: DataFrame,
     versions: DataFrame,
@@ -99,7 +110,7 @@ def violations_in_force(
     times = publication_times(versions)
     if not plan.bound:
         return plan.violations(records, key, run).withColumn("published_at", F.lit(None).cast("timestamp"))
-    in_force = F.coalesce(*[F.when(quoted(arrived) >= _time(t), _time(t)) for t in times])
+    in_force = newest_by(quoted(arrived), times[::-1])
     cells = []
     for check, (attribute, code) in sorted(plan.checks.items()):
         rule = rules.get(code)

@@ -633,7 +633,7 @@ def streaming_hourly_violation_counts(spark: SparkSession, sf_dir: str) -> DataF
     """Running violation counts per extract hour, attribute and severity over a stream."""
     _, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_hourly")
-    streams.run_to_end(streams.maintain_table(streams.hourly_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
+    streams.run_to_end(streams.maintain_table(streams.hourly_counts(plan, stream), f"{root}/table", f"{root}/checkpoint", streams.HOURLY_KEYS))
     return streams.current_counts(spark, f"{root}/table", streams.HOURLY_KEYS)
 
 
@@ -641,7 +641,7 @@ def streaming_violation_counts_by_file(spark: SparkSession, sf_dir: str) -> Data
     """Running line, reject, warning-only and clean counts per source file over a stream."""
     _, stream, plan = _app_stream(spark, sf_dir)
     root = fresh_work_path(spark, "stream_files")
-    streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{root}/table", f"{root}/checkpoint"))
+    streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{root}/table", f"{root}/checkpoint", streams.FILE_KEYS))
     return streams.current_counts(spark, f"{root}/table", streams.FILE_KEYS)
 
 

@@ -30,6 +30,8 @@ from qualigate.schemas import REJECT, WARNING
 
 # Files of one micro-batch, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
+# Batches after which a table of running counts is gathered into one folder.
+BATCHES_PER_STRETCH = 100
 
 
 def record_stream(spark: SparkSession, path: str, schema, glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -132,26 +134,45 @@ def file_counts(plan: CheckPlan, stream: DataFrame) -> DataFrame:
     )
 
 
-def maintain_table(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def maintain_table(
+    counts: DataFrame, table: str, checkpoint: str, keys: Sequence[str], available_now: bool = True, batches_per_stretch: int = BATCHES_PER_STRETCH
+) -> StreamingQuery:
     """Keep running counts in a Parquet table that `current_counts` reads.
 
     Each batch adds a folder with the counts that it changed, so earlier ones
-    stay readable, and a batch replayed after a failure replaces its own."""
+    stay readable, and a batch replayed after a failure replaces its own. After
+    `batches_per_stretch` batches a new stretch begins with all counts so far.
+    Readers open the last stretch only; earlier ones can be removed."""
+    spark = counts.sparkSession
+
+    def begin(first: int, so_far: DataFrame, mode: str) -> None:
+        so_far.write.mode(mode).parquet(f"{table}/from={first}/batch=-1")
+        # Written last: a stretch without it is not read.
+        spark.range(1).write.mode(mode).parquet(f"{table}/begun/from={first}")
+
     # A table without counts yet is empty, not missing.
-    empty = counts.sparkSession.createDataFrame([], counts.schema)
-    empty.write.mode("ignore").parquet(f"{table}/batch=-1")
+    begin(0, spark.createDataFrame([], counts.schema), "ignore")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        first = _last_stretch(spark, table)
+        if batch_id - first >= batches_per_stretch:
+            begin(batch_id, current_counts(spark, table, keys), "overwrite")
+            first = batch_id
+        batch.write.mode("overwrite").parquet(f"{table}/from={first}/batch={batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _last_stretch(spark: SparkSession, table: str) -> int:
+    """First batch of the newest stretch, from the names of its marker files."""
+    return max(int(f.rsplit("/from=", 1)[1].split("/")[0]) for f in spark.read.parquet(f"{table}/begun").inputFiles())
+
+
 def current_counts(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The newest counts of each key of a table kept by `maintain_table`."""
-    rows = spark.read.parquet(table)
+    rows = spark.read.parquet(f"{table}/from={_last_stretch(spark, table)}")
     values = [c for c in rows.columns if c not in (*keys, "batch")]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_dq_v"))
     return newest.select(*keys, *[F.col(f"_dq_v.{c}").alias(c) for c in values])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from qualigate.functions.expressions import (
     utc_time_of_text,
     violation_json,
 )
+from qualigate.operators.binding_versions import newest_by
 
 
 def test_priority_numbers(spark):
@@ -77,3 +79,11 @@ def test_malformed_stored_time_reads_as_null(spark):
     df = spark.createDataFrame([("2025-02-08 04:02:57",), ("08/02/2025",), ("",), (None,)], "s string")
     got = [r[0] is None for r in df.select(utc_time_of_text("s")).collect()]
     assert got == [False, True, True, True]
+
+
+def test_newest_time_that_is_not_after(spark):
+    asked = [None, *range(0, 60)]
+    df = spark.createDataFrame([(a,) for a in asked], "t long").select("t", F.timestamp_micros("t").alias("at"))
+    for times in ([], [7], [7, 9], [0, 3, 4, 20, 21], list(range(5, 55, 2))):
+        got = {r.t: r.found for r in df.select("t", F.unix_micros(newest_by(F.col("at"), times)).alias("found")).collect()}
+        assert got == {a: times[bisect_right(times, a) - 1] if a is not None and bisect_right(times, a) else None for a in asked}

@@ -256,7 +256,7 @@ def test_stream_routing_and_counts_match_batch(spark, scratch):
     quar = streams.read_routed(spark, f"{scratch}/quar", records.columns + ["reject_attributes"])
     assert quar.count() == rep.rejected_records(plan, records).count()
     stream = streams.record_stream(spark, src, records.schema, max_files_per_trigger=1)
-    streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{scratch}/t", f"{scratch}/ck2"))
+    streams.run_to_end(streams.maintain_table(streams.file_counts(plan, stream), f"{scratch}/t", f"{scratch}/ck2", streams.FILE_KEYS))
     got = {r.src_file: (r.lines, r.rejected, r.warned_only, r.clean) for r in streams.current_counts(spark, f"{scratch}/t", streams.FILE_KEYS).collect()}
     assert sum(v[0] for v in got.values()) == records.count()
     assert all(v[0] == v[1] + v[2] + v[3] for v in got.values())
@@ -273,7 +273,7 @@ def test_hourly_counts_survive_a_restart(spark, scratch):
     plan = CheckPlan.build(spark.read.parquet(f"{d}/dq_bindings.parquet"), records.columns)
     def run():
         stream = streams.record_stream(spark, f"{src}/*", records.schema)
-        query = streams.maintain_table(streams.hourly_counts(plan, stream), f"{scratch}/table", f"{scratch}/ckpt")
+        query = streams.maintain_table(streams.hourly_counts(plan, stream), f"{scratch}/table", f"{scratch}/ckpt", streams.HOURLY_KEYS)
         streams.run_to_end(query)
 
     run()
@@ -284,6 +284,19 @@ def test_hourly_counts_survive_a_restart(spark, scratch):
     assert got == want
 
 
+def test_counts_of_many_batches_are_read_from_the_last_stretch(spark, scratch):
+    d = data_dir("sf0.001")
+    records = spark.read.parquet(f"{d}/app_records.parquet")
+    records.repartition(7).write.parquet(f"{scratch}/src")
+    plan = CheckPlan.build(spark.read.parquet(f"{d}/dq_bindings.parquet"), records.columns)
+    stream = streams.record_stream(spark, f"{scratch}/src", records.schema, max_files_per_trigger=1)
+    counts, table = streams.file_counts(plan, stream), f"{scratch}/table"
+    streams.run_to_end(streams.maintain_table(counts, table, f"{scratch}/ckpt", streams.FILE_KEYS, batches_per_stretch=3))
+    got = streams.current_counts(spark, table, streams.FILE_KEYS)
+    assert {f.split("/from=")[1].split("/")[0] for f in got.inputFiles()} == {"6"}
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, streams.file_counts(plan, records).collect()))
+
+
 def test_run_history_keeps_one_row_per_attempt(spark, scratch):
     from datetime import datetime, timezone
 
