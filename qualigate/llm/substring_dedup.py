@@ -5,6 +5,12 @@ hash of `ANCHOR` bytes. Equal strings have equal anchors, so it is enough to
 index the suffixes at anchors, about one in twenty-two, each with the few bytes
 around it that its strings cover.
 
+Some anchors, such as the end of one common word and the start of the next,
+stand in a fixed share of all text. Strings with such an anchor are dealt by a
+second, longer one, `LONG_ANCHOR` bytes with the lowest hash, which equal
+strings share as well. A sample of the documents shows which anchors are common;
+it decides where strings meet, not which are found.
+
 Suffixes are grouped by anchor and compared by hashes of their strings, not
 sorted as a whole. Documents that fit one batch are matched in one scan. With
 more batches the index is a family of levels: each new batch is matched with
@@ -28,16 +34,24 @@ from qualigate.sources.workspace import fresh_work_path
 
 LENGTH = 50
 ANCHOR = 8
+LONG_ANCHOR = 32
 # Text whose suffixes are sorted together, and text for each group of suffixes.
 BATCH_BYTES = 2 << 40
 GROUP_BYTES = 12_000_000
 MIN_GROUPS = 64
+# An anchor is common if its stretches would fill this share of a group. Up to
+# so many are told apart, by a sample of so much text or a share of all text.
+COMMON_SHARE = 1.0
+COMMON_ANCHORS = 1_000_000
+SAMPLE_BYTES = 4 << 30
+SAMPLE_SHARE = 0.02
+# Times that an anchor must be seen in the sample.
+_SEEN = 8
 # Parts of a group whose strings are compared at once.
 _SLICES = 16
 # Text handled at once; its hashes take some forty times the space.
 _PIECE_BYTES = 3_000_000
 
-_WINDOW = LENGTH - ANCHOR + 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -48,8 +62,10 @@ _HEADER = np.dtype([("doc", "<u4"), ("start", "<u4"), ("left", "u1"), ("windows"
 
 def _hash_at(data: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
     """A hash of the `ANCHOR` bytes at each position."""
-    n = max(0, len(data) - ANCHOR + 1)
-    eight = np.ndarray((n + ANCHOR - 8 if n else 0,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    n = len(data) - ANCHOR + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    eight = np.ndarray((n + ANCHOR - 8,), "<u8", np.ascontiguousarray(data), strides=(1,))
     one, two = (eight[:n], eight[ANCHOR - 8 :]) if at is None else (eight[at], eight[at + ANCHOR - 8])
     x = one * np.uint64(_BASE) + two
     return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -72,6 +88,16 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _lowest(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Place of the lowest hash in each `window` of them; the first of equals."""
+    low = (hashes & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(hashes), dtype=np.uint64)
+    span = 1
+    while span * 2 <= window:
+        low = np.minimum(low[:-span], low[span:])
+        span *= 2
+    return np.minimum(low[: len(low) - window + span], low[window - span :])
+
+
 def anchored(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First string, anchor and number of strings of each run of strings with
     one anchor, within each text."""
@@ -79,17 +105,60 @@ def anchored(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     places = _spread(ends[:-1][size > 0], size[size > 0])
     if not len(places):
         return places, places, places
-    low = (_hash_at(data) & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(data) - ANCHOR + 1, dtype=np.uint64)
-    span = 1
-    while span * 2 <= _WINDOW:
-        low = np.minimum(low[:-span], low[span:])
-        span *= 2
-    low = np.minimum(low[: len(low) - _WINDOW + span], low[_WINDOW - span :])
-    anchors = (low[places] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return _runs(places, (_lowest(_hash_at(data), LENGTH - ANCHOR + 1)[places] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+
+
+def _runs(places: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (places[1:] != places[:-1] + 1)])
     return places[new], anchors[new], np.diff(np.r_[new, len(places)])
 
 
+def dealt(data: np.ndarray, ends: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """`anchored`, with strings at `common` anchors (sorted hashes) cut anew by
+    their long anchors, and the hash that each run is dealt by."""
+    first, anchor, windows = anchored(data, ends)
+    key = _hash_at(data, anchor)
+    if not len(common) or not len(first):
+        return first, anchor, windows, key
+    split = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
+    if not split.any():
+        return first, anchor, windows, key
+    # The stretches of these strings, one after the other.
+    size = windows[split] + LENGTH - 1
+    source = _spread(first[split], size)
+    text, at = data[source], np.cumsum(size) - size
+    begin = _spread(at, windows[split])
+    hashes = _Ranges(text)(np.arange(len(text) - LONG_ANCHOR + 1), np.arange(LONG_ANCHOR, len(text) + 1))
+    low = (_lowest(hashes, LENGTH - LONG_ANCHOR + 1)[begin] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    start, long_, n = _runs(begin, low)
+    parts = [(first[~split], source[start]), (anchor[~split], source[long_]), (windows[~split], n), (key[~split], hashes[long_])]
+    first, anchor, windows, key = (np.concatenate(p) for p in parts)
+    order = np.argsort(first, kind="stable")
+    return first[order], anchor[order], windows[order], key[order]
+
+
+def common_anchors(docs: DataFrame, total: int, groups: int) -> np.ndarray:
+    """Hashes of the anchors whose stretches would crowd a group, in order."""
+    share = min(SAMPLE_SHARE, SAMPLE_BYTES / max(total, 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, limit=_PIECE_BYTES):
+            data, ends = joined_bytes(batch.column("text"))
+            first, anchor, windows = anchored(data, ends)
+            # Equal stretches enter a group once, so they count once.
+            _, one = np.unique(_Ranges(data)(first, first + windows + LENGTH - 1), return_index=True)
+            key, n = np.unique(_hash_at(data, anchor[one]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(1, round(share * 1_000_000))).select("text")
+    counts = drawn.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= _SEEN)
+    # An anchor serves half as many strings as it has places in a string.
+    stretches = total * share * 2 / (LENGTH - ANCHOR + 2)
+    often = counts.where(F.col("n") >= COMMON_SHARE * stretches / groups).orderBy(F.desc("n"), "key").limit(COMMON_ANCHORS)
+    return np.sort(np.array([r.key for r in often.select("key").collect()], np.int64).view(np.uint64))
+
+
+
 def _bytes_apart(x: np.ndarray) -> bytes:
     """All first bytes of the numbers, then all second bytes: they pack better."""
     return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
@@ -134,7 +203,7 @@ def _text_hash() -> Column:
     return F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))
 
 
-def suffixes(docs: DataFrame, groups: int) -> DataFrame:
+def suffixes(docs: DataFrame, groups: int, common: np.ndarray) -> DataFrame:
     """The anchored suffixes of `docs`, packed by `bucket`.
 
     Of equal stretches in one piece of the input only the one with the smallest
@@ -146,7 +215,7 @@ def suffixes(docs: DataFrame, groups: int) -> DataFrame:
         for batch in pieces(batches, limit=_PIECE_BYTES):
             data, ends = joined_bytes(batch.column("text"))
             ids, hashes = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash"))
-            first, anchor, windows = anchored(data, ends)
+            first, anchor, windows, key = dealt(data, ends, common)
             if not len(first):
                 continue
             doc = np.searchsorted(ends, first, "right") - 1
@@ -156,7 +225,7 @@ def suffixes(docs: DataFrame, groups: int) -> DataFrame:
             least = np.empty(len(first), np.int64)
             least[order] = ids[doc[order]][np.flatnonzero(opens)[np.cumsum(opens) - 1]]
             known = ids[doc] > least
-            bucket = ((_hash_at(data, anchor) >> np.uint64(8)) % np.uint64(groups)).astype(np.int64)
+            bucket = ((key >> np.uint64(8)) % np.uint64(groups)).astype(np.int64)
             rows = []
             at = first - ends[doc]
             for i, h, spans in zip(*_span_rows(ids[doc[known]], hashes[doc[known]], at[known], (at + windows + LENGTH - 1)[known])):
@@ -318,12 +387,13 @@ def remove_repeats(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + total // batch_bytes
     groups = max(MIN_GROUPS, total // n // GROUP_BYTES)
+    common = common_anchors(known, total, groups)
     cuts = known.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)], 10_000)).first()[0] or [] if n > 1 else []
     index, found = SuffixLevels(docs.sparkSession), None
     for low, high in zip([None, *cuts], [*cuts, None]):
         part = known if low is None else known.where(F.col("doc_id") > low)
         part = part if high is None else part.where(F.col("doc_id") <= high)
-        batch = suffixes(part, groups)
+        batch = suffixes(part, groups, common)
         if high is not None:
             batch = checkpointed(batch)
         spans = repeated_spans(index.tables(), batch)

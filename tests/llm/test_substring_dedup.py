@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from qualigate.llm.substring_dedup import remove_repeats
+from qualigate.llm import substring_dedup
+from qualigate.llm.substring_dedup import common_anchors, dealt, remove_repeats
 
 
 def expected(rows, n=50):
@@ -46,5 +48,25 @@ def test_matches_table_of_all_strings(documents, batch_bytes):
     assert result(remove_repeats(documents(rows), batch_bytes)) == expected(rows)
 
 
+def test_matches_when_every_anchor_is_common(documents, monkeypatch):
+    for name, value in (("SAMPLE_SHARE", 1), ("COMMON_SHARE", 0), ("_SEEN", 1)):
+        monkeypatch.setattr(substring_dedup, name, value)
+    rows = corpus()
+    assert result(remove_repeats(documents(rows))) == expected(rows)
+
+
+def test_common_anchor_in_different_surroundings_is_spread(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLE_SHARE", 1)
+    rng = random.Random(5)
+    texts = ["".join("".join(rng.choices("abcdefghij", k=30)) + "e the th" for _ in range(100)) for _ in range(40)]
+    docs, data = documents(list(enumerate(texts))), np.frombuffer("".join(texts).encode(), np.uint8)
+    ends = np.cumsum([0, *map(len, texts)])
+    common = common_anchors(docs, len(data), 64)
+    assert 0 < len(common) < 50
+    runs = {name: np.unique(dealt(data, ends, anchors)[3], return_counts=True)[1] for name, anchors in (("short", common[:0]), ("long", common))}
+    assert runs["short"].max() > 10 * runs["short"].sum() / 64
+    assert runs["long"].max() < 2 * runs["long"].sum() / 64
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents([])).collect() == []
