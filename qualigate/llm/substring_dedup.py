@@ -229,7 +229,7 @@ def suffixes(docs: DataFrame, groups: int, common: np.ndarray) -> DataFrame:
             rows = []
             at = first - ends[doc]
             for i, h, spans in zip(*_span_rows(ids[doc[known]], hashes[doc[known]], at[known], (at + windows + LENGTH - 1)[known])):
-                rows.append((-1 - int(h) % groups, np.array([i, h], "<i8").tobytes() + spans))
+                rows.append((-1 - int(i ^ h) % groups, np.array([i, h], "<i8").tobytes() + spans))
             head = np.empty(len(first), _HEADER)
             head["doc"], head["start"], head["left"], head["windows"] = doc, at, anchor - first, windows
             open_ = np.flatnonzero(~known)
