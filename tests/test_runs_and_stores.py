@@ -10,6 +10,7 @@ import shutil
 import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from qualigate import CheckPlan, RunStamp
 from qualigate.operators import keys, master
@@ -211,6 +212,23 @@ def test_single_csv_is_one_file_and_replaced(spark, scratch):
     assert got == sorted(((i, str(i % 7)) for i in range(5000)), key=lambda t: (t[1], t[0]))
 
 
+def test_one_csv_file_is_read_back_by_many_tasks(spark, scratch):
+    # Made-up audit lists with line breaks, blank lines, quotes and commas in quotes.
+    texts = ["[a:1, b:2]", '[a:say "hi"\n\nthere, b:x]', None, '"\n"', " plain ", "back\\slash", "one\r\ntwo\n,"]
+    rows = [("run", i, texts[i % len(texts)], "last" if i % 2 else None) for i in range(3000)]
+    schema = "RunId string, primary_key_val long, Pass_attribute string, inComingRule string"
+    path, limit = f"{scratch}/one", "spark.sql.files.maxPartitionBytes"
+    csv_io.write_single_csv(spark.createDataFrame(rows, schema), path, [F.col("primary_key_val")])
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "5000")
+    try:
+        assert csv_io._data_lines(spark, path).select(F.spark_partition_id()).distinct().count() > 5
+        back = csv_io.read_with_line_numbers(spark, path, csv_io.text_schema(schema.split()[::2], {"primary_key_val": LongType()})).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(map(tuple, back), key=lambda r: r[1]) == [(*r, i + 1) for i, r in enumerate(rows)]
+
+
 def test_accepted_csv_round_trip_keeps_values(spark, scratch):
     # Made-up values with outer spaces, commas, quotes, leading zeros, newlines and Unicode.
     rows = [(1, " lead", "trail ", "a,b", 'say "hi"', "007", "line1\nline2", "Łódź 😀", None, "null", " ")]
