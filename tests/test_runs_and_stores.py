@@ -229,6 +229,26 @@ def test_one_csv_file_is_read_back_by_many_tasks(spark, scratch):
     assert sorted(map(tuple, back), key=lambda r: r[1]) == [(*r, i + 1) for i, r in enumerate(rows)]
 
 
+def test_exported_report_with_broken_labels_is_read_back_by_many_tasks(spark, scratch, monkeypatch):
+    # Made-up bindings whose labels hold line breaks and quotes.
+    labels = [("S", 'A "1"\n\n', "T\n1", "a", "DQ6", "Reject", "1"), ("S", None, "T2", "a", "DQ6", "Warning", "2")]
+    spark.createDataFrame(labels, BIND_SCHEMA).write.parquet(f"{scratch}/dq_bindings.parquet")
+    spark.range(2000).selectExpr("id AS rec_id", "CAST(NULL AS string) AS a").write.parquet(f"{scratch}/app_records.parquet")
+    monkeypatch.setattr(jobs, "fresh_work_path", lambda spark, name: f"{scratch}/{name}")
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        back = jobs.export_violation_report_csv(spark, scratch).orderBy("line_no").collect()
+        lines = csv_io._data_lines(spark, f"{scratch}/violation_report_csv")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 5
+    finally:
+        spark.conf.set(limit, before)
+    direct = jobs.violation_report(spark, scratch).collect()
+    assert len(direct) == 4000
+    assert [tuple(r) for r in back] == [(*r, i + 1) for i, r in enumerate(direct)]
+
+
 def test_accepted_csv_round_trip_keeps_values(spark, scratch):
     # Made-up values with outer spaces, commas, quotes, leading zeros, newlines and Unicode.
     rows = [(1, " lead", "trail ", "a,b", 'say "hi"', "007", "line1\nline2", "Łódź 😀", None, "null", " ")]
