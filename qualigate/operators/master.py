@@ -8,9 +8,9 @@ leaves the earlier manifest current.
 
 The placeholder id carries a tenth of all lines, so nothing here gathers one
 application's rows into one task: the master uses partial aggregation
-(`max_by`, `count`) per key, and the history compares each row with its
-predecessor through dense positions over a range-partitioned order and an
-equi-join on position.
+(`max`, `count`) per key, and the history compares each row with its
+predecessor within slices of a range-partitioned order, whose edges are then
+matched through a table of one row per slice.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ import re
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualigate.functions.expressions import balanced_or, quoted, trim_spaces
-from qualigate.operators.keys import partitions_for, with_dense_positions
+from qualigate.functions.expressions import quoted, trim_spaces
+from qualigate.operators.keys import partitions_for
+from qualigate.sources.workspace import checkpoint_root
 
 ORDER = ("extract_ts", "loaded_at", "rec_id")
 TRACKED = ("AppStatus", "ApplicationType", "AppFullName", "AppShortName", "AppOwner", "BusinessUnit", "Criticality")
 
+# Applications whose keys are broadcast rather than shuffled with their rows.
+BROADCAST_APPS = 200_000
+
 
 def app_key(id_column: str = "AppID"):
     """Application key: the id with outer spaces removed, case kept."""
@@ -40,6 +44,14 @@ def keyed_rows(accepted: DataFrame, id_column: str = "AppID") -> DataFrame:
     return accepted.where(k.isNotNull() & (k != "")).withColumn("app_key", k)
 
 
+def not_merged_before(rows: DataFrame, past: DataFrame | None) -> DataFrame:
+    """`rows` without those that are in `past`, by record id. The whole rows are
+    joined only when some of them did arrive before."""
+    if past is None or rows.select("rec_id").join(past.select("rec_id"), "rec_id", "left_semi").isEmpty():
+        return rows
+    return rows.join(past.select("rec_id"), "rec_id", "left_anti").select(*rows.columns)
+
+
 class PartedTable:
     """A table in parts by `app_key`, changed by numbered merges.
 
@@ -99,9 +111,12 @@ class PartedTable:
         number = self.number + 1
 
         def save(some: DataFrame, path: str) -> None:
-            # Rows of one part come together, so each part gets few files.
-            self.with_part(some).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+            some.write.mode("overwrite").partitionBy("part").parquet(path)
 
+        # Merged rows of one part come together, so each part gets few files.
+        # The table's own rows are written where they were computed.
+        taken_in = self.with_part(taken_in).hint("rebalance", "part")
+        rows = self.with_part(rows)
         with ThreadPoolExecutor(max_workers=2) as pool:
             jobs = [pool.submit(save, taken_in, f"{self.root}/merged/merge={number}"), pool.submit(save, rows, f"{self.root}/merge={number}")]
             for job in jobs:
@@ -126,10 +141,6 @@ MASTER_COLUMNS = (
 )
 
 
-def _order_struct(prefix: str = "") -> F.Column:
-    return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER])
-
-
 def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int | None = None) -> DataFrame:
     """Upsert accepted rows into the master at `root`: per app_key the row
     with the latest (extract_ts, loaded_at, rec_id), and `versions`, the
@@ -144,15 +155,15 @@ def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column:
     rows = keyed_rows(accepted, id_column)
     touched = table.touched(rows, parts)
     attrs = [c for c in MASTER_COLUMNS if c not in ("app_key", "versions")]
-    body = F.struct(*[quoted(c).alias(c) for c in attrs], F.col("loaded_at"))
-    past, current = table.merged_rows(touched), table.read(touched)
-    if past is not None:
-        rows = rows.join(past.select("rec_id"), "rec_id", "left_anti")
-    best = rows.select("app_key", body.alias("_dq_row"), _order_struct().alias("_dq_order"), F.lit(1).cast("long").alias("_dq_n"))
+    current = table.read(touched)
+    rows = not_merged_before(rows, table.merged_rows(touched))
+    # The latest row is the largest, since it begins with the order.
+    row = F.struct(*ORDER, *[quoted(c).alias(c) for c in attrs if c not in ORDER]).alias("_dq_row")
+    best = rows.select("app_key", row, F.lit(1).cast("long").alias("_dq_n"))
     if current is not None:
         # Each application's row so far stands for all that it was chosen from.
-        best = best.unionAll(current.select("app_key", body, _order_struct(), "versions"))
-    merged = best.groupBy("app_key").agg(F.max_by("_dq_row", "_dq_order").alias("_dq_row"), F.sum("_dq_n").alias("versions"))
+        best = best.unionAll(current.select("app_key", row, "versions"))
+    merged = best.groupBy("app_key").agg(F.max("_dq_row").alias("_dq_row"), F.sum("_dq_n").alias("versions"))
     merged = merged.select("app_key", *[F.col(f"_dq_row.{c}").alias(c) for c in (*attrs, "loaded_at")], "versions")
     if touched:
         table.write(merged, touched, rows.select("rec_id", "app_key"))
@@ -164,63 +175,91 @@ def merge_master(spark: SparkSession, root: str, accepted: DataFrame, id_column:
 HISTORY_COLUMNS = ("app_key", "rec_id", *TRACKED, "valid_from", "valid_to", "is_current")
 
 
-def build_history(rows: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+def build_history(rows: DataFrame, tracked: Sequence[str] = TRACKED, groups: Sequence[str] = ()) -> DataFrame:
     """Versions of each app_key: a row opens a version when it is the key's
     first or any tracked value differs from the previous row's (NULL equals
     NULL). `rows` needs app_key, rec_id, extract_ts, loaded_at and the tracked
-    columns; the result keeps loaded_at for later merges."""
-    order, n = ["app_key", *ORDER], partitions_for(rows)
-    base = rows.select("app_key", "rec_id", "extract_ts", "loaded_at", *[quoted(c) for c in tracked])
-    pos = with_dense_positions(base, order, "_dq_pos", num_partitions=n)
-    prev = pos.select(
-        (F.col("_dq_pos") + 1).alias("_dq_pos"),
-        F.col("app_key").alias("_dq_prev_key"),
-        *[quoted(c).alias("_dq_prev_" + c) for c in tracked],
-    )
-    paired = pos.join(prev, "_dq_pos", "left")
-    changed = balanced_or([~quoted(c).eqNullSafe(F.col("_dq_prev_" + c)) for c in tracked])
-    opens = paired.where(
-        F.col("_dq_prev_key").isNull() | (F.col("_dq_prev_key") != F.col("app_key")) | changed
-    ).select("app_key", "rec_id", "extract_ts", "loaded_at", *[quoted(c) for c in tracked])
-    vpos = with_dense_positions(opens, order, "_dq_v", num_partitions=n)
-    nxt = vpos.select(
-        (F.col("_dq_v") - 1).alias("_dq_v"),
-        F.col("app_key").alias("_dq_next_key"),
-        F.col("extract_ts").alias("_dq_next_from"),
+    columns; the result keeps loaded_at for later merges. Applications that are
+    equal in the columns `groups` stay together."""
+    order = [*groups, "app_key", *ORDER]
+    values = F.struct("app_key", *[quoted(c) for c in tracked])
+    # The sampler splits an application with many rows over several slices.
+    slices = rows.repartitionByRange(partitions_for(rows), *order).withColumn("_dq_slice", F.spark_partition_id())
+    within = Window.partitionBy("_dq_slice").orderBy(*order)
+    before = slices.withColumn("_dq_before", F.lag(values).over(within))
+    # A slice's first row is kept too; the slice before decides whether it opens a version.
+    opens = before.where(~values.eqNullSafe(F.col("_dq_before"))).select(
+        "*", F.col("_dq_before").isNull().alias("_dq_first"), F.lead(F.struct("app_key", "extract_ts")).over(within).alias("_dq_next")
     )
-    same_key_next = F.col("_dq_next_key").isNotNull() & (F.col("_dq_next_key") == F.col("app_key"))
-    return vpos.join(nxt, "_dq_v", "left").select(
+    checkpoint_root(rows.sparkSession)
+    opens = opens.drop("_dq_before").checkpoint()  # the slices come from a sample, so they are made once
+    found = opens.join(F.broadcast(_slice_edges(opens, values)), "_dq_slice").where("NOT _dq_first OR _dq_new")
+    following = F.coalesce("_dq_next", "_dq_following")
+    same_key_next = F.coalesce(following["app_key"] == F.col("app_key"), F.lit(False))
+    return found.select(
         "app_key",
         "rec_id",
         *[quoted(c) for c in tracked],
         F.col("extract_ts").alias("valid_from"),
-        F.when(same_key_next, F.col("_dq_next_from")).alias("valid_to"),
+        F.when(same_key_next, following["extract_ts"]).alias("valid_to"),
         (~same_key_next).alias("is_current"),
         "loaded_at",
     )
 
 
+def _slice_edges(opens: DataFrame, values: Column) -> DataFrame:
+    """For each slice whether its first row opens a version (`_dq_new`), and the
+    first version that opens after the slice (`_dq_following`)."""
+    first = F.col("_dq_first")
+    # At most two rows of each slice; no version opens after the last one, so
+    # its values are those of the slice's last row.
+    edges = opens.where(first | F.col("_dq_next").isNull()).groupBy("_dq_slice").agg(
+        F.max(F.when(first, values)).alias("first"),
+        F.max(F.when(F.col("_dq_next").isNull(), values)).alias("last"),
+        F.max(F.when(first, F.struct("app_key", "extract_ts"))).alias("opening"),
+        F.max(F.when(first, F.col("_dq_next"))).alias("second"),
+    )
+    by_slice = Window.orderBy("_dq_slice")
+    new = edges.withColumn("_dq_new", ~F.col("first").eqNullSafe(F.lag("last").over(by_slice)))
+    opening = F.when(F.col("_dq_new"), F.col("opening")).otherwise(F.col("second"))
+    later = by_slice.rowsBetween(1, Window.unboundedFollowing)
+    return new.select("_dq_slice", "_dq_new", F.first(opening, ignorenulls=True).over(later).alias("_dq_following"))
+
+
+def _late_apps(past: DataFrame, new: DataFrame) -> DataFrame:
+    """Applications with a new row that does not come after all their past ones."""
+    line = F.struct(*ORDER)
+    seen = past.select("app_key", line.alias("past"), F.lit(None).alias("new")).unionAll(new.select("app_key", F.lit(None), line))
+    spans = seen.groupBy("app_key").agg(F.max("past").alias("past"), F.min("new").alias("new"))
+    checkpoint_root(past.sparkSession)
+    late = spans.where("new <= past").select("app_key").checkpoint()
+    return F.broadcast(late) if late.count() <= BROADCAST_APPS else late
+
+
 def merge_history(spark: SparkSession, root: str, accepted: DataFrame, id_column: str = "AppID", parts: int | None = None) -> DataFrame:
     """Merge accepted rows into the versioned history at `root`, closing the
     previous current version of a key when a new version opens.
 
-    The narrow form of every accepted row is kept. Applications with new rows
-    are versioned again from all their rows, so a late line may split an earlier
-    version; the other applications in the same parts are copied, and other
-    parts are not touched. Merging the same input twice gives the same history.
+    Rows that come after all earlier ones of their application continue its
+    current version; its closed versions are copied. The narrow form of every
+    accepted row is kept: an application with a late row is versioned again from
+    all its rows, since that row may split an earlier version. Parts without new
+    rows are not touched. Merging the same input twice gives the same history.
     `parts` counts for a new history only; by default its first rows decide."""
     table = PartedTable(spark, f"{root}/history")
     new = keyed_rows(accepted, id_column).select("app_key", "rec_id", "extract_ts", "loaded_at", *TRACKED)
     touched = table.touched(new, parts)
     past, current = table.merged_rows(touched), table.read(touched)
-    if past is not None:
-        new = new.join(past.select("rec_id"), "rec_id", "left_anti").select(*new.columns)
-    apps, rows = new.select("app_key").distinct(), new
-    if past is not None:
-        rows = past.join(apps, "app_key", "left_semi").unionByName(new)
-    versions = build_history(rows)
+    new = rows = not_merged_before(new, past)
+    if current is not None:
+        late = _late_apps(past, new)
+        current = current.join(late, "app_key", "left_anti")
+        # All rows since a current version opened have its values, so it stands for them.
+        latest = current.where("is_current").withColumnRenamed("valid_from", "extract_ts").select(*new.columns)
+        rows = new.unionByName(latest).unionByName(past.join(late, "app_key", "left_semi").select(*new.columns))
+    versions = build_history(table.with_part(rows), groups=["part"])
     if current is not None:
-        versions = current.join(apps, "app_key", "left_anti").select(*versions.columns).unionByName(versions)
+        versions = current.where("NOT is_current").select(*versions.columns).unionByName(versions)
     if touched:
         table.write(versions, touched, new)
     whole = table.read()

@@ -192,6 +192,31 @@ def test_late_line_splits_an_earlier_version(spark, scratch):
     assert [r.AppOwner for r in merged.orderBy("valid_from").collect()] == ["A", "B", "A", "B"]
 
 
+def test_history_continues_from_current_versions(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    # Made-up lines of one application whose owner changes every 7th line, and of 20 others.
+    def line(app, i):
+        when = dt.datetime(2025, 1, 1) + dt.timedelta(hours=i)
+        return (f"APP-{app}", 1000 * app + i, when, when, *[str(i // 7) if c == "AppOwner" else None for c in master.TRACKED])
+
+    schema = "AppID string, rec_id long, extract_ts timestamp, loaded_at timestamp, " + ", ".join(f"{c} string" for c in master.TRACKED)
+    lines = [line(0, i) for i in range(600)] + [line(app, i) for app in range(1, 21) for i in range(10)]
+    late = [r for r in lines if r[0] == "APP-3" and r[1] % 2]
+    built, build = [], master.build_history
+    monkeypatch.setattr(master, "build_history", lambda rows, **how: built.append(rows.count()) or build(rows, **how))
+    in_time = [r for r in lines if r not in late]
+    for rows in ([r for r in in_time if r[1] % 1000 < 500], [r for r in in_time if r[1] % 1000 >= 500], late):
+        merged = master.merge_history(spark, f"{scratch}/h", spark.createDataFrame(rows, schema), parts=1)
+    # The current version of each application and the new lines; then all lines of the late one too.
+    assert built == [500 + 195, 21 + 100, 20 + 10]
+    want = []
+    for app in range(21):
+        opens = [r for r in lines if r[0] == f"APP-{app}" and r[1] % 1000 % 7 == 0]
+        want += [(r[0], r[1], r[2], n[2] if n else None, n is None) for r, n in zip(opens, [*opens[1:], None])]
+    assert sorted(map(tuple, merged.select("app_key", "rec_id", "valid_from", "valid_to", "is_current").collect()), key=lambda r: r[1]) == sorted(want, key=lambda r: r[1])
+
+
 def test_exported_report_is_one_ordered_file(spark):
     d = data_dir("sf0.001")
     back = jobs.export_violation_report_csv(spark, d)
