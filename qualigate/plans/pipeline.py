@@ -95,7 +95,7 @@ def run_check(
         message = F.concat(F.lit(f"record key {key} is not a whole number: "), quoted(key))
         extract = extract.withColumn(key, F.when(bad, F.raise_error(message)).otherwise(quoted(key)))
     with temporary_work_path(spark, "extract") as copy:
-        extract.write.parquet(copy)
+        extract.write.parquet(copy, compression="zstd")
         return _write_outputs(spark, spark.read.parquet(copy), source_columns, bindings_path, outputs, run, key, rules_path, rules)
 
 

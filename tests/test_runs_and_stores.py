@@ -98,6 +98,20 @@ def test_large_extract_is_split_unless_line_breaks_are_declared(spark, scratch):
     assert [r.a for r in csv_io.read_csv(spark, out.accepted_records).collect()] == ["two\nlines"]
 
 
+def test_compressed_extract_gives_the_same_report(spark, scratch):
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/app_records.parquet").select("rec_id", "AppID", "AppOwner")
+    bindings = [("S", "A", "T", c, "DQ6", "Reject", "1") for c in ("AppID", "AppOwner")]
+    csv_io.write_csv(spark.createDataFrame(bindings, BIND_SCHEMA), f"{scratch}/bindings")
+    size, reports = {}, []
+    for how in ("none", "gzip"):
+        csv_io.write_csv(records, f"{scratch}/{how}", how)
+        size[how] = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/{how}/part-*"))
+        out = pipeline.RunOutputs.under(f"{scratch}/out-{how}", "r1")
+        reports.append(pipeline.run_check(spark, f"{scratch}/{how}", f"{scratch}/bindings", out, RunStamp("r1", "2025-07-01 00:00:00")).collect())
+    assert reports[0] == reports[1] != []
+    assert size["gzip"] < size["none"] / 2
+
+
 def test_partitions_for_keys_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(keys, "ROWS_PER_PARTITION", 100)
     assert keys.partitions_for(spark.range(20_000)) == 200
